@@ -18,7 +18,7 @@ from regflow.plans import daily
 from regflow.plans.snapshot import company_snapshot as build_company_snapshot
 from regflow.plans.snapshot import registry_records
 from regflow.sources import landing, registry, worklist
-from regflow.sources.fetch import landed_answers
+from regflow.sources.fetch import land_attempts, landed_answers, read_landed
 from regflow.sources.snapshot_store import DYNAMIC, STATIC, read_snapshot, write_snapshot
 from regflow.streaming import incremental
 from regflow.workspace import run_dir
@@ -140,8 +140,8 @@ def missing_worklist_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed answers without redelivered copies, written as a new landing table."""
     path = run_dir(spark, "landing-deduped")
-    landing.dedupe_landed_responses(_responses(spark, base_dir)).write.partitionBy("data").parquet(path)
-    return spark.read.parquet(path).select(*landing.RESPONSE_COLUMNS)
+    land_attempts(landing.dedupe_landed_responses(_responses(spark, base_dir)), path)
+    return read_landed(spark, path)
 
 
 def latest_response_per_key(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ requests AS (
     SELECT s.source, l.cnpj FROM listed l CROSS JOIN sources s WHERE l.data = '2024-01-15'
 ),
 day AS (
-    SELECT *, (status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS success FROM lookup_responses WHERE data = '2024-01-15'
+    SELECT *, (coalesce(status BETWEEN 200 AND 299, false) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS success FROM lookup_responses WHERE data = '2024-01-15'
 ),
 ranked AS (
     SELECT *,

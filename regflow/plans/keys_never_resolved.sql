@@ -14,5 +14,5 @@ SELECT s.source, k.cnpj, k.dates_listed, k.last_listed
 FROM per_key k CROSS JOIN sources s
 WHERE NOT EXISTS (
     SELECT 1 FROM lookup_responses r
-    WHERE r.source = s.source AND r.cnpj = k.cnpj AND (status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+    WHERE r.source = s.source AND r.cnpj = k.cnpj AND (coalesce(status BETWEEN 200 AND 299, false) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 )

@@ -11,5 +11,5 @@ FROM listed l CROSS JOIN sources s
 WHERE l.data = '2024-01-15'
   AND NOT EXISTS (
     SELECT 1 FROM lookup_responses r
-    WHERE r.data = '2024-01-15' AND r.source = s.source AND r.cnpj = l.cnpj AND (status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+    WHERE r.data = '2024-01-15' AND r.source = s.source AND r.cnpj = l.cnpj AND (coalesce(status BETWEEN 200 AND 299, false) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
   )

@@ -1,6 +1,6 @@
 -- Per run date, source and key: attempts, first and last request, success, final status, lateness.
 WITH ranked AS (
-    SELECT *, (status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS success,
+    SELECT *, (coalesce(status BETWEEN 200 AND 299, false) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS success,
            row_number() OVER (PARTITION BY data, source, cnpj
                               ORDER BY requested_at DESC, response_id DESC) AS rn
     FROM lookup_responses

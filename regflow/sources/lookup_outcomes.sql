@@ -3,7 +3,7 @@ WITH classified AS (
     SELECT DISTINCT response_id, data, source, cnpj,
            CASE WHEN status IS NULL THEN 'transport_error'
                 WHEN status NOT BETWEEN 200 AND 299 THEN 'http_error'
-                WHEN (status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) THEN 'ok'
+                WHEN (coalesce(status BETWEEN 200 AND 299, false) AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) THEN 'ok'
                 ELSE 'bad_body' END AS outcome
     FROM lookup_responses
 )
