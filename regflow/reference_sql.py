@@ -12,9 +12,17 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 _FOLDERS = ("operators", "sources", "plans", "streaming")
 
+# Queries whose result is, by design, exactly that of another query.
+SAME_RESULT = {
+    "stream_company_snapshots": "company_snapshot",
+    "stream_lookup_outcomes": "lookup_outcomes",
+    "write_snapshot_static": "company_snapshot",
+}
+
 
 def reference_sql(name: str) -> str:
     """The reference SQL of a query, by query name."""
+    name = SAME_RESULT.get(name, name)
     for folder in _FOLDERS:
         path = _ROOT / folder / f"{name}.sql"
         if path.exists():
@@ -24,4 +32,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all queries that have reference SQL."""
-    return sorted(p.stem for folder in _FOLDERS for p in (_ROOT / folder).glob("*.sql"))
+    files = {p.stem for folder in _FOLDERS for p in (_ROOT / folder).glob("*.sql")}
+    return sorted(files | set(SAME_RESULT))
