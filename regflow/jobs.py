@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regflow.operators import activities, analytics, merge
-from regflow.plans import daily
+from regflow.plans import current, daily
 from regflow.plans.snapshot import company_snapshot as build_company_snapshot
 from regflow.plans.snapshot import registry_records
 from regflow.sources import landing, registry, worklist
@@ -140,7 +140,7 @@ def missing_worklist_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed answers without redelivered copies, written as a new landing table."""
     path = run_dir(spark, "landing-deduped")
-    land_attempts(landing.dedupe_landed_responses(_responses(spark, base_dir)), path)
+    land_attempts(landing.dedupe_landed_responses(_responses(spark, base_dir)), path, arrange=False)
     return read_landed(spark, path)
 
 
@@ -368,7 +368,7 @@ def oldest_companies_after_backfill(spark: SparkSession, base_dir: str) -> DataF
 def upsert_current_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-state table after merging every newly built date into the history."""
     new_rows = _backfilled(spark, base_dir)
-    return daily.upsert_current_companies(
+    return current.upsert_current_companies(
         spark, _snapshots(spark, base_dir), new_rows, run_dir(spark, "current")
     )
 

@@ -21,13 +21,13 @@ STATE_FIELDS = [
 ]
 
 
-def latest_company_state(snapshots: DataFrame) -> DataFrame:
-    """One row per non-null cnpj, from its latest processing date.
+STATE_COLUMNS = ["cnpj", "data_processamento", *STATE_FIELDS, "primary_activities"]
 
-    Each field is the greatest non-null value among the company's rows of that date;
-    primary_activities counts the distinct primary labels there.
-    """
-    per_date = (
+
+def company_state_per_date(snapshots: DataFrame) -> DataFrame:
+    """One row per (non-null cnpj, data_processamento): the greatest non-null value of each field
+    among the company's rows of that date, and its number of distinct primary labels."""
+    return (
         snapshots.where(F.col("cnpj").isNotNull())
         .groupBy("cnpj", "data_processamento")
         .agg(
@@ -35,21 +35,18 @@ def latest_company_state(snapshots: DataFrame) -> DataFrame:
             F.count_distinct("atividade_principal").alias("primary_activities"),
         )
     )
-    latest = per_date.groupBy("cnpj").agg(
+
+
+def latest_company_state(snapshots: DataFrame) -> DataFrame:
+    """One row per non-null cnpj, from its latest processing date.
+
+    Each field is the greatest non-null value among the company's rows of that date;
+    primary_activities counts the distinct primary labels there.
+    """
+    latest = company_state_per_date(snapshots).groupBy("cnpj").agg(
         F.max(F.struct("data_processamento", *STATE_FIELDS, "primary_activities")).alias("s")
     )
-    return latest.select(
-        "cnpj",
-        "s.data_processamento",
-        "s.pais",
-        "s.nome",
-        "s.telefone",
-        "s.data_inicio_atividade",
-        "s.cnae_fiscal_descricao",
-        "s.capital_social",
-        "s.atividades_secundarias",
-        "s.primary_activities",
-    )
+    return latest.select("cnpj", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
 
 def capital_over_time_by_start_year(state: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.operators.analytics import latest_company_state
 from regflow.plans.snapshot import snapshot_rows
 from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, SOURCES
 from regflow.sources.fetch import Fetcher, land_attempts, read_landed, requests_for
@@ -29,6 +28,7 @@ from regflow.sources.landing import latest_response_per_key, lookup_state, succe
 from regflow.sources.registry import CORRUPT, PERMISSIVE, QUARANTINE, parse_bodies
 from regflow.sources.snapshot_store import DYNAMIC, read_snapshot, write_snapshot
 from regflow.sources.worklist import daily_keys, keys_by_date, require_keys
+from regflow.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -58,18 +58,42 @@ class DailyRun:
     written: bool
 
 
-def _chosen(attempts: DataFrame, source: str) -> DataFrame:
-    """Chosen answer per (data, requested key) of one source, body not yet parsed."""
-    chosen = latest_response_per_key(attempts.where(F.col("source") == F.lit(source)))
-    return chosen.select("data", F.col("cnpj").alias("requested"), "response_id", "body")
+@dataclass
+class ParsedAnswers:
+    """The chosen answers of a set of lookups, read by their schemas.
+
+    ``receita`` holds the Receita records whose body fits the schema; ``brasil_api`` holds every
+    chosen Brasil API record with ``_corrupt_record`` set when its body does not fit, so the
+    caller decides what that means; ``answered_dates`` lists the run dates with any success.
+    """
+
+    receita: DataFrame
+    brasil_api: DataFrame
+    answered_dates: DataFrame
+
 
+def parse_answers(attempts: DataFrame, stage_dir: str | None = None) -> ParsedAnswers:
+    """Choose each lookup's answer and read it, parsing every chosen body exactly once.
 
-def parse_chosen(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Receita records (bodies that do not fit left out) and Brasil API records with their
-    ``_corrupt_record`` kept, so that the caller decides what an unreadable answer means."""
-    receita = parse_bodies(_chosen(attempts, RECEITA), RECEITA, QUARANTINE)
-    brasil_api = parse_bodies(_chosen(attempts, BRASIL_API), BRASIL_API, PERMISSIVE)
-    return receita, brasil_api
+    With ``stage_dir`` the chosen answers and both typed tables are written there and read back,
+    so later steps (failure checks, the merge, the write) read Parquet instead of parsing JSON
+    again, and a lost executor does not send the job back to the landed bodies.
+    """
+    spark = attempts.sparkSession
+    chosen = latest_response_per_key(attempts).select(
+        "data", "source", F.col("cnpj").alias("requested"), "response_id", "body"
+    )
+    if stage_dir:
+        chosen.write.partitionBy("source").parquet(f"{stage_dir}/chosen")
+        chosen = spark.read.parquet(f"{stage_dir}/chosen")
+    receita = parse_bodies(chosen.where(F.col("source") == RECEITA).drop("source"), RECEITA, QUARANTINE)
+    brasil_api = parse_bodies(chosen.where(F.col("source") == BRASIL_API).drop("source"), BRASIL_API, PERMISSIVE)
+    if stage_dir:
+        receita.write.parquet(f"{stage_dir}/receita")
+        brasil_api.write.parquet(f"{stage_dir}/brasil_api")
+        receita = spark.read.parquet(f"{stage_dir}/receita")
+        brasil_api = spark.read.parquet(f"{stage_dir}/brasil_api")
+    return ParsedAnswers(receita, brasil_api, chosen.select("data").distinct())
 
 
 def failed_lookups(requests: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -85,8 +109,13 @@ def run_daily_snapshot(
     fetcher: Fetcher,
     landing_dir: str,
     snapshot_dir: str,
+    stage_dir: str | None = None,
 ) -> DailyRun:
-    """Run the daily job for one date; raises :class:`RunFailed` and writes nothing on failure."""
+    """Run the daily job for one date; raises :class:`RunFailed` and writes nothing on failure.
+
+    Intermediate typed tables go to ``stage_dir`` (a new folder under the shared checkpoint
+    folder when not given).
+    """
     keys = require_keys(daily_keys(worklist, run_date), run_date)
     requests = requests_for(keys)
     land_attempts(fetcher(requests, run_date), landing_dir)
@@ -94,19 +123,19 @@ def run_daily_snapshot(
     landed = read_landed(spark, landing_dir, run_date).join(
         requests, ["source", "cnpj"], "left_semi"
     )
-    failed = failed_lookups(requests.withColumn("data", F.lit(run_date)), landed).count()
     n_requests = requests.count()
+    failed = failed_lookups(requests.withColumn("data", F.lit(run_date)), landed).count()
     log.info("run date %s: %d of %d lookups failed", run_date, failed, n_requests)
     if failed == n_requests:
         raise RunFailed(run_date, ALL_LOOKUPS_FAILED, f"{failed} lookups")
 
-    receita, brasil_api = parse_chosen(landed)
-    unreadable = brasil_api.where(F.col(CORRUPT).isNotNull()).select("requested").limit(5).collect()
+    parsed = parse_answers(landed, stage_dir or run_dir(spark, f"daily-{run_date}"))
+    unreadable = parsed.brasil_api.where(F.col(CORRUPT).isNotNull()).select("requested").limit(5).collect()
     if unreadable:
         keys_text = ", ".join(r["requested"] for r in unreadable)
         raise RunFailed(run_date, UNREADABLE_ANSWER, f"keys {keys_text}")
 
-    rows = snapshot_rows(receita, brasil_api.drop(CORRUPT))
+    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
     written = write_snapshot(rows, snapshot_dir, DYNAMIC)
     return DailyRun(run_date, keys.count(), failed, landing_dir, snapshot_dir, written)
 
@@ -127,7 +156,9 @@ class Backfill:
     failures: DataFrame
 
 
-def build_snapshots(worklist: DataFrame, responses: DataFrame, run_dates: DataFrame | None = None) -> Backfill:
+def build_snapshots(
+    worklist: DataFrame, responses: DataFrame, run_dates: DataFrame | None = None, stage_dir: str | None = None
+) -> Backfill:
     """Snapshot rows of every worklist date (or of ``run_dates``, a one-column ``data`` frame).
 
     A date fails, gives no rows and does not stop the others when it has no key, when every
@@ -140,16 +171,13 @@ def build_snapshots(worklist: DataFrame, responses: DataFrame, run_dates: DataFr
     keys = keys_by_date(worklist)
     requests = keys.select("data", F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("source"), "cnpj")
     attempts = responses.join(requests, ["data", "source", "cnpj"], "left_semi")
-
-    receita, brasil_api = parse_chosen(attempts)
+    parsed = parse_answers(attempts, stage_dir)
 
     keyed_dates = keys.select("data").distinct()
-    succeeded_dates = successes(attempts).select("data").distinct()
-    unreadable_dates = brasil_api.where(F.col(CORRUPT).isNotNull()).select("data").distinct()
-
+    unreadable_dates = parsed.brasil_api.where(F.col(CORRUPT).isNotNull()).select("data").distinct()
     failures = (
         dates.join(keyed_dates.withColumn("k", F.lit(True)), "data", "left")
-        .join(succeeded_dates.withColumn("s", F.lit(True)), "data", "left")
+        .join(parsed.answered_dates.withColumn("s", F.lit(True)), "data", "left")
         .join(unreadable_dates.withColumn("u", F.lit(True)), "data", "left")
         .select(
             "data",
@@ -160,17 +188,21 @@ def build_snapshots(worklist: DataFrame, responses: DataFrame, run_dates: DataFr
         )
         .where(F.col("reason").isNotNull())
     )
+    if stage_dir:
+        failures.write.parquet(f"{stage_dir}/failures")
+        failures = worklist.sparkSession.read.parquet(f"{stage_dir}/failures")
     failed = failures.select(F.col("data").alias("data_processamento"))
-    rows = snapshot_rows(receita, brasil_api.drop(CORRUPT)).join(failed, "data_processamento", "left_anti")
+    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT)).join(failed, "data_processamento", "left_anti")
     return Backfill(rows.select(*SNAPSHOT_COLUMNS), failures)
 
 
-def run_backfill(worklist: DataFrame, responses: DataFrame, snapshot_dir: str) -> Backfill:
+def run_backfill(worklist: DataFrame, responses: DataFrame, snapshot_dir: str, stage_dir: str | None = None) -> Backfill:
     """Build every worklist date and write the succeeding dates' partitions in one write.
 
     Partitions of other dates are left untouched; failed dates are logged with their reason.
     """
-    built = build_snapshots(worklist, responses)
+    spark = worklist.sparkSession
+    built = build_snapshots(worklist, responses, stage_dir=stage_dir or run_dir(spark, "backfill"))
     for row in built.failures.orderBy("data").collect():
         log.warning("run date %s failed: %s", row["data"], row["reason"])
     write_snapshot(built.rows, snapshot_dir, DYNAMIC)
@@ -220,36 +252,3 @@ def keys_never_resolved(worklist: DataFrame, responses: DataFrame) -> DataFrame:
     )
     resolved = successes(responses).select("source", "cnpj").distinct()
     return requests.join(resolved, ["source", "cnpj"], "left_anti")
-
-
-def merge_current(current: DataFrame, new_state: DataFrame) -> DataFrame:
-    """Upsert company states: a new row replaces the stored one when its date is at least the
-    stored date, and companies not yet stored are inserted."""
-    cols = current.columns
-    tagged = current.withColumn("_new", F.lit(0)).unionByName(new_state.select(*cols).withColumn("_new", F.lit(1)))
-    fields = [c for c in cols if c not in ("cnpj", "data_processamento")]
-    best = tagged.groupBy("cnpj").agg(F.max(F.struct("data_processamento", "_new", *fields)).alias("s"))
-    return best.select("cnpj", *[F.col(f"s.{c}").alias(c) for c in cols if c != "cnpj"]).select(*cols)
-
-
-def upsert_current_companies(
-    spark: SparkSession, snapshots: DataFrame, new_rows: DataFrame, store_dir: str
-) -> DataFrame:
-    """Keep a current-state table of one row per company, merging new snapshot dates one at a
-    time in date order and storing a complete version of the table after each merge.
-
-    Each version is written to its own folder before the next merge reads it, so a lost executor
-    or a stopped run never leaves a half-merged table behind.
-    """
-    version = 0
-    path = f"{store_dir}/version={version:05d}"
-    latest_company_state(snapshots).write.parquet(path)
-    new_dates = new_rows.select("data_processamento").distinct().orderBy("data_processamento")
-    dates = [r["data_processamento"] for r in new_dates.collect()]
-    for run_date in dates:
-        current = spark.read.parquet(path)
-        state = latest_company_state(new_rows.where(F.col("data_processamento") == F.lit(run_date)))
-        version += 1
-        path = f"{store_dir}/version={version:05d}"
-        merge_current(current, state).write.parquet(path)
-    return spark.read.parquet(path)

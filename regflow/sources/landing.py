@@ -23,8 +23,15 @@ LOOKUP_KEY = ["data", "source", "cnpj"]
 
 
 def dedupe_landed_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; copies are equal, so any copy is the row."""
-    return responses.select(*RESPONSE_COLUMNS).dropDuplicates(["response_id"])
+    """One row per response_id; copies are equal, so any copy is the row.
+
+    Copies share their run date and source too, so the rows are range-partitioned by
+    (data, source, response_id) and deduplicated within each slice: one shuffle, balanced
+    however many times a key was retried, and already arranged for a write partitioned by run
+    date and source.
+    """
+    keys = ["data", "source", "response_id"]
+    return responses.select(*RESPONSE_COLUMNS).repartitionByRange(*keys).dropDuplicates(keys)
 
 
 def with_success(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from regflow.plans import daily
+from regflow.plans import current, daily
 from regflow.plans.snapshot import company_snapshot
 from regflow.schemas import SNAPSHOT_COLUMNS, WORKLIST_SCHEMA
 from regflow.sources.fetch import FetchSettings, http_fetcher, land_attempts, landed_answers, read_landed, requests_for
@@ -174,10 +174,15 @@ def test_keys_never_resolved(spark, landed):
 def test_upsert_merges_dates_in_order(spark, scratch):
     history = snapshot_row(spark, "a", "2024-01-01", 1).unionByName(snapshot_row(spark, "b", "2024-01-01", 2))
     new = snapshot_row(spark, "a", "2024-01-03", 3).unionByName(snapshot_row(spark, "c", "2024-01-02", 4))
-    out = daily.upsert_current_companies(spark, history, new, f"{scratch}/current")
+    store = f"{scratch}/current"
+    out = current.upsert_current_companies(spark, history, new, store)
     assert sorted((r["cnpj"], r["data_processamento"], r["capital_social"]) for r in out.collect()) == [
         ("a", "2024-01-03", 3), ("b", "2024-01-01", 2), ("c", "2024-01-02", 4)
     ]
+    current.merge_dates(new.where("cnpj = 'c'"), store)
+    current.merge_dates(snapshot_row(spark, "b", "2024-01-01", 9), store)
+    again = sorted((r["cnpj"], r["data_processamento"], r["capital_social"]) for r in current.read_current(spark, store).collect())
+    assert again == [("a", "2024-01-03", 3), ("b", "2024-01-01", 9), ("c", "2024-01-02", 4)]
 
 
 class ScriptedTransport:
