@@ -17,6 +17,23 @@ def normalize_company_key(key: Column) -> Column:
     return F.translate(key, KEY_PUNCTUATION, "")
 
 
+def probe_key(key: Column, spread: Column) -> Column:
+    """A join key for the probing side of a left join that is never null.
+
+    Rows with a key get ``'k' + key``; rows without one get ``'n' + spread``, a value no
+    :func:`build_key` can equal, so they still match nothing but hash across partitions instead
+    of all landing in the one partition of null.
+    """
+    return F.when(key.isNotNull(), F.concat(F.lit("k"), key)).otherwise(
+        F.concat(F.lit("n"), F.coalesce(spread.cast("string"), F.lit("")))
+    )
+
+
+def build_key(key: Column) -> Column:
+    """The join key of the side being looked up: ``'k' + key``, null for a null key."""
+    return F.concat(F.lit("k"), key)
+
+
 def strip_spaces(value: Column) -> Column:
     """Remove U+0020 spaces at both ends; tabs and other white space stay."""
     return F.btrim(value, F.lit(" "))

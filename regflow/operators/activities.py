@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from regflow.functions.columns import (
     activity_label,
+    build_key,
     has_content,
+    probe_key,
     smallest_valid_label,
     valid_labels,
 )
@@ -89,19 +91,19 @@ def join_replace_column(parents: DataFrame, children: DataFrame) -> DataFrame:
 
     Parents are :func:`select_company_columns` rows, children principal label rows. One row per
     parent and matching child on (data, cnpj = cnpj_atividade); no match gives a null label. A
-    null parent key matches nothing, so those rows skip the shuffle instead of piling into one
-    partition.
+    null parent key matches nothing; its join key is salted so such rows spread over partitions.
     """
     child = children.where(F.col("kind") == F.lit(PRINCIPAL)).select(
-        "data", F.col("cnpj_atividade").alias("cnpj"), F.col("label").alias("atividade_principal")
+        "data",
+        build_key(F.col("cnpj_atividade")).alias("_key"),
+        F.col("label").alias("atividade_principal"),
+    ).where(F.col("_key").isNotNull())
+    parent = parents.select(
+        "data", "requested", "cnpj", "nome", "telefone", probe_key(F.col("cnpj"), F.col("requested")).alias("_key")
+    )
+    return parent.join(child, ["data", "_key"], "left").select(
+        "data", "requested", "cnpj", "nome", "telefone", "atividade_principal"
     )
-    parent = parents.select("data", "requested", "cnpj", "nome", "telefone")
-    out = ["data", "requested", "cnpj", "nome", "telefone", "atividade_principal"]
-    keyed = parent.where(F.col("cnpj").isNotNull()).join(child, ["data", "cnpj"], "left").select(*out)
-    unkeyed = parent.where(F.col("cnpj").isNull()).withColumn(
-        "atividade_principal", F.lit(None).cast("string")
-    ).select(*out)
-    return keyed.unionByName(unkeyed)
 
 
 def flatten_activities(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.functions.columns import first_present, normalize_company_key
+from regflow.functions.columns import build_key, first_present, normalize_company_key, probe_key
 
 BRASIL_API_FIELDS = [
     "pais", "ddd_telefone_1", "ddd_telefone_2", "razao_social", "data_inicio_atividade",
@@ -36,15 +36,15 @@ def _receita_side(receita: DataFrame) -> DataFrame:
 def join_brasil_api(receita: DataFrame, brasil_api: DataFrame) -> DataFrame:
     """Left-join Receita rows (normalized ``cnpj``) to Brasil API records on (data, cnpj).
 
-    Receita rows without a key (error documents) cannot match; they bypass the join so that a
-    flood of failed lookups cannot skew one shuffle partition.
+    Receita rows without a key (error documents) cannot match. Their join key is salted with the
+    requested key instead of being null, so a flood of failed lookups spreads over partitions
+    rather than skewing the one partition null hashes to, and the Receita side is read once.
     """
-    b = brasil_api.select("data", "cnpj", *BRASIL_API_FIELDS).where(F.col("cnpj").isNotNull())
-    keyed = receita.where(F.col("cnpj").isNotNull()).join(b, ["data", "cnpj"], "left")
-    unkeyed = receita.where(F.col("cnpj").isNull())
-    for name in BRASIL_API_FIELDS:
-        unkeyed = unkeyed.withColumn(name, F.lit(None).cast(b.schema[name].dataType))
-    return keyed.unionByName(unkeyed)
+    b = brasil_api.select(
+        "data", build_key(F.col("cnpj")).alias("_key"), *BRASIL_API_FIELDS
+    ).where(F.col("_key").isNotNull())
+    r = receita.withColumn("_key", probe_key(F.col("cnpj"), F.col("requested")))
+    return r.join(b, ["data", "_key"], "left").drop("_key")
 
 
 def _phone_and_name():
