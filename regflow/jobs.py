@@ -49,8 +49,8 @@ def _worklist(spark, base_dir):
     return table(spark, base_dir, "worklist")
 
 
-def _state(spark, base_dir):
-    return analytics.latest_company_state(_snapshots(spark, base_dir))
+def _state(spark, base_dir, fields=None):
+    return analytics.latest_company_state(_snapshots(spark, base_dir), fields)
 
 
 def _receita(spark, base_dir):
@@ -67,7 +67,9 @@ def latest_company_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capital_over_time_by_start_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies and total capital per start-of-business year."""
-    return analytics.capital_over_time_by_start_year(_state(spark, base_dir))
+    return analytics.capital_over_time_by_start_year(
+        _state(spark, base_dir, ["data_inicio_atividade", "capital_social"])
+    )
 
 
 def capital_over_time_by_processing_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,12 +79,13 @@ def capital_over_time_by_processing_date(spark: SparkSession, base_dir: str) ->
 
 def country_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies per country with the leading country flagged."""
-    return analytics.country_distribution(_state(spark, base_dir))
+    return analytics.country_distribution(_state(spark, base_dir, ["pais"]))
 
 
 def oldest_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten companies with the earliest start-of-business date."""
-    return analytics.oldest_companies(_state(spark, base_dir), OLDEST_K)
+    state = _state(spark, base_dir, ["nome", "data_inicio_atividade", "capital_social"])
+    return analytics.oldest_companies(state, OLDEST_K)
 
 
 def capital_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def snapshot_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unparseable_start_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies whose start date the time-based analyses cannot read."""
-    return analytics.unparseable_start_dates(_state(spark, base_dir))
+    return analytics.unparseable_start_dates(_state(spark, base_dir, ["data_inicio_atividade"]))
 
 
 # --- worklist -----------------------------------------------------------------------------------
@@ -350,7 +353,7 @@ def read_snapshot_union(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def country_distribution_after_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country distribution over the history and every newly built date."""
-    state = analytics.latest_company_state(_history_and_backfill(spark, base_dir))
+    state = analytics.latest_company_state(_history_and_backfill(spark, base_dir), ["pais"])
     return analytics.country_distribution(state)
 
 
@@ -361,7 +364,8 @@ def capital_over_time_after_backfill(spark: SparkSession, base_dir: str) -> Data
 
 def oldest_companies_after_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten oldest companies over the history and every newly built date."""
-    state = analytics.latest_company_state(_history_and_backfill(spark, base_dir))
+    fields = ["nome", "data_inicio_atividade", "capital_social"]
+    state = analytics.latest_company_state(_history_and_backfill(spark, base_dir), fields)
     return analytics.oldest_companies(state, OLDEST_K)
 
 

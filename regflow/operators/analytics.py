@@ -24,29 +24,35 @@ STATE_FIELDS = [
 STATE_COLUMNS = ["cnpj", "data_processamento", *STATE_FIELDS, "primary_activities"]
 
 
-def company_state_per_date(snapshots: DataFrame) -> DataFrame:
+def company_state_per_date(snapshots: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per (non-null cnpj, data_processamento): the greatest non-null value of each field
-    among the company's rows of that date, and its number of distinct primary labels."""
-    return (
-        snapshots.where(F.col("cnpj").isNotNull())
-        .groupBy("cnpj", "data_processamento")
-        .agg(
-            *[F.max(c).alias(c) for c in STATE_FIELDS],
-            F.count_distinct("atividade_principal").alias("primary_activities"),
-        )
-    )
+    among the company's rows of that date, and its number of distinct primary labels.
+
+    ``fields`` limits the result to some of the state's fields (``primary_activities`` included),
+    so the scan reads only the columns an analysis needs. The distinct labels are a set per
+    company and date, bounded by what one record lists, which keeps this one aggregation.
+    """
+    wanted = STATE_COLUMNS[2:] if fields is None else [f for f in STATE_COLUMNS[2:] if f in fields]
+    aggs = [F.max(c).alias(c) for c in wanted if c != "primary_activities"]
+    if "primary_activities" in wanted:
+        aggs.append(F.size(F.collect_set("atividade_principal")).cast("bigint").alias("primary_activities"))
+    if not aggs:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+    per_date = snapshots.where(F.col("cnpj").isNotNull()).groupBy("cnpj", "data_processamento").agg(*aggs)
+    return per_date.select("cnpj", "data_processamento", *wanted)
 
 
-def latest_company_state(snapshots: DataFrame) -> DataFrame:
+def latest_company_state(snapshots: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per non-null cnpj, from its latest processing date.
 
     Each field is the greatest non-null value among the company's rows of that date;
-    primary_activities counts the distinct primary labels there.
+    primary_activities counts the distinct primary labels there. ``fields`` computes only some
+    of them (the key and the date always come along).
     """
-    latest = company_state_per_date(snapshots).groupBy("cnpj").agg(
-        F.max(F.struct("data_processamento", *STATE_FIELDS, "primary_activities")).alias("s")
-    )
-    return latest.select("cnpj", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+    per_date = company_state_per_date(snapshots, fields)
+    rest = per_date.columns[1:]
+    latest = per_date.groupBy("cnpj").agg(F.max(F.struct(*rest)).alias("s"))
+    return latest.select("cnpj", *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
 def capital_over_time_by_start_year(state: DataFrame) -> DataFrame:
