@@ -342,8 +342,16 @@ def backfill_company_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return _backfilled(spark, base_dir)
 
 
+def _built(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot rows of every worklist date that succeeds, built but not written."""
+    built = daily.build_snapshots(
+        _worklist(spark, base_dir), _responses(spark, base_dir), stage_dir=run_dir(spark, "built")
+    )
+    return built.rows
+
+
 def _history_and_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_snapshot_union(_snapshots(spark, base_dir), _backfilled(spark, base_dir))
+    return read_snapshot_union(_snapshots(spark, base_dir), _built(spark, base_dir))
 
 
 def read_snapshot_union(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -371,7 +379,7 @@ def oldest_companies_after_backfill(spark: SparkSession, base_dir: str) -> DataF
 
 def upsert_current_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-state table after merging every newly built date into the history."""
-    new_rows = _backfilled(spark, base_dir)
+    new_rows = _built(spark, base_dir)
     return current.upsert_current_companies(
         spark, _snapshots(spark, base_dir), new_rows, run_dir(spark, "current")
     )

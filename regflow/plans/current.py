@@ -42,7 +42,7 @@ def merge_dates(rows: DataFrame, store: str) -> None:
     """
     changes = company_state_per_date(rows).select(*STATE_COLUMNS)
     (
-        changes.repartitionByRange(PARTITION_COLUMN, "cnpj")
+        changes.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

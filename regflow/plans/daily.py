@@ -64,7 +64,8 @@ class ParsedAnswers:
 
     ``receita`` holds the Receita records whose body fits the schema; ``brasil_api`` holds every
     chosen Brasil API record with ``_corrupt_record`` set when its body does not fit, so the
-    caller decides what that means; ``answered_dates`` lists the run dates with any success.
+    caller decides what that means; ``answered_dates`` lists the run dates with any success,
+    readable or not.
     """
 
     receita: DataFrame
@@ -75,25 +76,24 @@ class ParsedAnswers:
 def parse_answers(attempts: DataFrame, stage_dir: str | None = None) -> ParsedAnswers:
     """Choose each lookup's answer and read it, parsing every chosen body exactly once.
 
-    With ``stage_dir`` the chosen answers and both typed tables are written there and read back,
-    so later steps (failure checks, the merge, the write) read Parquet instead of parsing JSON
-    again, and a lost executor does not send the job back to the landed bodies.
+    With ``stage_dir`` both typed tables are written there and read back, so later steps
+    (failure checks, the merge, the write) read Parquet instead of parsing JSON again, and a lost
+    executor does not send the job back to the landed bodies.
     """
     spark = attempts.sparkSession
     chosen = latest_response_per_key(attempts).select(
         "data", "source", F.col("cnpj").alias("requested"), "response_id", "body"
     )
-    if stage_dir:
-        chosen.write.partitionBy("source").parquet(f"{stage_dir}/chosen")
-        chosen = spark.read.parquet(f"{stage_dir}/chosen")
-    receita = parse_bodies(chosen.where(F.col("source") == RECEITA).drop("source"), RECEITA, QUARANTINE)
+    receita = parse_bodies(chosen.where(F.col("source") == RECEITA).drop("source"), RECEITA, PERMISSIVE)
     brasil_api = parse_bodies(chosen.where(F.col("source") == BRASIL_API).drop("source"), BRASIL_API, PERMISSIVE)
     if stage_dir:
         receita.write.parquet(f"{stage_dir}/receita")
         brasil_api.write.parquet(f"{stage_dir}/brasil_api")
         receita = spark.read.parquet(f"{stage_dir}/receita")
         brasil_api = spark.read.parquet(f"{stage_dir}/brasil_api")
-    return ParsedAnswers(receita, brasil_api, chosen.select("data").distinct())
+    answered = receita.select("data").unionByName(brasil_api.select("data")).distinct()
+    readable = receita.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return ParsedAnswers(readable, brasil_api, answered)
 
 
 def failed_lookups(requests: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -188,11 +188,14 @@ def build_snapshots(
         )
         .where(F.col("reason").isNotNull())
     )
-    if stage_dir:
-        failures.write.parquet(f"{stage_dir}/failures")
-        failures = worklist.sparkSession.read.parquet(f"{stage_dir}/failures")
-    failed = failures.select(F.col("data").alias("data_processamento"))
-    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT)).join(failed, "data_processamento", "left_anti")
+    # One row per failed run date at most: a calendar's worth, never the data itself.
+    failed = [(r["data"], r["reason"]) for r in failures.collect()]
+    failed_dates = [d for d, _ in failed]
+    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
+    if failed_dates:
+        rows = rows.where(~F.col("data_processamento").isin(failed_dates))
+    spark = worklist.sparkSession
+    failures = spark.createDataFrame(failed, "data string, reason string")
     return Backfill(rows.select(*SNAPSHOT_COLUMNS), failures)
 
 

@@ -21,9 +21,9 @@ def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> bool:
 
     ``dynamic`` replaces only the partitions of the dates present and writes nothing at all when
     there are no rows, so old partitions stay. ``static`` replaces everything under ``path``.
-    Rows are range-partitioned by date and key first: each task writes a contiguous slice, so a
-    date gets a few large files instead of one small file per task, and no date lands in one
-    task however big it is.
+    Rows are rebalanced by date first: adaptive execution gathers each date into few tasks and
+    splits a date that is too big for one, so a date gets a few large files instead of one small
+    file per task, without a sampling pass over the input.
     """
     if mode not in (DYNAMIC, STATIC):
         raise ValueError(f"unknown overwrite mode {mode!r}; use {DYNAMIC!r} or {STATIC!r}")
@@ -31,7 +31,7 @@ def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> bool:
         return False
     (
         rows.select(*SNAPSHOT_COLUMNS)
-        .repartitionByRange(PARTITION_COLUMN, "cnpj")
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
