@@ -328,13 +328,7 @@ def _backfill_store(spark: SparkSession, base_dir: str) -> str:
 
 
 def _backfilled(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = _backfill_store(spark, base_dir)
-    try:
-        return read_snapshot(spark, path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], _snapshots(spark, base_dir).schema)
+    return read_snapshot(spark, _backfill_store(spark, base_dir))
 
 
 def backfill_company_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.plans.snapshot import snapshot_rows
-from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, SOURCES
+from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS, SOURCES
 from regflow.sources.fetch import Fetcher, land_attempts, read_landed, requests_for
 from regflow.sources.landing import latest_response_per_key, lookup_state, successes
 from regflow.sources.registry import CORRUPT, PERMISSIVE, QUARANTINE, parse_bodies
@@ -55,7 +55,6 @@ class DailyRun:
     failed_lookups: int
     landing_dir: str
     snapshot_dir: str
-    written: bool
 
 
 @dataclass
@@ -136,14 +135,12 @@ def run_daily_snapshot(
         raise RunFailed(run_date, UNREADABLE_ANSWER, f"keys {keys_text}")
 
     rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
-    written = write_snapshot(rows, snapshot_dir, DYNAMIC)
-    return DailyRun(run_date, keys.count(), failed, landing_dir, snapshot_dir, written)
+    write_snapshot(rows, snapshot_dir, DYNAMIC)
+    return DailyRun(run_date, keys.count(), failed, landing_dir, snapshot_dir)
 
 
 def daily_snapshot_rows(spark: SparkSession, run: DailyRun) -> DataFrame:
-    """The partition a daily run wrote, read back."""
-    if not run.written:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    """The partition a daily run wrote, read back (empty when it wrote no row)."""
     return read_snapshot(spark, run.snapshot_dir, run.run_date, run.run_date)
 
 

@@ -16,19 +16,19 @@ DYNAMIC = "dynamic"
 STATIC = "static"
 
 
-def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> bool:
-    """Write snapshot rows partitioned by data_processamento; returns whether anything was written.
+def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> None:
+    """Write snapshot rows partitioned by data_processamento.
+
+    ``dynamic`` replaces only the partitions of the dates present: with no rows it replaces
+    nothing, so old partitions stay and the rows are computed once, with no separate emptiness
+    check. ``static`` replaces everything under ``path``.
 
-    ``dynamic`` replaces only the partitions of the dates present and writes nothing at all when
-    there are no rows, so old partitions stay. ``static`` replaces everything under ``path``.
     Rows are rebalanced by date first: adaptive execution gathers each date into few tasks and
     splits a date that is too big for one, so a date gets a few large files instead of one small
     file per task, without a sampling pass over the input.
     """
     if mode not in (DYNAMIC, STATIC):
         raise ValueError(f"unknown overwrite mode {mode!r}; use {DYNAMIC!r} or {STATIC!r}")
-    if mode == DYNAMIC and rows.isEmpty():
-        return False
     (
         rows.select(*SNAPSHOT_COLUMNS)
         .hint("rebalance", PARTITION_COLUMN)
@@ -37,7 +37,6 @@ def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> bool:
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
-    return True
 
 
 def read_snapshot(
@@ -48,7 +47,12 @@ def read_snapshot(
     The range is a filter on the partition column, so partitions outside it are never listed
     into the scan.
     """
-    rows = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", path).parquet(path)
+    try:
+        rows = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", path).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     part = F.col(PARTITION_COLUMN)
     if first_date is not None:
         rows = rows.where(part >= F.lit(first_date))

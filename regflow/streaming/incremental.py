@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.plans.snapshot import company_snapshot
-from regflow.schemas import RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
+from regflow.schemas import RESPONSE_SCHEMA
 from regflow.sources.landing import RESPONSE_COLUMNS, lookup_outcomes
 from regflow.sources.snapshot_store import DYNAMIC, read_snapshot, write_snapshot
 
@@ -58,9 +58,9 @@ def _maintain(
 ):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.select(*RESPONSE_COLUMNS).write.mode("overwrite").partitionBy("data").parquet(
-            f"{folders.landing}/epoch={epoch:010d}"
-        )
+        batch.select(*RESPONSE_COLUMNS).hint("rebalance", "data").write.mode("overwrite").partitionBy(
+            "data"
+        ).parquet(f"{folders.landing}/epoch={epoch:010d}")
         dates = _touched_dates(batch)
         if not dates:
             return
@@ -103,12 +103,7 @@ def stream_lookup_outcomes(stream: DataFrame, folders: StreamFolders, available_
 
 def read_stream_snapshots(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The snapshot rows a snapshot stream has written so far."""
-    try:
-        return read_snapshot(spark, folders.output)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return read_snapshot(spark, folders.output)
 
 
 def read_stream_outcomes(spark: SparkSession, folders: StreamFolders) -> DataFrame:

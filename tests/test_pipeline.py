@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,8 +46,9 @@ def test_dynamic_write_replaces_only_the_dates_written(spark, scratch):
     assert stored(spark, path) == [("a", "2024-01-01"), ("c", "2024-01-02")]
     write_snapshot(snapshot_row(spark, "c", "2024-01-02"), path, DYNAMIC)
     assert stored(spark, path) == [("a", "2024-01-01"), ("c", "2024-01-02")]
-    assert write_snapshot(snapshot_row(spark, "x", "2024-01-03").limit(0), path, DYNAMIC) is False
+    write_snapshot(snapshot_row(spark, "x", "2024-01-03").limit(0), path, DYNAMIC)
     assert stored(spark, path) == [("a", "2024-01-01"), ("c", "2024-01-02")]
+    assert not any(p.name.startswith("data_processamento=2024-01-03") for p in Path(path).iterdir())
 
 
 def test_static_write_replaces_everything(spark, scratch):
@@ -99,7 +101,7 @@ WORK = [
 def test_daily_job_writes_only_listed_keys(spark, scratch, landed):
     wl = worklist(spark, WORK)
     run = daily.run_daily_snapshot(spark, wl, "2024-01-01", landed_answers(landed), f"{scratch}/landing", f"{scratch}/store")
-    assert (run.keys, run.failed_lookups, run.written) == (2, 2, True)
+    assert (run.keys, run.failed_lookups) == (2, 2)
     rows = daily.daily_snapshot_rows(spark, run).collect()
     assert [(r["cnpj"], r["nome"], r["capital_social"], r["data_processamento"]) for r in rows] == [
         (KEY_A, "A", 10, "2024-01-01")
