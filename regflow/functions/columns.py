@@ -74,9 +74,17 @@ def start_date(value: Column) -> Column:
     )
 
 
+# A JSON object ends at its closing brace; only JSON white space may follow it.
+_OBJECT_END = r"\}[ \t\r\n]*\z"
+
+
 def is_json_object(body: Column) -> Column:
-    """True when the body is a complete JSON document whose top level is an object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the body is a complete JSON document whose top level is an object.
+
+    ``json_object_keys`` reads the outermost object and rejects anything malformed inside it;
+    the end test rejects text after it.
+    """
+    return F.json_object_keys(body).isNotNull() & body.rlike(_OBJECT_END)
 
 
 def is_success(status: Column, body: Column) -> Column:

@@ -389,6 +389,11 @@ def extract_registries(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.extract_registries(_worklist(spark, base_dir), _responses(spark, base_dir), RUN_DATE)
 
 
+def daily_run_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worklist dates whose daily run would fail, with the reason."""
+    return daily.daily_run_failures(_worklist(spark, base_dir), _responses(spark, base_dir))
+
+
 def keys_never_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed keys that no registry ever answered successfully."""
     return daily.keys_never_resolved(_worklist(spark, base_dir), _responses(spark, base_dir))

@@ -252,3 +252,9 @@ def keys_never_resolved(worklist: DataFrame, responses: DataFrame) -> DataFrame:
     )
     resolved = successes(responses).select("source", "cnpj").distinct()
     return requests.join(resolved, ["source", "cnpj"], "left_anti")
+
+
+def daily_run_failures(worklist: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per worklist date whose daily run would fail, the reason: no_keys, all_lookups_failed or
+    unreadable_brasil_api_answer. Dates that would succeed give no row."""
+    return build_snapshots(worklist, responses).failures
