@@ -73,6 +73,18 @@ def label_activities(elements: DataFrame) -> DataFrame:
     return elements.select(*cols, activity_label(F.col("code"), F.col("text")).alias("label"))
 
 
+def first_row_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the whole row that sorts first on ``order`` (ascending, nulls first).
+
+    Put tie-break columns at the end of ``order`` to make the choice deterministic; rows equal on
+    every order column are interchangeable. A min over a struct, not a ranking window: it
+    combines map-side, so a key holding a large share of the rows never sorts in one task.
+    """
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    first = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*rows.columns)
+
+
 def first_per_key(labels: DataFrame) -> DataFrame:
     """Per (data, cnpj_atividade), the smallest secondary label in code-point order.
 

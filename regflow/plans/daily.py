@@ -101,34 +101,60 @@ def failed_lookups(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return requests.join(done, ["data", "source", "cnpj"], "left_anti")
 
 
-def run_daily_snapshot(
+@dataclass
+class Extracted:
+    """What the extract stage of a run date produced."""
+
+    run_date: str
+    keys: int
+    requests: int
+    failed_lookups: int
+    parsed: ParsedAnswers
+
+
+def extract_stage(
     spark: SparkSession,
     worklist: DataFrame,
     run_date: str,
     fetcher: Fetcher,
     landing_dir: str,
-    snapshot_dir: str,
     stage_dir: str | None = None,
-) -> DailyRun:
-    """Run the daily job for one date; raises :class:`RunFailed` and writes nothing on failure.
+) -> Extracted:
+    """Look the run date's keys up in both registries, land every attempt, then parse.
 
-    Intermediate typed tables go to ``stage_dir`` (a new folder under the shared checkpoint
-    folder when not given).
+    Fails before any lookup when the date has no key. The number of failed lookups (requests
+    without a successful answer) is logged and returned; only successful bodies are parsed, into
+    a Receita table and a Brasil API table staged under ``stage_dir``.
     """
     keys = require_keys(daily_keys(worklist, run_date), run_date)
     requests = requests_for(keys)
     land_attempts(fetcher(requests, run_date), landing_dir)
-
-    landed = read_landed(spark, landing_dir, run_date).join(
-        requests, ["source", "cnpj"], "left_semi"
-    )
+    landed = read_landed(spark, landing_dir, run_date).join(requests, ["source", "cnpj"], "left_semi")
     n_requests = requests.count()
     failed = failed_lookups(requests.withColumn("data", F.lit(run_date)), landed).count()
     log.info("run date %s: %d of %d lookups failed", run_date, failed, n_requests)
-    if failed == n_requests:
-        raise RunFailed(run_date, ALL_LOOKUPS_FAILED, f"{failed} lookups")
+    parsed = parse_answers(landed, stage_dir or run_dir(spark, f"extract-{run_date}"))
+    return Extracted(run_date, n_requests // len(SOURCES), n_requests, failed, parsed)
 
-    parsed = parse_answers(landed, stage_dir or run_dir(spark, f"daily-{run_date}"))
+
+def run_daily_snapshot(
+    spark: SparkSession,
+    worklist: DataFrame,
+    run_date: str,
+    fetcher: Fetcher,
+    landing_dir: str,
+    snapshot_dir: str,
+    stage_dir: str | None = None,
+) -> DailyRun:
+    """Run the daily job for one date; raises :class:`RunFailed` and writes nothing on failure.
+
+    Intermediate typed tables go to ``stage_dir`` (a new folder under the shared checkpoint
+    folder when not given).
+    """
+    extracted = extract_stage(spark, worklist, run_date, fetcher, landing_dir, stage_dir)
+    if extracted.failed_lookups == extracted.requests:
+        raise RunFailed(run_date, ALL_LOOKUPS_FAILED, f"{extracted.failed_lookups} lookups")
+    parsed = extracted.parsed
     unreadable = parsed.brasil_api.where(F.col(CORRUPT).isNotNull()).select("requested").limit(5).collect()
     if unreadable:
         keys_text = ", ".join(r["requested"] for r in unreadable)
@@ -136,7 +162,7 @@ def run_daily_snapshot(
 
     rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
     write_snapshot(rows, snapshot_dir, DYNAMIC)
-    return DailyRun(run_date, keys.count(), failed, landing_dir, snapshot_dir)
+    return DailyRun(run_date, extracted.keys, extracted.failed_lookups, landing_dir, snapshot_dir)
 
 
 def daily_snapshot_rows(spark: SparkSession, run: DailyRun) -> DataFrame:

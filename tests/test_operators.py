@@ -207,3 +207,13 @@ def test_start_date_needs_an_exact_calendar_date(spark, text, expected):
     df = spark.createDataFrame([(text,)], "d string")
     value = df.select(start_date(F.col("d")).cast("string")).first()[0]
     assert value == expected
+
+
+def test_first_row_per_key_keeps_the_whole_row_and_breaks_ties(spark):
+    df = spark.createDataFrame(
+        [("123", "aux2", "1 - x"), ("123", "aux1", "1 - x"), ("456", "aux2", "1 - x"), ("456", "aux1", "1 - x"),
+         ("789", "b", None), ("789", "a", "0 - first")],
+        "cnpj_atividade string, campo_aux string, at1 string",
+    )
+    out = sorted(tuple(r) for r in activities.first_row_per_key(df, ["cnpj_atividade"], ["at1", "campo_aux"]).collect())
+    assert out == [("123", "aux1", "1 - x"), ("456", "aux1", "1 - x"), ("789", "b", None)]
