@@ -173,10 +173,11 @@ def parse_brasil_api(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_unparseable_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Successful-status answers whose body cannot be read, kept with the reason."""
+    """Successful-status answers whose body cannot be read, stored with body and reason."""
     path = run_dir(spark, "quarantine")
-    registry.quarantine_unparseable_bodies(_responses(spark, base_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    quarantined = registry.quarantine_unparseable_bodies(_responses(spark, base_dir), keep_body=True)
+    quarantined.write.partitionBy("source").parquet(path)
+    return spark.read.parquet(path).select("response_id", "data", "source", "cnpj", "reason")
 
 
 def body_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:

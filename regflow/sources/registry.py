@@ -120,8 +120,11 @@ def _fits(source_col: Column, body: Column) -> Column:
     return checks
 
 
-def quarantine_unparseable_bodies(responses: DataFrame) -> DataFrame:
-    """Successful-status answers whose body cannot be read: not_json or type_mismatch."""
+def quarantine_unparseable_bodies(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Successful-status answers whose body cannot be read: not_json or type_mismatch.
+
+    With ``keep_body`` the body comes along, for a quarantine table kept for inspection.
+    """
     ok_status = responses.where(F.col("status").between(200, 299)).select(
         "response_id", "data", "source", "cnpj", "body"
     )
@@ -129,7 +132,8 @@ def quarantine_unparseable_bodies(responses: DataFrame) -> DataFrame:
         F.when(~F.coalesce(is_json_object(F.col("body")), F.lit(False)), F.lit("not_json"))
         .when(~_fits(F.col("source"), F.col("body")), F.lit("type_mismatch"))
     )
-    flagged = ok_status.select("response_id", "data", "source", "cnpj", reason.alias("reason"))
+    extra = ["body"] if keep_body else []
+    flagged = ok_status.select("response_id", "data", "source", "cnpj", reason.alias("reason"), *extra)
     return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
 
 

@@ -158,6 +158,21 @@ def test_resume_lists_only_lookups_without_success_on_the_date(spark, landed):
     assert missing == [("brasil_api", KEY_B), ("receita", KEY_B)]
 
 
+def test_resume_fetches_only_what_is_missing_and_appends(spark, scratch, landed):
+    landing = f"{scratch}/landing"
+    land_attempts(landed.where("data = '2024-01-01'"), landing)
+    asked = []
+
+    def fetcher(requests, run_date):
+        asked.extend(sorted(tuple(r) for r in requests.collect()))
+        return landed_answers(landed)(requests, run_date).limit(0)
+
+    retried = daily.resume_lookups(spark, worklist(spark, WORK), "2024-01-01", fetcher, landing)
+    assert asked == [("brasil_api", KEY_B), ("receita", KEY_B)]
+    assert sorted(tuple(r) for r in retried.collect()) == asked
+    assert read_landed(spark, landing).count() == landed.where("data = '2024-01-01'").count()
+
+
 def test_extract_reports_every_request(spark, landed):
     out = {(r["source"], r["cnpj"]): tuple(r)[2:] for r in daily.extract_registries(worklist(spark, WORK), landed, "2024-01-01").collect()}
     assert out == {
