@@ -346,12 +346,9 @@ def _built(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _history_and_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_snapshot_union(_snapshots(spark, base_dir), _built(spark, base_dir))
-
-
-def read_snapshot_union(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored and newly built snapshot rows together."""
-    return stored.select(*new.columns).unionByName(new)
+    """Stored snapshot rows together with every newly built row."""
+    new = _built(spark, base_dir)
+    return _snapshots(spark, base_dir).select(*new.columns).unionByName(new)
 
 
 def country_distribution_after_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
