@@ -16,6 +16,7 @@ KEY_B = "22222222000122"
 
 @pytest.fixture()
 def answers(spark):
+    # Made-up landed answers: retries, copies, an error document, a 404, HTML and a fractional capital.
     r = Responses()
     r.add("2024-01-01", "receita", KEY_A, 429, '{"message":"limite"}')
     r.add("2024-01-01", "receita", KEY_A, 200, receita_body(KEY_A, nome="FIRST"))

@@ -75,6 +75,7 @@ def worklist(spark, rows):
 
 @pytest.fixture()
 def landed(spark):
+    # Made-up landed answers for four run dates, failures and an unreadable capital included.
     r = Responses()
     r.add("2024-01-01", "receita", KEY_A, 200, receita_body(KEY_A, nome="A"))
     r.add("2024-01-01", "brasil_api", KEY_A, 200, brasil_body(KEY_A, capital=10))
