@@ -294,3 +294,47 @@ def test_streamed_outcomes_count_copies_once(spark, scratch):
     got = sorted(map(tuple, incremental.read_stream_outcomes(spark, folders).collect()))
     want = sorted(map(tuple, lookup_outcomes(frame).select("data", "source", "outcome", "attempts", "keys").collect()))
     assert got == want
+
+
+class RegistryStandIn:
+    """Answers lookups from made-up registry records; a key missing from a source gets a 404."""
+
+    def __init__(self, records):
+        self.records = records
+
+    def __call__(self, url, timeout):
+        source, key = url.rsplit("/", 2)[-2:]
+        body = self.records.get((source, key))
+        return (200, body) if body is not None else (404, '{"message":"nao localizado"}')
+
+
+def test_three_day_offline_run_lands_once_and_writes_each_date(spark, scratch):
+    records = {
+        ("receita", KEY_A): receita_body(KEY_A, nome="A", primary=[("1", "a"), ("2", "b")]),
+        ("brasil_api", KEY_A): brasil_body(KEY_A, capital=7),
+        ("receita", KEY_B): receita_body(KEY_B, nome="B", telefone=None),
+        ("receita", KEY_C): '{"status":"ERROR","message":"CNPJ invalido"}',
+    }
+    settings = FetchSettings(
+        urls={"receita": "http://r.invalid/receita", "brasil_api": "http://b.invalid/brasil_api"},
+        transport=RegistryStandIn(records), partitions=2, backoff=0.0,
+    )
+    wl = worklist(spark, [("2024-02-01", f"{KEY_A},{KEY_B}"), ("2024-02-02", KEY_A), ("2024-02-03", f"{KEY_C}, {KEY_A}")])
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
+        daily.run_daily_snapshot(spark, wl, day, http_fetcher(settings), landing, store, f"{scratch}/stage-{day}")
+    landed = read_landed(spark, landing).count()
+    assert landed == 2 * 2 + 2 + 2 * 2
+    rows = read_snapshot(spark, store).collect()
+    by_date = {}
+    for r in rows:
+        by_date.setdefault(r["data_processamento"], []).append((r["cnpj"], r["atividade_principal"], r["telefone"], r["capital_social"]))
+    assert sorted(by_date["2024-02-01"], key=str) == sorted(
+        [(KEY_A, "1 - a", "(11) 1111-1111", 7), (KEY_A, "2 - b", "(11) 1111-1111", 7), (KEY_B, "01.11-1-00 - Cultivo", None, None)],
+        key=str,
+    )
+    assert len(by_date["2024-02-02"]) == 2
+    assert sorted(by_date["2024-02-03"], key=str) == sorted(
+        [(KEY_A, "1 - a", "(11) 1111-1111", 7), (KEY_A, "2 - b", "(11) 1111-1111", 7), (None, None, None, None)], key=str
+    )
+    assert read_landed(spark, landing).count() == landed
