@@ -82,6 +82,11 @@ def country_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.country_distribution(_state(spark, base_dir, ["pais"]))
 
 
+def capital_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies and total share capital per country, from each company's latest state."""
+    return analytics.capital_by_country(_state(spark, base_dir, ["pais", "capital_social"]))
+
+
 def oldest_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten companies with the earliest start-of-business date."""
     state = _state(spark, base_dir, ["nome", "data_inicio_atividade", "capital_social"])

@@ -93,6 +93,16 @@ def country_distribution(state: DataFrame) -> DataFrame:
     return groups.select("pais", "companies", is_top.alias("is_top"))
 
 
+def capital_by_country(state: DataFrame) -> DataFrame:
+    """Companies and total share capital per country (null is a group), each company once.
+
+    total_capital sums the non-null capitals and is null when every capital is null.
+    """
+    return state.groupBy("pais").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("capital_social").alias("total_capital")
+    )
+
+
 def oldest_companies(state: DataFrame, k: int = 10) -> DataFrame:
     """The k companies with the earliest readable start date, ties broken by cnpj.
 
