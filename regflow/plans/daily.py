@@ -90,7 +90,6 @@ def parse_answers(attempts: DataFrame, stage_dir: str | None = None) -> ParsedAn
         brasil_api.write.parquet(f"{stage_dir}/brasil_api")
         receita = spark.read.parquet(f"{stage_dir}/receita")
         brasil_api = spark.read.parquet(f"{stage_dir}/brasil_api")
-    if stage_dir:
         answered = receita.select("data").unionByName(brasil_api.select("data")).distinct()
     else:
         answered = chosen.select("data").distinct()
