@@ -66,6 +66,16 @@ def read_current(spark: SparkSession, store: str, include_changes: bool = True)
     return best.select("cnpj", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS if c != "cnpj"])
 
 
+def rebase_current(spark: SparkSession, store: str, new_store: str) -> None:
+    """Start a new store whose base is the current table of ``store``, with no changes yet.
+
+    Reads merge the base with every merged date, so they grow with the dates merged; rebasing
+    folds them into one base. The old store is left as it is, so readers switch to the new path
+    once it is written and nothing is ever rewritten in place.
+    """
+    read_current(spark, store).write.mode("errorifexists").parquet(f"{new_store}/base")
+
+
 def upsert_current_companies(
     spark: SparkSession, snapshots: DataFrame, new_rows: DataFrame, store: str
 ) -> DataFrame:
