@@ -25,7 +25,7 @@ from regflow.plans.snapshot import snapshot_rows
 from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS, SOURCES
 from regflow.sources.fetch import Fetcher, land_attempts, read_landed, requests_for
 from regflow.sources.landing import latest_response_per_key, lookup_state, successes
-from regflow.sources.registry import CORRUPT, PERMISSIVE, QUARANTINE, parse_bodies
+from regflow.sources.registry import CORRUPT, PERMISSIVE, parse_bodies
 from regflow.sources.snapshot_store import DYNAMIC, read_snapshot, write_snapshot
 from regflow.sources.worklist import daily_keys, keys_by_date, require_keys
 from regflow.workspace import run_dir
