@@ -6,8 +6,8 @@ gives one row per valid primary label (one row with a null label when it has non
 valid secondary label, its key without punctuation, and the Brasil API fields of the record with
 exactly that key on the same date.
 
-Plan shape: two aggregations choose the answers, the activity arrays are flattened with array
-functions, and one left join merges the sources.
+Plan shape: two aggregations choose the answers, the activity arrays are reduced with array
+functions, one left join merges the sources, and the primary labels are exploded after it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.operators.activities import flatten_activities
+from regflow.functions.columns import smallest_valid_label, valid_labels
 from regflow.operators.merge import join_brasil_api, normalize_keys
 from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS
 from regflow.sources.registry import QUARANTINE, chosen_records
@@ -27,14 +27,27 @@ def registry_records(responses: DataFrame, mode: str = QUARANTINE) -> tuple[Data
 
 
 def snapshot_rows(receita: DataFrame, brasil_api: DataFrame) -> DataFrame:
-    """Snapshot rows from typed records; data_processamento is each record's run date."""
-    flat = normalize_keys(flatten_activities(receita))
-    merged = join_brasil_api(flat, brasil_api)
-    merged = merged.select(
+    """Snapshot rows from typed records; data_processamento is each record's run date.
+
+    Each record keeps its valid primary labels as an array through the merge join and is
+    exploded after it, so the join shuffles one row per record however many primary activities
+    it lists.
+    """
+    records = normalize_keys(receita).select(
         "data",
+        "requested",
+        "cnpj",
+        "nome",
+        "telefone",
+        valid_labels(F.col("atividade_principal")).alias("_labels"),
+        smallest_valid_label(F.col("atividades_secundarias")).alias("atividades_secundarias"),
+    )
+    merged = join_brasil_api(records, brasil_api)
+    merged = merged.select(
+        F.col("data").alias("data_processamento"),
         "cnpj",
         "pais",
-        "atividade_principal",
+        F.explode_outer("_labels").alias("atividade_principal"),
         "atividades_secundarias",
         F.coalesce("telefone", "ddd_telefone_1", "ddd_telefone_2").alias("telefone"),
         F.coalesce("nome", "razao_social").alias("nome"),
@@ -42,7 +55,7 @@ def snapshot_rows(receita: DataFrame, brasil_api: DataFrame) -> DataFrame:
         "cnae_fiscal_descricao",
         "capital_social",
     )
-    return merged.withColumnRenamed("data", "data_processamento").select(*SNAPSHOT_COLUMNS)
+    return merged.select(*SNAPSHOT_COLUMNS)
 
 
 def company_snapshot(responses: DataFrame) -> DataFrame:
