@@ -397,6 +397,11 @@ def daily_run_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.daily_run_failures(_worklist(spark, base_dir), _responses(spark, base_dir))
 
 
+def lookup_coverage_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per worklist date, how many listed keys each registry answered, both and neither."""
+    return daily.lookup_coverage_by_date(_worklist(spark, base_dir), _responses(spark, base_dir))
+
+
 def keys_never_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed keys that no registry ever answered successfully."""
     return daily.keys_never_resolved(_worklist(spark, base_dir), _responses(spark, base_dir))

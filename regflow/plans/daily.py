@@ -286,3 +286,30 @@ def daily_run_failures(worklist: DataFrame, responses: DataFrame) -> DataFrame:
     """Per worklist date whose daily run would fail, the reason: no_keys, all_lookups_failed or
     unreadable_brasil_api_answer. Dates that would succeed give no row."""
     return build_snapshots(worklist, responses).failures
+
+
+def lookup_coverage_by_date(worklist: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per worklist date with keys: how many keys got a successful answer from each registry,
+    from both and from neither (answers landed for that run date only)."""
+    keys = keys_by_date(worklist)
+    answered = (
+        successes(responses.where(F.col("source").isin(list(SOURCES))))
+        .groupBy("data", "cnpj")
+        .agg(
+            F.max(F.col("source") == F.lit(RECEITA)).alias("receita"),
+            F.max(F.col("source") == F.lit(BRASIL_API)).alias("brasil_api"),
+        )
+    )
+    both = F.coalesce(F.col("receita") & F.col("brasil_api"), F.lit(False))
+    neither = F.col("receita").isNull() | (~F.col("receita") & ~F.col("brasil_api"))
+    return (
+        keys.join(answered, ["data", "cnpj"], "left")
+        .groupBy("data")
+        .agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(F.coalesce(F.col("receita"), F.lit(False))).alias("receita_answered"),
+            F.count_if(F.coalesce(F.col("brasil_api"), F.lit(False))).alias("brasil_api_answered"),
+            F.count_if(both).alias("both_answered"),
+            F.count_if(neither).alias("none_answered"),
+        )
+    )

@@ -343,3 +343,11 @@ def test_three_day_offline_run_lands_once_and_writes_each_date(spark, scratch):
         [(KEY_A, "1 - a", "(11) 1111-1111", 7), (KEY_A, "2 - b", "(11) 1111-1111", 7), (None, None, None, None)], key=str
     )
     assert read_landed(spark, landing).count() == landed
+
+
+def test_lookup_coverage_counts_keys_per_registry(spark, landed):
+    out = {r["data"]: tuple(r)[1:] for r in daily.lookup_coverage_by_date(worklist(spark, WORK), landed).collect()}
+    assert out["2024-01-01"] == (2, 1, 1, 1, 1)
+    assert out["2024-01-02"] == (1, 0, 0, 0, 1)
+    assert out["2024-01-04"] == (1, 1, 0, 0, 0)
+    assert "2024-01-05" not in out
