@@ -50,13 +50,21 @@ def merge_dates(rows: DataFrame, store: str) -> None:
     )
 
 
-def read_current(spark: SparkSession, store: str, include_changes: bool = True) -> DataFrame:
-    """The current table: one row per company, merged from the base and every merged date."""
+def read_current(
+    spark: SparkSession, store: str, include_changes: bool = True, as_of: str | None = None
+) -> DataFrame:
+    """The current table: one row per company, merged from the base and every merged date.
+
+    ``as_of`` gives the table as it stood after merging the dates up to that one; the later
+    dates' partitions are pruned, not read.
+    """
     base = spark.read.schema(_STATE_SCHEMA).parquet(f"{store}/base").withColumn("_merged", F.lit(0))
     rows = base
     if include_changes:
         try:
             changes = spark.read.schema(_STATE_SCHEMA).parquet(f"{store}/changes")
+            if as_of is not None:
+                changes = changes.where(F.col(PARTITION_COLUMN) <= F.lit(as_of))
             rows = base.unionByName(changes.withColumn("_merged", F.lit(1)))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):

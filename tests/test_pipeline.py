@@ -201,6 +201,8 @@ def test_upsert_merges_dates_in_order(spark, scratch):
     current.merge_dates(snapshot_row(spark, "b", "2024-01-01", 9), store)
     again = sorted((r["cnpj"], r["data_processamento"], r["capital_social"]) for r in current.read_current(spark, store).collect())
     assert again == [("a", "2024-01-03", 3), ("b", "2024-01-01", 9), ("c", "2024-01-02", 4)]
+    as_of = sorted((r["cnpj"], r["data_processamento"]) for r in current.read_current(spark, store, as_of="2024-01-02").collect())
+    assert as_of == [("a", "2024-01-01"), ("b", "2024-01-01"), ("c", "2024-01-02")]
     rebased = f"{scratch}/current-2"
     current.rebase_current(spark, store, rebased)
     current.merge_dates(snapshot_row(spark, "d", "2024-01-05", 5), rebased)
