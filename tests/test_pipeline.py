@@ -275,11 +275,15 @@ def test_streamed_snapshots_equal_the_batch_result_across_a_restart(spark, scrat
     r.add("2024-01-01", "receita", KEY_A, 200, receita_body(KEY_A, nome="LATE"), minutes=60 * 24 * 4)
     r.add("2024-01-02", "receita", KEY_B, 200, receita_body(KEY_B), copies=1)
     frame = r.frame(spark)
-    source = f"{scratch}/incoming"
-    _split_into_files(spark, frame, source, 3)
+    staged, source = f"{scratch}/staged", f"{scratch}/incoming"
+    _split_into_files(spark, frame, staged, 3)
     folders = incremental.StreamFolders(f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
-    for _ in range(2):
-        stream = incremental.read_response_stream(spark, f"{source}/*", max_files_per_trigger=2)
+    # The first run sees only the first arrival; the rest arrive while the stream is stopped.
+    spark.read.parquet(f"{staged}/part=000").write.parquet(f"{source}/part=000")
+    for arrived in (None, ("001", "002"), ()):
+        for part in arrived or ():
+            spark.read.parquet(f"{staged}/part={part}").write.parquet(f"{source}/part={part}")
+        stream = incremental.read_response_stream(spark, f"{source}/*", max_files_per_trigger=1)
         incremental.stream_company_snapshots(stream, folders).awaitTermination()
     got = sorted(map(tuple, incremental.read_stream_snapshots(spark, folders).collect()), key=str)
     want = sorted(map(tuple, company_snapshot(frame).collect()), key=str)
