@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from regflow.operators import analytics
@@ -79,8 +80,9 @@ def test_change_log_treats_null_as_a_value(spark):
     assert out == [("a", "2023-10-03", "2023-10-02", None, 100), ("a", "2023-10-04", "2023-10-03", 100, None)]
 
 
-def test_approximate_distinct_is_within_five_percent(spark, tables_root):
-    df = spark.read.parquet(str(tables_root / "sf0.1" / "company_snapshots.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_approximate_distinct_is_within_five_percent(spark, tables_root, scale):
+    df = spark.read.parquet(str(tables_root / scale / "company_snapshots.parquet"))
     exact = dict(df.groupBy("data_processamento").agg(F.count_distinct("cnpj")).collect())
     approx = dict(analytics.approx_distinct_companies_by_date(df).collect())
     assert set(exact) == set(approx)
