@@ -357,3 +357,18 @@ def test_lookup_coverage_counts_keys_per_registry(spark, landed):
     assert out["2024-01-02"] == (1, 0, 0, 0, 1)
     assert out["2024-01-04"] == (1, 1, 0, 0, 0)
     assert "2024-01-05" not in out
+
+
+def test_compacted_landing_keeps_each_attempt_once(spark, scratch, landed):
+    from regflow.sources.fetch import compact_landing
+    from regflow.sources.landing import latest_response_per_key
+
+    landing = f"{scratch}/landing"
+    land_attempts(landed, landing)
+    land_attempts(landed.where("data = '2024-01-01'"), landing)
+    compact_landing(spark, landing, f"{scratch}/compacted")
+    compacted = read_landed(spark, f"{scratch}/compacted")
+    assert compacted.count() == landed.count() == compacted.select("response_id").distinct().count()
+    before = sorted(map(tuple, latest_response_per_key(read_landed(spark, landing)).collect()), key=str)
+    after = sorted(map(tuple, latest_response_per_key(compacted).collect()), key=str)
+    assert before == after
