@@ -97,9 +97,14 @@ def _settle(state: Column, unit: Column) -> Column:
 
 
 def _fold(units: DataFrame) -> DataFrame:
-    """Fold every group of units to one open unit and a list of settled ones."""
-    unit = F.struct("draw", "doc_id", "words", "rows", "whole", "mass", "part")
-    groups = units.groupBy("source", "source_size", "target", "node").agg(F.sort_array(F.collect_list(unit)).alias("units"))
+    """Fold every group of units to one open unit and a list of settled ones.
+
+    The largest documents are settled first, so that the one left open is small.
+    """
+    unit = F.struct("mass", "draw", "doc_id", "words", "rows", "whole", "part")
+    groups = units.groupBy("source", "source_size", "target", "node").agg(
+        F.sort_array(F.collect_list(unit), asc=False).alias("units")
+    )
     first = F.col("units")[0]
     none = F.slice("units", 1, 0)
     folded = F.aggregate(
