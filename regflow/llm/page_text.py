@@ -21,13 +21,17 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regflow.llm.batches import staged
+from regflow.llm.batches import annotate_texts, staged
 
 TEMPLATE, OPEN, ARTICLE = 0, 1, 2  # what markup says about a line
 # Elements that never hold main text, and those that do not outside an article.
@@ -109,9 +113,9 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
     return parser.lines
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
+def shared_lines(own: list, other: list) -> set[int]:
     """Positions in ``own`` of a longest common subsequence with ``other``."""
-    places: dict[str, list[int]] = {}
+    places: dict[object, list[int]] = {}
     for i in range(len(other) - 1, -1, -1):
         places.setdefault(other[i], []).append(i)
     ends: list[int] = []  # the least end in ``other`` of a common subsequence of each length
@@ -128,104 +132,117 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[tuple[str, int]], neighbour: list[str] | None) -> str:
-    """Delete what the neighbour shares and what markup rules out."""
-    shared = shared_lines([t for t, _ in lines], neighbour) if neighbour else set()
-    wanted = ARTICLE if any(kind == ARTICLE for _, kind in lines) else OPEN
-    size = sum(len(t) for t, kind in lines if kind == wanted)
-    copied = sum(len(lines[i][0]) for i in shared if lines[i][1] == wanted)
-    if wanted == ARTICLE or copied > COPY_SHARE * size:
-        shared = {i for i in shared if lines[i][1] != wanted}
-    return "\n\n".join(t for i, (t, kind) in enumerate(lines) if kind == wanted and i not in shared)
+def wanted_kind(kinds: list[int]) -> int:
+    return ARTICLE if ARTICLE in kinds else OPEN
 
 
-LINES = "array<struct<text:string,kind:int>>"
-KEY = ["host", "path", "page_id"]
+def template_lines(own: list[dict], neighbour: list[dict]) -> list[int]:
+    """Positions of lines to delete from a page, given the prints of its lines and its neighbour's."""
+    shared = shared_lines([x["print"] for x in own], [x["print"] for x in neighbour])
+    wanted = wanted_kind([x["kind"] for x in own])
+    if wanted == ARTICLE:
+        return []
+    lines = [i for i in shared if own[i]["kind"] == wanted]
+    size = sum(x["size"] for x in own if x["kind"] == wanted)
+    return sorted(lines) if sum(own[i]["size"] for i in lines) <= COPY_SHARE * size else []
 
 
-def _read_lines(pages: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("kind", pa.int32())]))
-        for batch in batches:
-            lines = [[{"text": t, "kind": k} for t, k in page_lines(html.as_py())] for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(lines, kind)], names=["page_id", "url", "host", "path", "lines"])
+PRINTS = "array<struct<print:long,kind:int,size:int>>"
+KEY = ["host", "path", "page_key", "html_key"]
+
 
-    address = F.coalesce("url", F.lit(""))
-    columns = pages.select(
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Pages with host, path and two hashes that together tell rows apart."""
+    address, html = F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))
+    name = F.coalesce(F.col("page_id").cast("string"), F.lit("\0"))
+    return pages.select(
         "page_id",
         "url",
+        "html",
         F.lower(F.regexp_extract(address, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(address, r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
-        "html",
+        F.xxhash64(name, address, html).alias("page_key"),
+        F.xxhash64(html).alias("html_key"),
     )
-    types = dict(pages.dtypes)
-    return columns.mapInArrow(run, f"page_id {types['page_id']}, url string, host string, path string, lines {LINES}")
 
 
-def _with_guests(pages: DataFrame) -> DataFrame:
+def _prints(pages: DataFrame) -> DataFrame:
+    """A hash, kind and size of every line of every page: all that differencing needs."""
+
+    def one(html: str | None) -> list[dict]:
+        lines = page_lines(html)
+        prints = np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for t, _ in lines], np.uint64).view(np.int64)
+        return [{"print": p, "kind": kind, "size": len(t)} for p, (t, kind) in zip(prints.tolist(), lines)]
+
+    fields = StructType.fromDDL(f"lines {PRINTS}")
+    found = annotate_texts(pages, "html", KEY, fields, lambda: lambda texts: [[one(t) for t in texts]])
+    return found.select("row.*", "lines")
+
+
+def _with_guests(prints: DataFrame) -> DataFrame:
     """Sorted pages in parts, each part with the last page before it and the first one after it.
 
     Sorting by range splits a host with very many pages; the guests give the pages at the cuts
     their neighbours.
     """
-    ordered = pages.repartitionByRange(*KEY).sortWithinPartitions(*KEY).withColumn("part", F.spark_partition_id())
+    ordered = prints.repartitionByRange(*KEY).sortWithinPartitions(*KEY).withColumn("part", F.spark_partition_id())
     parts = staged(ordered, "pages-by-url")
-    row = F.struct(*KEY, "url", "lines")
+    row = F.struct(*KEY, "lines")
     edges = staged(parts.groupBy("part").agg(F.min(row).alias("first"), F.max(row).alias("last")), "pages-at-cuts")
     order = Window.orderBy("part")
     near = edges.select("part", F.lag("part").over(order).alias("before"), F.lead("part").over(order).alias("after"))
-    guests = [
-        near.join(edges.select(F.col("part").alias("from"), edge), F.col(side) == F.col("from")).select("part", f"{edge}.*")
-        for side, edge in (("before", "last"), ("after", "first"))
-    ]
-    columns = ["part", *KEY, "url", "lines"]
-    return (
-        parts.select(*columns, F.lit(1).alias("place"))
-        .unionByName(guests[0].select(*columns, F.lit(0).alias("place")))
-        .unionByName(guests[1].select(*columns, F.lit(2).alias("place")))
-    )
+    columns = ["part", *KEY, "lines"]
+    result = parts.select(*columns, F.lit(1).alias("place"))
+    for side, edge, place in (("before", "last", 0), ("after", "first", 2)):
+        guest = near.join(edges.select(F.col("part").alias("from"), edge), F.col(side) == F.col("from"))
+        result = result.unionByName(guest.select("part", f"{edge}.*", F.lit(place).alias("place")))
+    return result
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """One row per row of page_id, url and html: page_id, url, text."""
-    kind = dict(pages.dtypes)["page_id"]
+def find_template_lines(prints: DataFrame) -> DataFrame:
+    """Pages that share lines with their nearest neighbour: page_key, html_key, deleted (positions)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[dict]:
+        def pages() -> Iterator[dict]:
             for batch in batches:
-                for i in range(batch.num_rows):
-                    yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                yield from (dict(zip(batch.schema.names, row)) for row in zip(*(c.to_pylist() for c in batch.columns)))
 
-        def result(before: dict | None, page: dict, after: dict | None) -> tuple:
-            near = [p for p in (before, after) if p and p["part"] == page["part"] and p["host"] == page["host"]]
+        def deleted(before: dict | None, page: dict, after: dict | None) -> list[int]:
+            near = [p for p in (before, after) if p and (p["part"], p["host"]) == (page["part"], page["host"])]
             best = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])), default=None)
-            lines = [(x["text"], x["kind"]) for x in page["lines"]]
-            return page["page_id"], page["url"], main_text(lines, best and [x["text"] for x in best["lines"]])
-
-        def results() -> Iterator[tuple]:
-            before = page = None
-            for after in rows():
-                if page and page["place"] == 1:
-                    yield result(before, page, after)
-                before, page = page, after
-            if page and page["place"] == 1:
-                yield result(before, page, None)
-
-        block = []
-        for row in results():
-            block.append(row)
-            if len(block) == 1000:
-                yield batch_of(block)
-                block = []
-        if block:
-            yield batch_of(block)
-
-    def batch_of(block: list[tuple]) -> pa.RecordBatch:
-        ids, urls, texts = zip(*block)
-        return pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(urls, pa.string()), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
-
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    id_type = to_arrow_type(pages.schema["page_id"].dataType)
-    together = _with_guests(_read_lines(pages)).repartition("part").sortWithinPartitions("part", "place", *KEY)
-    return together.mapInArrow(run, f"page_id {kind}, url string, text string")
+            return template_lines(page["lines"], best["lines"]) if best else []
+
+        rows, before, page = [], None, None
+        for after in chain(pages(), [None]):
+            if page and page["place"] == 1 and (lines := deleted(before, page, after)):
+                rows.append({"page_key": page["page_key"], "html_key": page["html_key"], "deleted": lines})
+                if len(rows) == 1000:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows = []
+            before, page = page, after
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("page_key", pa.int64()), ("html_key", pa.int64()), ("deleted", pa.list_(pa.int32()))])
+    together = _with_guests(prints).repartition("part").sortWithinPartitions("part", "place", *KEY)
+    found = together.mapInArrow(run, "page_key long, html_key long, deleted array<int>")
+    return found.groupBy("page_key", "html_key").agg(F.min("deleted").alias("deleted"))  # equal rows are one
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """One row per row of page_id, url and html: page_id, url, text."""
+
+    def one(html: str | None) -> list[dict]:
+        lines = page_lines(html)
+        wanted = wanted_kind([kind for _, kind in lines])
+        return [{"position": i, "text": t} for i, (t, kind) in enumerate(lines) if kind == wanted]
+
+    keyed = _keyed(pages)
+    # Written first, so that Spark knows its size and joins the texts without moving them if it is small.
+    deletions = staged(find_template_lines(_prints(keyed)), "template-lines")
+    fields = StructType.fromDDL("lines array<struct<position:int,text:string>>")
+    keep = ["page_id", "url", "page_key", "html_key"]
+    texts = annotate_texts(keyed, "html", keep, fields, lambda: lambda htmls: [[one(h) for h in htmls]])
+    joined = texts.select("row.*", "lines").join(deletions, ["page_key", "html_key"], "left")
+    kept = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("deleted", x["position"]), F.lit(False)))
+    return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda x: x["text"]), "\n\n").alias("text"))
