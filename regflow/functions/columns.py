@@ -76,15 +76,24 @@ def start_date(value: Column) -> Column:
 
 # A JSON object ends at its closing brace; only JSON white space may follow it.
 _OBJECT_END = r"\}[ \t\r\n]*\z"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(body: Column) -> Column:
     """True when the body is a complete JSON document whose top level is an object.
 
-    ``json_object_keys`` reads the outermost object and rejects anything malformed inside it;
-    the end test rejects text after it.
+    Spark's JSON readers stop at the end of the first value. So a body that passes the cheap tests is
+    also read as the only element of a list and as the only field of an object: whatever follows
+    the first object, a closing bracket or brace included, breaks at least one of the two.
     """
-    return F.json_object_keys(body).isNotNull() & body.rlike(_OBJECT_END)
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v map<string,string>", _STRICT_JSON)
+    return (
+        F.json_object_keys(body).isNotNull()
+        & body.rlike(_OBJECT_END)
+        & F.coalesce(F.size(element) == 1, F.lit(False))
+        & field["v"].isNotNull()
+    )
 
 
 def is_success(status: Column, body: Column) -> Column:

@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of tables.
 
 Every function takes a Spark session and the folder holding the Parquet tables ``worklist``,
-``lookup_responses`` and ``company_snapshots`` (``<folder>/<name>.parquet``), and returns a
-DataFrame. Jobs that write (snapshot stores, landed tables, current-state versions) write under a
+``lookup_responses``, ``company_snapshots`` and, for some reviews, ``audit_responses``
+(``<folder>/<name>.parquet``), and returns a DataFrame. Jobs that write (snapshot stores, landed tables, current-state versions) write under a
 fresh folder of the cluster's shared checkpoint folder and return what they wrote, read back.
 
 Parameters that a scheduler would pass (run date, date ranges, k) have defaults here; the library
@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regflow.operators import activities, analytics, merge
+from regflow.operators import activities, analytics, merge, reviews
 from regflow.plans import current, daily
 from regflow.plans.snapshot import company_snapshot as build_company_snapshot
 from regflow.plans.snapshot import registry_records
 from regflow.sources import landing, registry, worklist
-from regflow.sources.fetch import land_attempts, landed_answers, read_landed
+from regflow.sources.fetch import compact_landing, land_attempts, landed_answers, read_landed
 from regflow.sources.snapshot_store import DYNAMIC, STATIC, read_snapshot, write_snapshot
 from regflow.streaming import incremental
 from regflow.workspace import run_dir
@@ -30,6 +30,8 @@ CALENDAR_FIRST, CALENDAR_LAST = "2024-01-01", "2024-03-31"
 # The stored range read back by read_snapshot.
 READ_FIRST, READ_LAST = "2023-11-01", "2023-11-30"
 OLDEST_K = 10
+# The merged date whose current-state table is reproduced.
+AS_OF_DATE = "2024-01-31"
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -182,7 +184,7 @@ def quarantine_unparseable_bodies(spark: SparkSession, base_dir: str) -> DataFra
     path = run_dir(spark, "quarantine")
     quarantined = registry.quarantine_unparseable_bodies(_responses(spark, base_dir), keep_body=True)
     quarantined.write.partitionBy("source").parquet(path)
-    return spark.read.parquet(path).select("response_id", "data", "source", "cnpj", "reason")
+    return spark.read.schema(quarantined.schema).parquet(path).select("response_id", "data", "source", "cnpj", "reason")
 
 
 def body_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,14 +384,16 @@ def upsert_current_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def resume_interrupted_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+def missing_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lookups of the run date still lacking a successful answer."""
     return daily.missing_lookups(_worklist(spark, base_dir), _responses(spark, base_dir), RUN_DATE)
 
 
 def extract_registries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every key's lookups in both registries on the run date."""
-    return daily.extract_registries(_worklist(spark, base_dir), _responses(spark, base_dir), RUN_DATE)
+    """Run the extract stage for the run date; returns the outcome of every lookup it landed."""
+    listed, landing_dir = _worklist(spark, base_dir), run_dir(spark, "landing")
+    daily.extract_stage(spark, listed, RUN_DATE, landed_answers(_responses(spark, base_dir)), landing_dir)
+    return daily.extract_registries(listed, read_landed(spark, landing_dir, RUN_DATE), RUN_DATE)
 
 
 def daily_run_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,6 +411,66 @@ def keys_never_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.keys_never_resolved(_worklist(spark, base_dir), _responses(spark, base_dir))
 
 
+# --- reviews and histories ----------------------------------------------------------------------
+
+
+def company_partners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The partners of each company on every run date, stored by processing date."""
+    path, partners = run_dir(spark, "partners"), reviews.company_partners(_responses(spark, base_dir))
+    partners.hint("rebalance", "data_processamento").write.partitionBy("data_processamento").parquet(path)
+    return spark.read.schema(partners.schema).parquet(path)
+
+
+def _audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table(spark, base_dir, "audit_responses")
+
+
+def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of companies tied together by common partners or ownership."""
+    return reviews.company_groups(_audit(spark, base_dir))
+
+
+def secondary_activity_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every secondary activity code of each company and which registry lists it."""
+    return reviews.secondary_activity_codes(_audit(spark, base_dir))
+
+
+def tax_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tax regimes of each company by year."""
+    return reviews.tax_regimes(_audit(spark, base_dir))
+
+
+def reconcile_registries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies whose name or share capital differs between the registries."""
+    return reviews.reconcile_registries(_audit(spark, base_dir))
+
+
+def validate_worklist_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check digits of every listed key, right or wrong."""
+    return worklist.validate_worklist_keys(_worklist(spark, base_dir))
+
+
+def company_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every company over the history and every newly built date."""
+    return analytics.company_versions(_history_and_backfill(spark, base_dir))
+
+
+def current_companies_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-state table as it stood after merging the dates up to a past one."""
+    store = run_dir(spark, "current-as-of")
+    current.upsert_current_companies(spark, _snapshots(spark, base_dir), _built(spark, base_dir), store)
+    return current.read_current(spark, store, as_of=AS_OF_DATE)
+
+
+def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed answers rewritten into few large files per run date and source."""
+    landed, compacted = run_dir(spark, "landing-arrived"), run_dir(spark, "landing-compacted")
+    land_attempts(_responses(spark, base_dir), landed, arrange=False)
+    compact_landing(spark, landed, compacted)
+    rows = read_landed(spark, compacted)
+    # A partition cannot be named by an empty string and comes back null; neither column is ever null.
+    return rows.fillna("", ["data", "source"])
+
 
 # --- streams ------------------------------------------------------------------------------------
 

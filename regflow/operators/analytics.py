@@ -178,3 +178,22 @@ def unparseable_start_dates(state: DataFrame) -> DataFrame:
     return state.where(start_date(F.col("data_inicio_atividade")).isNull()).select(
         "cnpj", F.col("data_inicio_atividade").alias("value"), "data_processamento"
     )
+
+
+def company_versions(snapshots: DataFrame) -> DataFrame:
+    """Every state a company had and the processing dates between which it held.
+
+    Consecutive dates with equal states are one version; a state that returns is a new one.
+    """
+    states = company_state_per_date(snapshots)
+    fields = [c for c in STATE_COLUMNS if c not in ("cnpj", "data_processamento")]
+    order = Window.partitionBy("cnpj").orderBy("data_processamento")
+    state = F.struct(*fields)
+    first = F.row_number().over(order) == 1
+    changed = first | ~F.lag(state).over(order).eqNullSafe(state)
+    numbered = states.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(order))
+    versions = numbered.groupBy("cnpj", "version").agg(
+        F.min("data_processamento").alias("valid_from"), F.count("*").alias("dates"), F.min(state).alias("state")
+    )
+    later = Window.partitionBy("cnpj").orderBy("version")
+    return versions.select("cnpj", "valid_from", F.lead("valid_from").over(later).alias("valid_to"), "dates", "state.*")

@@ -5,7 +5,8 @@ Daily job for run date D:
 1. read every worklist item of D and clean its keys; stop before any lookup when there is none;
 2. look every key up once per registry and land every attempt as Parquet;
 3. report the failed lookups; stop before writing when every lookup failed;
-4. parse the chosen answers by their schemas; stop when a chosen Brasil API answer does not fit;
+4. parse the chosen answers by their schemas; stop when a chosen Brasil API answer holds anything but
+   a whole number in an integer field, and leave out other answers that do not fit;
 5. merge the two registries into company rows and replace partition D of the snapshot store.
 
 The backfill computes all worklist dates at once rather than looping over them: every step above
@@ -25,8 +26,8 @@ from regflow.plans.snapshot import snapshot_rows
 from regflow.schemas import BRASIL_API, RECEITA, SNAPSHOT_COLUMNS, SOURCES
 from regflow.sources.fetch import Fetcher, land_attempts, read_landed, requests_for
 from regflow.sources.landing import latest_response_per_key, lookup_state, successes
-from regflow.sources.registry import CORRUPT, PERMISSIVE, parse_bodies
-from regflow.sources.snapshot_store import DYNAMIC, read_snapshot, write_snapshot
+from regflow.sources.registry import CORRUPT, PERMISSIVE, has_bad_integer, parse_bodies
+from regflow.sources.snapshot_store import DYNAMIC, clear_dates, read_snapshot, write_snapshot
 from regflow.sources.worklist import daily_keys, keys_by_date, require_keys
 from regflow.workspace import run_dir
 
@@ -61,30 +62,49 @@ class DailyRun:
 class ParsedAnswers:
     """The chosen answers of a set of lookups, read by their schemas.
 
-    ``receita`` holds the Receita records whose body fits the schema; ``brasil_api`` holds every
-    chosen Brasil API record with ``_corrupt_record`` set when its body does not fit, so the
-    caller decides what that means; ``answered_dates`` lists the run dates with any success,
-    readable or not.
+    ``receita`` and ``brasil_api`` hold the records whose body fits the schema, with the fields a
+    snapshot needs; ``unreadable`` lists the Brasil API answers (data, requested) with a bad value
+    in an integer field; ``answered_dates`` lists the run dates with any success, readable or not.
     """
 
     receita: DataFrame
     brasil_api: DataFrame
+    unreadable: DataFrame
     answered_dates: DataFrame
 
 
-def parse_answers(attempts: DataFrame, stage_dir: str | None = None) -> ParsedAnswers:
-    """Choose each lookup's answer and read it, parsing every chosen body exactly once.
+RECEITA_FIELDS = ["cnpj", "nome", "telefone", "atividade_principal", "atividades_secundarias"]
+BRASIL_API_FIELDS = [
+    "cnpj", "pais", "razao_social", "ddd_telefone_1", "ddd_telefone_2", "data_inicio_atividade",
+    "cnae_fiscal_descricao", "capital_social",
+]
+
+
+def chosen_answers(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The chosen answer of every request (data, source, cnpj) that has one.
+
+    Answers are chosen before they meet the requests: the choice combines map-side, so a key that
+    was retried very often is one row by the time it is shuffled.
+    """
+    return latest_response_per_key(responses).join(requests, ["data", "source", "cnpj"], "left_semi")
+
+
+def parse_answers(chosen: DataFrame, stage_dir: str | None = None) -> ParsedAnswers:
+    """Read each lookup's chosen answer, parsing every body exactly once.
 
     With ``stage_dir`` both typed tables are written there and read back, so later steps
     (failure checks, the merge, the write) read Parquet instead of parsing JSON again, and a lost
     executor does not send the job back to the landed bodies.
     """
-    spark = attempts.sparkSession
-    chosen = latest_response_per_key(attempts).select(
-        "data", "source", F.col("cnpj").alias("requested"), "response_id", "body"
+    spark = chosen.sparkSession
+    chosen = chosen.select("data", "source", F.col("cnpj").alias("requested"), "body")
+    receita, brasil_api = (
+        parse_bodies(chosen.where(F.col("source") == source).drop("source"), source, PERMISSIVE)
+        .withColumn("fits", F.col(CORRUPT).isNull())
+        .withColumn("bad_integer", ~F.col("fits") & has_bad_integer(F.col(CORRUPT), source))
+        .select("data", "requested", *fields, "fits", "bad_integer")
+        for source, fields in ((RECEITA, RECEITA_FIELDS), (BRASIL_API, BRASIL_API_FIELDS))
     )
-    receita = parse_bodies(chosen.where(F.col("source") == RECEITA).drop("source"), RECEITA, PERMISSIVE)
-    brasil_api = parse_bodies(chosen.where(F.col("source") == BRASIL_API).drop("source"), BRASIL_API, PERMISSIVE)
     if stage_dir:
         receita.write.parquet(f"{stage_dir}/receita")
         brasil_api.write.parquet(f"{stage_dir}/brasil_api")
@@ -93,8 +113,9 @@ def parse_answers(attempts: DataFrame, stage_dir: str | None = None) -> ParsedAn
         answered = receita.select("data").unionByName(brasil_api.select("data")).distinct()
     else:
         answered = chosen.select("data").distinct()
-    readable = receita.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    return ParsedAnswers(readable, brasil_api, answered)
+    unreadable = brasil_api.where("bad_integer").select("data", "requested")
+    readable = [r.where("fits").drop("fits", "bad_integer") for r in (receita, brasil_api)]
+    return ParsedAnswers(*readable, unreadable, answered)
 
 
 def failed_lookups(requests: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -129,13 +150,13 @@ def extract_stage(
     a Receita table and a Brasil API table staged under ``stage_dir``.
     """
     keys = require_keys(daily_keys(worklist, run_date), run_date)
-    requests = requests_for(keys)
+    requests = requests_for(keys).withColumn("data", F.lit(run_date))
     land_attempts(fetcher(requests, run_date), landing_dir)
-    landed = read_landed(spark, landing_dir, run_date).join(requests, ["source", "cnpj"], "left_semi")
+    landed = read_landed(spark, landing_dir, run_date)
     n_requests = requests.count()
-    failed = failed_lookups(requests.withColumn("data", F.lit(run_date)), landed).count()
+    failed = failed_lookups(requests, landed).count()
     log.info("run date %s: %d of %d lookups failed", run_date, failed, n_requests)
-    parsed = parse_answers(landed, stage_dir or run_dir(spark, f"extract-{run_date}"))
+    parsed = parse_answers(chosen_answers(landed, requests), stage_dir or run_dir(spark, f"extract-{run_date}"))
     return Extracted(run_date, n_requests // len(SOURCES), n_requests, failed, parsed)
 
 
@@ -157,13 +178,14 @@ def run_daily_snapshot(
     if extracted.failed_lookups == extracted.requests:
         raise RunFailed(run_date, ALL_LOOKUPS_FAILED, f"{extracted.failed_lookups} lookups")
     parsed = extracted.parsed
-    unreadable = parsed.brasil_api.where(F.col(CORRUPT).isNotNull()).select("requested").limit(5).collect()
+    unreadable = parsed.unreadable.select("requested").limit(5).collect()
     if unreadable:
         keys_text = ", ".join(r["requested"] for r in unreadable)
         raise RunFailed(run_date, UNREADABLE_ANSWER, f"keys {keys_text}")
 
-    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
-    write_snapshot(rows, snapshot_dir, DYNAMIC)
+    write_snapshot(snapshot_rows(parsed.receita, parsed.brasil_api), snapshot_dir, DYNAMIC)
+    if parsed.receita.isEmpty():
+        clear_dates(spark, snapshot_dir, [run_date])
     return DailyRun(run_date, extracted.keys, extracted.failed_lookups, landing_dir, snapshot_dir)
 
 
@@ -174,11 +196,12 @@ def daily_snapshot_rows(spark: SparkSession, run: DailyRun) -> DataFrame:
 
 @dataclass
 class Backfill:
-    """The outcome of building snapshots for many dates: rows of the dates that succeeded and one
-    row per failed date with its reason."""
+    """The outcome of building snapshots for many dates: rows of the dates that succeeded, one row per
+    failed date with its reason, and the dates that succeeded without a row."""
 
     rows: DataFrame
     failures: DataFrame
+    empty_dates: DataFrame
 
 
 def build_snapshots(
@@ -187,19 +210,19 @@ def build_snapshots(
     """Snapshot rows of every worklist date (or of ``run_dates``, a one-column ``data`` frame).
 
     A date fails, gives no rows and does not stop the others when it has no key, when every
-    lookup of its keys failed, or when a chosen Brasil API answer of one of its keys does not fit
-    the schema. Answers count for their run date however late they were requested.
+    lookup of its keys failed, or when a chosen Brasil API answer of one of its keys has a bad value
+    in an integer field. Answers count for their run date however late they were requested.
     """
     if run_dates is not None:
-        worklist = worklist.join(run_dates.select("data").distinct(), "data", "left_semi")
+        run_dates = run_dates.select("data").distinct()
+        worklist, responses = (t.join(run_dates, "data", "left_semi") for t in (worklist, responses))
     dates = worklist.select("data").distinct()
     keys = keys_by_date(worklist)
     requests = keys.select("data", F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("source"), "cnpj")
-    attempts = responses.join(requests, ["data", "source", "cnpj"], "left_semi")
-    parsed = parse_answers(attempts, stage_dir)
+    parsed = parse_answers(chosen_answers(responses, requests), stage_dir)
 
     keyed_dates = keys.select("data").distinct()
-    unreadable_dates = parsed.brasil_api.where(F.col(CORRUPT).isNotNull()).select("data").distinct()
+    unreadable_dates = parsed.unreadable.select("data").distinct()
     failures = (
         dates.join(keyed_dates.withColumn("k", F.lit(True)), "data", "left")
         .join(parsed.answered_dates.withColumn("s", F.lit(True)), "data", "left")
@@ -216,12 +239,13 @@ def build_snapshots(
     # One row per failed run date at most: a calendar's worth, never the data itself.
     failed = [(r["data"], r["reason"]) for r in failures.collect()]
     failed_dates = [d for d, _ in failed]
-    rows = snapshot_rows(parsed.receita, parsed.brasil_api.drop(CORRUPT))
+    rows = snapshot_rows(parsed.receita, parsed.brasil_api)
     if failed_dates:
         rows = rows.where(~F.col("data_processamento").isin(failed_dates))
     spark = worklist.sparkSession
     failures = spark.createDataFrame(failed, "data string, reason string")
-    return Backfill(rows.select(*SNAPSHOT_COLUMNS), failures)
+    empty_dates = keyed_dates.join(parsed.receita.select("data").distinct(), "data", "left_anti")
+    return Backfill(rows.select(*SNAPSHOT_COLUMNS), failures, empty_dates.join(failures, "data", "left_anti"))
 
 
 def run_backfill(worklist: DataFrame, responses: DataFrame, snapshot_dir: str, stage_dir: str | None = None) -> Backfill:
@@ -234,6 +258,7 @@ def run_backfill(worklist: DataFrame, responses: DataFrame, snapshot_dir: str, s
     for row in built.failures.orderBy("data").collect():
         log.warning("run date %s failed: %s", row["data"], row["reason"])
     write_snapshot(built.rows, snapshot_dir, DYNAMIC)
+    clear_dates(spark, snapshot_dir, [r["data"] for r in built.empty_dates.collect()])
     return built
 
 
@@ -251,7 +276,10 @@ def resume_lookups(
 
     Returns the requests that were retried. Landed successes are never rewritten.
     """
-    missing = missing_lookups(worklist, read_landed(spark, landing_dir, run_date), run_date).cache()
+    # Written first: once the new attempts are landed, the same question has another answer.
+    path = run_dir(spark, f"resume-{run_date}")
+    missing_lookups(worklist, read_landed(spark, landing_dir, run_date), run_date).write.parquet(path)
+    missing = spark.read.schema("source string, cnpj string").parquet(path)
     if not missing.isEmpty():
         land_attempts(fetcher(missing, run_date), landing_dir)
     return missing

@@ -3,12 +3,17 @@
 Each file is a plain query over the tables ``worklist``, ``lookup_responses`` and
 ``company_snapshots``, written independently of the Spark code (window functions and joins where
 the Spark code aggregates), so the two can be compared.
+
+Many queries start from the same common table expressions. The line ``-- with registry_records``
+stands for those of ``registry_records.sql`` (the chosen answers), and ``-- with record steps`` for those
+of ``record_steps.sql`` (their typed records, activity labels and merge).
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+SHARED = {"-- with registry_records\n": "registry_records.sql", "-- with record steps\n": "record_steps.sql"}
 _ROOT = Path(__file__).resolve().parent
 _FOLDERS = ("operators", "sources", "plans", "streaming")
 
@@ -26,7 +31,10 @@ def reference_sql(name: str) -> str:
     for folder in _FOLDERS:
         path = _ROOT / folder / f"{name}.sql"
         if path.exists():
-            return path.read_text()
+            text = path.read_text()
+            for line, shared in SHARED.items():
+                text = text.replace(line, (_ROOT / shared).read_text())
+            return text
     raise KeyError(f"no reference SQL for {name!r}")
 
 

@@ -66,13 +66,18 @@ def latest_response_per_key(responses: DataFrame) -> DataFrame:
 
 
 def lookup_outcomes(responses: DataFrame) -> DataFrame:
-    """Attempts and keys per run date, source and outcome (ok, bad_body, http_error, transport_error).
+    """Attempts and keys per run date, source and outcome (ok, bad_body, http_error, transport_error)."""
+    return count_outcomes(responses.withColumn("outcome", outcome(F.col("status"), F.col("body"))))
+
+
+def count_outcomes(attempts: DataFrame) -> DataFrame:
+    """The same counts from attempts whose ``outcome`` is known.
 
     A response_id belongs to one key, so distinct attempts are summed over per-key counts and no
     second distinct aggregate is needed.
     """
     per_key = (
-        responses.select(*LOOKUP_KEY, "response_id", outcome(F.col("status"), F.col("body")).alias("outcome"))
+        attempts.select(*LOOKUP_KEY, "response_id", "outcome")
         .groupBy("data", "source", "outcome", "cnpj")
         .agg(F.count_distinct("response_id").alias("attempts"))
     )

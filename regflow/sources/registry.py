@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField, StructType
 
 from regflow.functions.columns import is_json_object
 from regflow.schemas import BRASIL_API, RECEITA, SOURCE_SCHEMAS
@@ -24,19 +24,53 @@ QUARANTINE = "quarantine"
 PERMISSIVE = "permissive"
 
 
+# A number with a fraction or an exponent as the value of a field. Quoted, it keeps its exact text in a
+# string field, and an integer field still rejects it.
+_DECIMAL_VALUE = r'([A-Za-z0-9_]"\s*:\s*)(-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])'
+
+
 def _with_corrupt(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
 
 
 def _parsed(body: Column, source: str, mode: str) -> Column:
-    schema = SOURCE_SCHEMAS[source]
+    body = F.regexp_replace(body, _DECIMAL_VALUE, '$1"$2"')
     if mode == FAIL:
-        return F.from_json(body, schema, {"mode": "FAILFAST"})
+        return F.from_json(body, SOURCE_SCHEMAS[source], {"mode": "FAILFAST"})
+    return _permissive(body, SOURCE_SCHEMAS[source])
+
+
+def _permissive(body: Column, schema: StructType) -> Column:
     return F.from_json(
         body, _with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
 
 
+def _integers_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, IntegralType):
+        return StringType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(_integers_as_text(kind.elementType), kind.containsNull)
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _integers_as_text(f.dataType), f.nullable) for f in kind])
+    return kind
+
+
+def has_bad_integer(body: Column, source: str) -> Column:
+    """True when an integer field of the record holds anything but a whole number.
+
+    Each field with integers is read alone: the value is bad when the field fits only once its
+    integers may be text.
+    """
+    bad = F.lit(False)
+    for field in SOURCE_SCHEMAS[source]:
+        loose = StructField(field.name, _integers_as_text(field.dataType), field.nullable)
+        if loose != field:
+            strict, relaxed = (_permissive(body, StructType([f]))[CORRUPT] for f in (field, loose))
+            bad = bad | (strict.isNotNull() & relaxed.isNull())
+    return bad
+
+
 def parse_bodies(rows: DataFrame, source: str, mode: str = FAIL, keep: list[str] | None = None) -> DataFrame:
     """The kept columns of ``rows`` followed by every field of the source's record.
 
@@ -60,7 +94,7 @@ def _count(array: Column) -> Column:
     return F.when(array.isNotNull(), F.size(array))
 
 
-def parse_receita(responses: DataFrame, mode: str = QUARANTINE) -> DataFrame:
+def parse_receita(responses: DataFrame, mode: str = FAIL) -> DataFrame:
     """Every successful Receita answer as a typed record: scalar fields and list sizes."""
     rec = parse_bodies(
         successes_of(responses, RECEITA).select("response_id", "data", F.col("cnpj").alias("requested"), "body"),
@@ -84,7 +118,7 @@ def parse_receita(responses: DataFrame, mode: str = QUARANTINE) -> DataFrame:
     )
 
 
-def parse_brasil_api(responses: DataFrame, mode: str = QUARANTINE) -> DataFrame:
+def parse_brasil_api(responses: DataFrame, mode: str = FAIL) -> DataFrame:
     """Every successful Brasil API answer as a typed record: scalar fields and list sizes."""
     rec = parse_bodies(
         successes_of(responses, BRASIL_API).select("response_id", "data", F.col("cnpj").alias("requested"), "body"),

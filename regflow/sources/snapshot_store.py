@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regflow.schemas import PARTITION_COLUMN, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
@@ -39,6 +40,16 @@ def write_snapshot(rows: DataFrame, path: str, mode: str = DYNAMIC) -> None:
     )
 
 
+def clear_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
+    """Leave the partitions of the given dates without rows; all others stay as they are.
+
+    For dates that were rebuilt successfully and came out empty, which a dynamic write leaves alone.
+    """
+    fields = [f for f in SNAPSHOT_SCHEMA if f.name != PARTITION_COLUMN]
+    for date in dates:
+        spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={date}")
+
+
 def read_snapshot(
     spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None
 ) -> DataFrame:

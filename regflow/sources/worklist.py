@@ -132,3 +132,26 @@ def missing_worklist_days(worklist: DataFrame, first_day: str, last_day: str) ->
             F.when(F.col("has_item").isNull(), F.lit("no_item")).otherwise(F.lit("no_keys")).alias("reason"),
         )
     )
+
+
+FIRST_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
+
+
+def check_digits(key: Column) -> Column:
+    """The two check digits that belong to a key's first twelve digits; null unless it is 14 digits."""
+
+    def digit(weights: tuple[int, ...], *last: Column) -> Column:
+        digits = [F.substring(key, i, 1).try_cast("int") for i in range(1, 13)] + list(last)
+        rest = sum((d * w for d, w in zip(digits, weights)), F.lit(0)) % 11
+        return F.when(rest < 2, 0).otherwise(11 - rest)
+
+    first = digit(FIRST_WEIGHTS)
+    both = F.concat(first.cast("string"), digit((6, *FIRST_WEIGHTS), first).cast("string"))
+    return F.when(key.rlike(r"^[0-9]{14}\z"), both)
+
+
+def validate_worklist_keys(worklist: DataFrame) -> DataFrame:
+    """Every key of every date with the check digits it should have and whether it has them."""
+    keys = keys_by_date(worklist).select("data", "cnpj", check_digits(F.col("cnpj")).alias("expected_digits"))
+    valid = F.coalesce(F.right("cnpj", F.lit(2)) == F.col("expected_digits"), F.lit(False))
+    return keys.withColumn("valid", valid)

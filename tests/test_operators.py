@@ -26,9 +26,9 @@ def records(spark, rows):
 
 
 def test_normalize_removes_only_dots_slashes_and_hyphens(spark):
-    df = spark.createDataFrame([("123.543-12/-0", "x"), ("12 AB.1", "y"), (None, "z")], "cnpj string, aux string")
-    out = df.select(normalize_company_key(F.col("cnpj")).alias("cnpj"), "aux").collect()
-    assert [tuple(r) for r in out] == [("123543120", "x"), ("12 AB1", "y"), (None, "z")]
+    df = spark.createDataFrame([("98.7/6-5.", "x"), ("12 AB.1", "y"), (None, "z")], "cnpj string, mark string")
+    out = df.select(normalize_company_key(F.col("cnpj")).alias("cnpj"), "mark").collect()
+    assert [tuple(r) for r in out] == [("98765", "x"), ("12 AB1", "y"), (None, "z")]
 
 
 def test_explode_gives_one_row_per_element_with_kind_and_position(spark):
@@ -211,9 +211,9 @@ def test_start_date_needs_an_exact_calendar_date(spark, text, expected):
 
 def test_first_row_per_key_keeps_the_whole_row_and_breaks_ties(spark):
     df = spark.createDataFrame(
-        [("123", "aux2", "1 - x"), ("123", "aux1", "1 - x"), ("456", "aux2", "1 - x"), ("456", "aux1", "1 - x"),
-         ("789", "b", None), ("789", "a", "0 - first")],
-        "cnpj_atividade string, campo_aux string, at1 string",
+        [("k1", "north", "7 - bread"), ("k1", "east", "7 - bread"), ("k1", "west", "8 - milk"),
+         ("k2", "south", None), ("k2", "east", "0 - salt")],
+        "company string, region string, label string",
     )
-    out = sorted(tuple(r) for r in activities.first_row_per_key(df, ["cnpj_atividade"], ["at1", "campo_aux"]).collect())
-    assert out == [("123", "aux1", "1 - x"), ("456", "aux1", "1 - x"), ("789", "b", None)]
+    out = sorted(tuple(r) for r in activities.first_row_per_key(df, ["company"], ["label", "region"]).collect())
+    assert out == [("k1", "east", "7 - bread"), ("k2", "south", None)]
