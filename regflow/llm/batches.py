@@ -1,8 +1,4 @@
-"""Shared plumbing: reading tables, staging results, and adding columns computed from texts.
-
-Staged tables go to the shared folder of the cluster, so a lost executor costs a reread and not a
-recomputation.
-"""
+"""Shared plumbing: reading tables and adding columns computed from texts."""
 
 from __future__ import annotations
 
@@ -13,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from regflow.workspace import run_dir
-
 CHUNK_CHARS = 4_000_000
 
 
@@ -22,14 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write a result to the shared folder and read it back, which cuts its lineage."""
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def chunks(texts: Sequence[str | None]) -> Iterator[slice]:
     """Slices of a batch holding about CHUNK_CHARS characters each; a longer text stands alone."""
     start = size = 0

@@ -19,7 +19,7 @@ from regflow.llm.page_text import extract_main_text
 from regflow.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from regflow.llm.source_mixing import mix_sources
 from regflow.llm.topk_search import top_k
-from regflow.llm.warc_bundles import read_bundles, write_bundles
+from regflow.llm.warc_bundles import BUNDLE_SCHEMA, read_bundles, write_bundles
 from regflow.workspace import run_dir
 
 SHARDS = 8
@@ -108,7 +108,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page and read the records back."""
     path = run_dir(spark, "warc-bundles")
     write_bundles(read_table(spark, sf_dir, "pages"), path)
-    records = read_bundles(spark.read.parquet(path))
+    records = read_bundles(spark.read.schema(BUNDLE_SCHEMA).parquet(path))
     return records.select(
         F.col("page_id").cast("long").alias("page_id"),
         "payload_bytes",

@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from regflow.llm.batches import annotate_texts, staged
+from regflow.llm.batches import annotate_texts
+from regflow.operators.components import connected_components
+from regflow.workspace import staged
 
 SEED = 42
 LEVELS = 10
@@ -169,31 +171,6 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of links (a, b): one row (node, root) per linked node but the root.
-
-    Each round points every node's larger neighbours at its smallest one, then every node and its
-    smaller neighbours at the smallest of those. A node's smallest neighbour is an aggregate that
-    combines before the shuffle, so a node with very many links is no burden.
-    """
-    edges = staged(
-        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        large = staged(large, "links-large")
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
-        edges = staged(small.where("a != b").distinct(), "links-small")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """The whole row beside two hashes that together tell documents apart."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -214,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     prints = fingerprints(_keyed(docs).select("text", *keys), shingle_words, keys)
     prints = staged(prints.select("row.*", "fingerprint"), "fingerprints")
     own = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "fingerprint-ids")
-    roots = components(links(own.select("fingerprint"), max_bits))
+    roots = connected_components(links(own.select("fingerprint"), max_bits))
     member = own.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
     )

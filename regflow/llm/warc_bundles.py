@@ -31,6 +31,7 @@ REVISIT_BYTES = 1000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NEW_LINE = b"\r\n"
+BUNDLE_SCHEMA = "content binary, index array<struct<record_id string, frame int, offset long, length long>>"
 
 
 def record_id(page_id: object) -> str:
@@ -158,8 +159,7 @@ def write_bundles(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
             yield row(writer)
 
     columns = ["page_id", "url", "html", "digest", "refers_to"]
-    schema = "content binary, index array<struct<record_id string, frame int, offset long, length long>>"
-    marked.select(*columns).mapInArrow(run, schema).write.option("compression", "none").parquet(path)
+    marked.select(*columns).mapInArrow(run, BUNDLE_SCHEMA).write.option("compression", "none").parquet(path)
 
 
 def read_bundles(bundles: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from regflow.llm.near_duplicates import (
-    components, fingerprint, links, near_duplicate_groups, tree_leaves, without_near_duplicates,
+    fingerprint, links, near_duplicate_groups, tree_leaves, without_near_duplicates,
 )
+from regflow.operators.components import connected_components
 from tests.llm.rows import documents
 
 
@@ -42,21 +43,23 @@ def test_components_equal_those_of_all_pairs(spark, copies):
             prints.add(flipped)
     expected = brute_components(sorted(prints), 4)
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    found = {r["node"]: r["root"] for r in components(links(table, 4)).collect()}
+    found = {r["node"]: r["root"] for r in connected_components(links(table, 4)).collect()}
     assert {p: found.get(p, p) for p in prints} == expected
 
 
 def test_fingerprints_within_reach_share_a_leaf(spark):
     draw = random.Random(1)
     centre = draw.getrandbits(63)
-    for _ in range(30):
+    others = []
+    for _ in range(200):
         other = centre
         for bit in draw.sample(range(63), 4):
             other ^= 1 << bit
-        rows = tree_leaves(spark.createDataFrame([(centre,), (other,)], "fingerprint long"), 4).collect()
-        leaves = [{r["leaf"] for r in rows if r["fingerprint"] == p} for p in (centre, other)]
-        assert leaves[0] & leaves[1]
-        break
+        others.append(other)
+    leaves: dict[int, set[int]] = {}
+    for row in tree_leaves(spark.createDataFrame([(p,) for p in (centre, *others)], "fingerprint long"), 4).collect():
+        leaves.setdefault(row["fingerprint"], set()).add(row["leaf"])
+    assert all(leaves[centre] & leaves[other] for other in others)
 
 
 def test_odd_documents_have_defined_groups(spark):
