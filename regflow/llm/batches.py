@@ -5,23 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-CHUNK_CHARS = 4_000_000
+CHUNK_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Slices of a batch holding about CHUNK_CHARS characters each; a longer text stands alone."""
+def chunks(texts: pa.Array) -> Iterator[slice]:
+    """Slices of a batch holding about CHUNK_BYTES each; a longer text stands alone."""
     start = size = 0
-    for i, text in enumerate(texts):
-        length = len(text) if text else 0
-        if size and size + length > CHUNK_CHARS:
+    for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if size and size + length > CHUNK_BYTES:
             yield slice(start, i)
             start, size = i, 0
         size += length
@@ -41,18 +41,22 @@ def annotate_texts(
     Returns ``row``, a struct of the kept columns, beside the new fields, so no name can clash.
     ``make`` runs once per task and returns the function from texts to one sequence per field.
     """
-    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").alias("text"))
+    place = list(keep).index(text) if text in keep else None  # a kept text travels once
+    packed = df.select(
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+        *([F.col(f"`{text}`").alias("text")] if place is None else []),
+    )
     schema = StructType([StructField("row", packed.schema["row"].dataType, False), *fields])
     types = [_arrow_type(f) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("text") if place is None else batch.column("row").field(place)
             for part in chunks(texts):
-                values = function(texts[part])
+                values = function(texts[part].to_pylist())
                 arrays = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
-                rows = batch.column("row").slice(part.start, part.stop - part.start)
+                rows = batch.column("row")[part]
                 yield pa.RecordBatch.from_arrays([rows, *arrays], names=["row", *fields.names])
 
     return packed.mapInArrow(run, schema)
