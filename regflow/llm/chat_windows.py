@@ -4,15 +4,15 @@ A conversation is cut at turns into windows. The running sum of turn sizes decid
 new in which window; each window also repeats the conversation's leading system turn and the last
 turns before its own, as far as the history allowance goes. Only assistant turns that are new in a
 window are targets: repeated ones stay readable but outside the loss mask, so each target is learned
-once. A turn larger than the budget has a window of its own; no turn is cut or dropped.
+once. A turn of more than half a window has one of its own; no turn is cut or dropped.
 
 A turn is written ``<|role|>``, new line, text, ``<|end|>``, new line. ``&``, ``<`` and ``[`` within
 texts and roles (and ``>`` within roles) are escaped, so no control string of this template or
 another can appear inside a text, and reading back restores every character.
 
-Sizes are UTF-8 bytes over four, an estimate of tokens. Rows with the same conv_id are one
-conversation, in order of turn, then role and text; null turns come first, null roles and texts are
-empty. Repeated rows are repeated turns.
+Sizes are an estimate of tokens: the UTF-8 bytes of the escaped text over four, and four for the
+template. Rows with the same conv_id are one conversation, in order of turn, then role and text;
+null turns come first, null roles and texts are empty. Repeated rows are repeated turns.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 256
+BLOCK_TURNS = 1000
 END = "<|end|>\n"
 TARGET_ROLE = "assistant"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("[", "&#91;"))
@@ -43,32 +44,65 @@ def _opening(role: Column) -> Column:
     return F.concat(F.lit("<|"), F.replace(escape(role), F.lit(">"), F.lit("&gt;")), F.lit("|>\n"))
 
 
+def _number_turns(rows: DataFrame) -> DataFrame:
+    """Add position, end (running sum of tokens), last, longest and system to every turn.
+
+    Each block of turns is summed on its own and starts where the blocks before it end, so a very
+    long conversation is spread over many tasks.
+    """
+    within = Window.partitionBy("block").orderBy("turn", "role", "text")
+    rows = rows.withColumn("position", F.row_number().over(within).cast("long")).withColumn(
+        "end", F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    leading = F.when((F.col("position") == 1) & (F.col("role") == "system"), F.struct("role", "text", "tokens"))
+    blocks = rows.groupBy("block").agg(
+        F.max("position").alias("turns"), F.max("end").alias("size"), F.max("tokens").alias("longest"), F.max(leading).alias("system")
+    )
+    talk = Window.partitionBy("block.conv_id").orderBy("block.number")
+    before = talk.rowsBetween(Window.unboundedPreceding, -1)
+    everything = talk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.select(
+        "block",
+        F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("turns_before"),
+        F.coalesce(F.sum("size").over(before), F.lit(0)).alias("size_before"),
+        F.sum("turns").over(everything).alias("last"),
+        F.max("longest").over(everything).alias("longest"),
+        F.first("system").over(everything).alias("system"),
+    )
+    return (
+        rows.join(blocks, "block")
+        .withColumn("position", F.col("position") + F.col("turns_before"))
+        .withColumn("end", F.col("end") + F.col("size_before"))
+        .drop("block", "turns_before", "size_before")
+    )
+
+
 def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """One row per window: conv_id, window, text, loss (spans of code points), repeated.
 
     ``turns`` has conv_id, turn, role and text. ``window`` is the position of its first new turn and
     ``repeated`` the number of turns before that one, which earlier windows hold as new. The new
-    turns of a window end in the same stretch of tokens, as long as the budget leaves beside the
-    history and the system turn, but at least half the budget.
+    turns of a window fill the room that the budget leaves beside the history and the system turn,
+    or half the budget where a long system turn leaves less.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    rows = rows.withColumn("tokens", (F.ceil(F.octet_length("text") / 4) + 4).cast("long"))
-    talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    so_far = talk.rowsBetween(Window.unboundedPreceding, 0)
-    rows = (
-        rows.withColumn("position", F.row_number().over(talk))
-        .withColumn("end", F.sum("tokens").over(so_far))
-        .withColumn("system", F.first(F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))).over(so_far))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
+        F.struct("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("number")).alias("block"),
+        "*",
+        (F.ceil(F.octet_length(escape(F.col("text"))) / 4) + 4).cast("long").alias("tokens"),
     )
-    room = budget - history - F.coalesce("system.tokens", F.lit(0))
-    rows = rows.withColumn("stretch", F.floor(F.col("end") / F.greatest(room, F.lit(max(1, budget // 2)))))
+    rows = _number_turns(rows)
+    room = F.greatest(budget - history - F.coalesce("system.tokens", F.lit(0)), F.lit(max(2, budget // 2)))
+    half = F.floor(room / 2)
+    # Turns that start in the same stretch fit the room together, as the last of them is at most as
+    # long as what the stretch leaves free. A turn of more than half the room stands alone.
+    stretch = F.floor((F.col("end") - F.col("tokens")) / (room - F.least("longest", half)))
+    rows = rows.withColumn("stretch", F.when(F.col("tokens") > half, -F.col("position")).otherwise(stretch))
     together = Window.partitionBy("conv_id", "stretch")
     rows = (
         rows.withColumn("window", F.min("position").over(together))
         .withColumn("next", F.max("position").over(together) + 1)
         .withColumn("next_start", F.max("end").over(together))
-        .withColumn("last", F.max("position").over(Window.partitionBy("conv_id")))
     )
     leads = (F.col("position") == 1) & F.col("system").isNotNull()
     again = (F.col("next") <= F.col("last")) & (F.col("end") - F.col("tokens") >= F.col("next_start") - history) & ~leads
@@ -78,7 +112,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
         F.sort_array(F.collect_list(F.struct("position", "place.new", "role", "text"))).alias("turns"),
         F.first("system").alias("system"),
     )
-    head = F.array(F.struct(F.lit(1).alias("position"), F.lit(False).alias("new"), "system.role", "system.text"))
+    head = F.array(F.struct(F.lit(1).cast("long").alias("position"), F.lit(False).alias("new"), "system.role", "system.text"))
     whole = F.when((F.col("window") > 1) & F.col("system").isNotNull(), F.concat(head, "turns")).otherwise(F.col("turns"))
 
     def write(t: Column) -> Column:

@@ -94,7 +94,10 @@ class Model:
         self.languages, self.weights, self.bias, self.temperature = languages, weights, bias, temperature
 
     def scores(self, found: np.ndarray) -> np.ndarray:
-        logits = np.take(self.weights, found, axis=0).sum(axis=0, dtype=np.float64) * (100 / len(found)) + self.bias
+        total = np.zeros(len(self.languages))
+        for low in range(0, len(found), FEATURES):  # a very long text would need much memory at once
+            total += np.take(self.weights, found[low : low + FEATURES], axis=0).sum(axis=0, dtype=np.float64)
+        logits = total * (100 / len(found)) + self.bias
         return _softmax(logits / self.temperature)
 
 

@@ -29,7 +29,21 @@ def test_windows_cover_every_turn_once_and_repeat_history(spark):
     assert "".join(w["targets"] for w in found) == "".join(t for r, t in turns if r == "assistant")
     assert all(w["text"].startswith("<|system|>\nbe kind<|end|>\n") for w in found)
     assert all(w["repeated"] >= 2 for w in found[1:])
-    assert all(len(w["text"].encode()) / 4 < 2 * 200 for w in found)
+    assert all(tokens(w["text"]) <= 200 or len(w["new"]) == 1 for w in found)
+
+
+def tokens(text):
+    return sum(-(-len(t.split("|>\n", 1)[1].encode()) // 4) + 4 for t in text.split("<|end|>\n")[:-1])
+
+
+def test_a_long_conversation_is_windowed_like_a_short_one(spark):
+    # Made-up turns of very different lengths, many times more than one block holds.
+    turns = [("system", "be brief")] + [(("user", "assistant")[i % 2], f"{i}" + "x" * (i * 7919 % 900)) for i in range(3500)]
+    found = read(spark, [(1, i, r, t) for i, (r, t) in enumerate(turns)], budget=400, history=100)
+    assert [tuple(t) for w in found for t in w["new"]] == turns
+    assert "".join(w["targets"] for w in found) == "".join(t for r, t in turns if r == "assistant")
+    assert all(tokens(w["text"]) <= 400 for w in found)
+    assert all(w["text"].startswith("<|system|>\nbe brief<|end|>\n") for w in found)
 
 
 def test_odd_conversations(spark):
