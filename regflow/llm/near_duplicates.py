@@ -9,7 +9,8 @@ the triangle inequality two fingerprints at distance r can only lie in rings at
 any two linked fingerprints agree on at least two segments, so that in at least one tree r is 0:
 there they follow the same rings to the same leaf, and all other branches are pruned.
 
-Leaves are spread over the cluster. Within a leaf the fingerprints are sorted by their full
+Leaves are spread over the cluster. A crowded leaf is dealt into parts and every two parts meet in a
+task of their own, so no task holds more than two parts. Within a leaf, or two parts of one, the fingerprints are sorted by their full
 distance to one more vantage point and cut into shards; a shard is compared with itself and with
 what lies within ``max_bits`` beyond its boundary, which the triangle inequality again shows to be
 enough. A leaf yields the links of a spanning forest, never all its pairs. Components over all
@@ -38,6 +39,7 @@ from regflow.workspace import staged
 SEED = 42
 LEVELS = 10
 SHARD_ROWS = 1024
+LEAF_ROWS = 50_000
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -145,7 +147,22 @@ def _leaf_links(leaves: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
     return prints[linked], prints[forest.root[linked]]
 
 
-def links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _split_crowded(leaves: DataFrame, leaf_rows: int) -> DataFrame:
+    """Give every two parts of a leaf with more than ``leaf_rows`` fingerprints a leaf of their own."""
+    crowded = leaves.groupBy("leaf").count().where(F.col("count") > leaf_rows)
+    crowded = crowded.select(F.col("leaf").alias("crowded"), F.ceil(F.col("count") / leaf_rows).alias("parts"))
+    # Written first, so that Spark knows its size and moves the other rows only once if it is small.
+    sized = leaves.join(staged(crowded, "crowded-leaves"), F.col("leaf") == F.col("crowded"), "left")
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    others = F.when(F.col("parts").isNull(), F.array(F.lit(None).cast("long"))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    )
+    dealt = sized.select("leaf", "fingerprint", own.alias("own"), F.explode(others).alias("other"))
+    pair = F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.select(F.when(F.col("other").isNull(), F.col("leaf")).otherwise(pair).alias("leaf"), "fingerprint")
+
+
+def links(distinct: DataFrame, max_bits: int, leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """Links (a, b) whose components are those of all fingerprints at most max_bits apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +184,7 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
         if open_leaves:
             yield result(np.concatenate(open_leaves), np.concatenate(open_prints))
 
-    placed = tree_leaves(distinct, max_bits).repartition("leaf").sortWithinPartitions("leaf")
+    placed = _split_crowded(tree_leaves(distinct, max_bits), leaf_rows).repartition("leaf").sortWithinPartitions("leaf")
     return placed.mapInArrow(run, "a long, b long").distinct()
 
 

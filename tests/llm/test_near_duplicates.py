@@ -30,8 +30,8 @@ def brute_components(prints: list[int], max_bits: int) -> dict[int, int]:
     return {p: find(p) for p in prints}
 
 
-@pytest.mark.parametrize("copies", [3, 60])
-def test_components_equal_those_of_all_pairs(spark, copies):
+@pytest.mark.parametrize(("copies", "leaf_rows"), [(3, 1000), (60, 1000), (60, 15)])
+def test_components_equal_those_of_all_pairs(spark, copies, leaf_rows):
     draw = random.Random(copies)
     prints = set()
     for _ in range(40):
@@ -43,7 +43,7 @@ def test_components_equal_those_of_all_pairs(spark, copies):
             prints.add(flipped)
     expected = brute_components(sorted(prints), 4)
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    found = {r["node"]: r["root"] for r in connected_components(links(table, 4)).collect()}
+    found = {r["node"]: r["root"] for r in connected_components(links(table, 4, leaf_rows)).collect()}
     assert {p: found.get(p, p) for p in prints} == expected
 
 
