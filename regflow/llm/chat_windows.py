@@ -25,6 +25,7 @@ HISTORY_TOKENS = 256
 BLOCK_TURNS = 1000
 END = "<|end|>\n"
 TARGET_ROLE = "assistant"
+TURNS = "array<struct<position:int,new:boolean,role:string,text:string>>"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("[", "&#91;"))
 
 
@@ -44,37 +45,29 @@ def _opening(role: Column) -> Column:
     return F.concat(F.lit("<|"), F.replace(escape(role), F.lit(">"), F.lit("&gt;")), F.lit("|>\n"))
 
 
-def _number_turns(rows: DataFrame) -> DataFrame:
-    """Add position, end (running sum of tokens), last, longest and system to every turn.
+def _with_conversation(rows: DataFrame, history: int) -> DataFrame:
+    """Add what a turn's block must know of its conversation: turns_before, system and earlier.
 
-    Each block of turns is summed on its own and starts where the blocks before it end, so a very
-    long conversation is spread over many tasks.
+    ``earlier`` holds the last turns of the block before, as far as the history allowance goes.
     """
-    within = Window.partitionBy("block").orderBy("turn", "role", "text")
-    rows = rows.withColumn("position", F.row_number().over(within).cast("long")).withColumn(
-        "end", F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    )
     leading = F.when((F.col("position") == 1) & (F.col("role") == "system"), F.struct("role", "text", "tokens"))
+    closing = F.when(F.col("end") - F.col("tokens") >= F.col("size") - history, F.struct("position", F.lit(False).alias("new"), "role", "text"))
     blocks = rows.groupBy("block").agg(
-        F.max("position").alias("turns"), F.max("end").alias("size"), F.max("tokens").alias("longest"), F.max(leading).alias("system")
+        F.max("position").alias("turns"), F.max(leading).alias("system"), F.sort_array(F.collect_list(closing)).alias("closing")
     )
     talk = Window.partitionBy("block.conv_id").orderBy("block.number")
-    before = talk.rowsBetween(Window.unboundedPreceding, -1)
     everything = talk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = blocks.select(
         "block",
-        F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("turns_before"),
-        F.coalesce(F.sum("size").over(before), F.lit(0)).alias("size_before"),
-        F.sum("turns").over(everything).alias("last"),
-        F.max("longest").over(everything).alias("longest"),
+        F.coalesce(F.sum("turns").over(talk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("turns_before"),
+        F.lag("turns").over(talk).alias("turns_earlier"),
         F.first("system").over(everything).alias("system"),
+        F.lag("closing").over(talk).alias("earlier"),
     )
-    return (
-        rows.join(blocks, "block")
-        .withColumn("position", F.col("position") + F.col("turns_before"))
-        .withColumn("end", F.col("end") + F.col("size_before"))
-        .drop("block", "turns_before", "size_before")
-    )
+    second = F.col("turns_before") == F.col("turns_earlier")  # the block before holds the leading turn
+    apart = F.filter("earlier", lambda t: ~(second & F.col("system").isNotNull() & (t["position"] == 1)))
+    blocks = blocks.select("block", "turns_before", "system", F.coalesce(apart, F.array().cast(TURNS)).alias("earlier"))
+    return rows.join(blocks, "block")
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
@@ -84,36 +77,50 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
     ``repeated`` the number of turns before that one, which earlier windows hold as new. The new
     turns of a window fill the room that the budget leaves beside the history and the system turn,
     or half the budget where a long system turn leaves less.
+
+    Windows end where a block of turn numbers ends, so a very long conversation is spread over many
+    tasks; its turns are shuffled once.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
+    rows = turns.select(
         F.struct("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("number")).alias("block"),
-        "*",
-        (F.ceil(F.octet_length(escape(F.col("text"))) / 4) + 4).cast("long").alias("tokens"),
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+    )
+    rows = rows.withColumn("tokens", (F.ceil(F.octet_length(escape(F.col("text"))) / 4) + 4).cast("long"))
+    order, block = Window.partitionBy("block").orderBy("turn", "role", "text"), Window.partitionBy("block")
+    rows = (
+        rows.withColumn("position", F.row_number().over(order))
+        .withColumn("end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("size", F.sum("tokens").over(block))
+        .withColumn("longest", F.max("tokens").over(block))
     )
-    rows = _number_turns(rows)
+    rows = _with_conversation(rows, history)
     room = F.greatest(budget - history - F.coalesce("system.tokens", F.lit(0)), F.lit(max(2, budget // 2)))
     half = F.floor(room / 2)
     # Turns that start in the same stretch fit the room together, as the last of them is at most as
     # long as what the stretch leaves free. A turn of more than half the room stands alone.
     stretch = F.floor((F.col("end") - F.col("tokens")) / (room - F.least("longest", half)))
     rows = rows.withColumn("stretch", F.when(F.col("tokens") > half, -F.col("position")).otherwise(stretch))
-    together = Window.partitionBy("conv_id", "stretch")
+    together = Window.partitionBy("block", "stretch")
     rows = (
         rows.withColumn("window", F.min("position").over(together))
         .withColumn("next", F.max("position").over(together) + 1)
         .withColumn("next_start", F.max("end").over(together))
     )
-    leads = (F.col("position") == 1) & F.col("system").isNotNull()
-    again = (F.col("next") <= F.col("last")) & (F.col("end") - F.col("tokens") >= F.col("next_start") - history) & ~leads
+    leads = (F.col("turns_before") + F.col("position") == 1) & F.col("system").isNotNull()
+    again = (F.col("next_start") < F.col("size")) & (F.col("end") - F.col("tokens") >= F.col("next_start") - history) & ~leads
     own, later = (F.struct(F.col(c).alias("window"), F.lit(new).alias("new")) for c, new in (("window", True), ("next", False)))
     placed = rows.select("*", F.explode(F.when(again, F.array(own, later)).otherwise(F.array(own))).alias("place"))
-    windows = placed.groupBy("conv_id", F.col("place.window").alias("window")).agg(
+    windows = placed.groupBy("block", F.col("place.window").alias("start")).agg(
         F.sort_array(F.collect_list(F.struct("position", "place.new", "role", "text"))).alias("turns"),
-        F.first("system").alias("system"),
+        F.first(F.struct("turns_before", "system", "earlier")).alias("talk"),
     )
-    head = F.array(F.struct(F.lit(1).cast("long").alias("position"), F.lit(False).alias("new"), "system.role", "system.text"))
-    whole = F.when((F.col("window") > 1) & F.col("system").isNotNull(), F.concat(head, "turns")).otherwise(F.col("turns"))
+    head = F.array(F.struct(F.lit(0).alias("position"), F.lit(False).alias("new"), "talk.system.role", "talk.system.text"))
+    window = F.col("talk.turns_before") + F.col("start")
+    whole = F.when(F.col("start") == 1, F.concat("talk.earlier", "turns")).otherwise(F.col("turns"))
+    whole = F.when((window > 1) & F.col("talk.system").isNotNull(), F.concat(head, whole)).otherwise(whole)
 
     def write(t: Column) -> Column:
         opening, body = _opening(t["role"]), escape(t["text"])
@@ -133,7 +140,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
     return (
-        windows.select("conv_id", "window", whole.alias("turns"))
+        windows.select("block.conv_id", window.alias("window"), whole.alias("turns"))
         .select("conv_id", "window", F.transform("turns", write).alias("written"), F.size(F.filter("turns", lambda t: ~t["new"])).alias("repeated"))
         .select(
             "conv_id",

@@ -44,6 +44,9 @@ def test_a_long_conversation_is_windowed_like_a_short_one(spark):
     assert "".join(w["targets"] for w in found) == "".join(t for r, t in turns if r == "assistant")
     assert all(tokens(w["text"]) <= 400 for w in found)
     assert all(w["text"].startswith("<|system|>\nbe brief<|end|>\n") for w in found)
+    for before, w in zip(found, found[1:]):
+        last = before["text"].split("<|end|>\n")[-2] + "<|end|>\n"  # repeated if the allowance has room for it
+        assert w["repeated"] == 1 + (w["text"].split("<|end|>\n").index(last[:-8]) if tokens(last) <= 100 else 0)
 
 
 def test_odd_conversations(spark):
