@@ -32,6 +32,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([^-]*)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+ENCODED_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 ASSIGN_LENGTH = 8
@@ -103,10 +104,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     def found() -> Iterator[tuple[int, int, re.Match]]:
         yield from ((0, m) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH)
         yield from ((1, m) for m in ACCESS.finditer(text))
-        for m in HEX.finditer(text):
-            yield 2, m
-            if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-                yield 3, m
+        yield from ((2, m) for m in HEX.finditer(text))
+        yield from ((3, m) for m in ENCODED_HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])))
         yield from ((3, m) for m in ARMOURED.finditer(text) if is_private_key(_decoded(m[1])))
         yield from ((3, m) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0])))
         yield from ((4, m) for m in SIGNED.finditer(text) if names_algorithm(m[1]))

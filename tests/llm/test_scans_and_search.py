@@ -44,6 +44,7 @@ def test_only_real_structures_are_confirmed():
     encoded = base64.b64encode(PRIVATE_KEY).decode()
     assert ("key", encoded) in spans(f"see {encoded} there")
     assert ("key", PRIVATE_KEY.hex()) in spans(PRIVATE_KEY.hex())
+    assert spans(f"see {PRIVATE_KEY.hex().upper()}.") == [("key", PRIVATE_KEY.hex().upper())]
     damaged = base64.b64encode(PRIVATE_KEY[:-1]).decode()
     assert all(kind != "key" for kind, _ in spans(f"see {damaged} there"))
     armoured = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64)) + "\n-----END PRIVATE KEY-----"
