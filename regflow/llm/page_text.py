@@ -1,15 +1,18 @@
 """The main text of web pages, by differencing each page with its nearest neighbour.
 
 Pages of one host share their template, and pages with near URLs share the most. Pages are sorted by
-host and path; each is paired with the page before or after it on the same host, whichever has the
-longer path in common. Their lines are aligned by longest common subsequence, and the lines both
-share are deleted as template text.
+host and path; each is paired with the page near it on the same host that has the longest path in
+common and is no copy of it. Their lines are aligned by longest common subsequence, and the lines
+both share are deleted as template text, however much of the page they make up.
+
+Copies would delete the text itself. Pages of a host with the same text are differenced once, and the
+result holds for all of them. Pages stored under one URL are versions of one page and are never paired.
+Among the others, a page is a changed copy if it has most of the text that few pages nearby have.
 
 Markup then settles what differencing cannot know. Text in menus, page headers, footers, sidebars,
 notices, adverts, forms and reader comments is no main text even where it differs on every page.
 Lines within the marked article stay even if the neighbour has them too, since articles may quote
-one another or be copies, and if a page marks an article, nothing outside it is main text. A
-neighbour that shares most of an unmarked page is a copy of it and deletes nothing.
+one another or be copies, and if a page marks an article, nothing outside it is main text.
 
 A line is the text of one block element, with white space reduced to single spaces. The result joins
 the lines of a page by blank lines; a page without main text, or without html, gives an empty text.
@@ -19,9 +22,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import chain, groupby, repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -51,7 +55,8 @@ LABELS = frozenset(
     "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond share sharing social related "
     "newsletter subscribe subscription footer".split()
 )
-COPY_SHARE = 0.5
+REACH = 4  # how many pages before and after a page can be its neighbours, and how many of them are compared
+BLOCK_PAGES = 200
 
 
 class _Lines(HTMLParser):
@@ -137,19 +142,27 @@ def wanted_kind(kinds: list[int]) -> int:
     return ARTICLE if ARTICLE in kinds else OPEN
 
 
-def template_lines(own: list[dict], neighbour: list[dict]) -> list[int]:
-    """Positions of lines to delete from a page, given the prints of its lines and its neighbour's."""
-    shared = shared_lines([x["print"] for x in own], [x["print"] for x in neighbour])
-    wanted = wanted_kind([x["kind"] for x in own])
-    if wanted == ARTICLE:
-        return []
-    lines = [i for i in shared if own[i]["kind"] == wanted]
-    size = sum(x["size"] for x in own if x["kind"] == wanted)
-    return sorted(lines) if sum(own[i]["size"] for i in lines) <= COPY_SHARE * size else []
+def template_lines(own: list[dict], neighbours: list[list[dict]]) -> list[int]:
+    """Which open lines of a page to delete, given the prints of its lines and its neighbours', nearest first."""
+    places = [i for i, x in enumerate(own) if x["kind"] == OPEN]
+
+    def size(lines: set[int]) -> int:
+        return sum(own[i]["size"] for i in lines)
+
+    prints = [x["print"] for x in own]
+    found = [shared_lines(prints, [x["print"] for x in other]) & set(places) for other in neighbours]
+    found = [shared for shared in found if shared]  # a page with nothing in common tells nothing
+    if len(found) == 1 and len(found[0]) == len(places):
+        return []  # contained in its only neighbour
+    common = Counter(chain.from_iterable(found))
+    text = {i for i in places if 2 * common[i] <= len(found)}
+    template = next((shared for shared in found if 2 * size(shared & text) <= size(text)), set())
+    return [n for n, i in enumerate(places) if i in template]
 
 
 PRINTS = "array<struct<print:long,kind:int,size:int>>"
-KEY = ["host", "path", "page_key", "html_key"]
+KEY = ["host", "path", "url_key", "page_key", "html_key"]
+TEXT = ["host", "text_key", "marked"]  # equal for copies
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
@@ -162,72 +175,82 @@ def _keyed(pages: DataFrame) -> DataFrame:
         "html",
         F.lower(F.regexp_extract(address, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(address, r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
+        F.when(address != "", F.xxhash64(address)).alias("url_key"),
         F.xxhash64(name, address, html).alias("page_key"),
         F.xxhash64(html).alias("html_key"),
     )
 
 
 def _prints(pages: DataFrame) -> DataFrame:
-    """A hash, kind and size of every line of every page: all that differencing needs."""
+    """A hash, kind and size of every line of every page, and a hash of its text: all that differencing needs."""
 
-    def one(html: str | None) -> list[dict]:
+    def one(html: str | None) -> tuple[list[dict], int, bool]:
         lines = page_lines(html)
         prints = np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for t, _ in lines], np.uint64).view(np.int64)
-        return [{"print": p, "kind": kind, "size": len(t)} for p, (t, kind) in zip(prints.tolist(), lines)]
+        kinds = [kind for _, kind in lines]
+        wanted = wanted_kind(kinds)
+        text = xxhash.xxh64_intdigest(prints[np.array(kinds, np.int64) == wanted].tobytes())
+        found = [{"print": p, "kind": kind, "size": len(t)} for p, (t, kind) in zip(prints.tolist(), lines)]
+        return found, int(np.uint64(text).view(np.int64)), wanted != OPEN
 
-    fields = StructType.fromDDL(f"lines {PRINTS}")
-    found = annotate_texts(pages, "html", KEY, fields, lambda: lambda texts: [[one(t) for t in texts]])
-    return found.select("row.*", "lines")
+    fields = StructType.fromDDL(f"lines {PRINTS}, text_key long, marked boolean")
+    found = annotate_texts(pages, "html", KEY, fields, lambda: lambda texts: list(zip(*map(one, texts))) or [[], [], []])
+    return found.select("row.*", *fields.names)
 
 
-def _with_guests(prints: DataFrame) -> DataFrame:
-    """Sorted pages in parts, each part with the last page before it and the first one after it.
+def _in_blocks(prints: DataFrame) -> DataFrame:
+    """One page per text and host, sorted and dealt into blocks, each with the pages just before and after it.
 
-    Sorting by range splits a host with very many pages; the guests give the pages at the cuts
-    their neighbours.
+    Pages are numbered across all partitions, so a host with very many pages is split, and the blocks
+    do not depend on how the pages were partitioned.
     """
-    ordered = prints.repartitionByRange(*KEY).sortWithinPartitions(*KEY).withColumn("part", F.spark_partition_id())
-    parts = staged(ordered, "pages-by-url")
-    row = F.struct(*KEY, "lines")
-    edges = staged(parts.groupBy("part").agg(F.min(row).alias("first"), F.max(row).alias("last")), "pages-at-cuts")
-    order = Window.orderBy("part")
-    near = edges.select("part", F.lag("part").over(order).alias("before"), F.lead("part").over(order).alias("after"))
-    columns = ["part", *KEY, "lines"]
-    result = parts.select(*columns, F.lit(1).alias("place"))
-    for side, edge, place in (("before", "last", 0), ("after", "first", 2)):
-        guest = near.join(edges.select(F.col("part").alias("from"), edge), F.col(side) == F.col("from"))
-        result = result.unionByName(guest.select("part", f"{edge}.*", F.lit(place).alias("place")))
-    return result
+    first = prints.groupBy(*TEXT).agg(F.min(F.struct("path", "url_key", "lines")).alias("page")).select(*TEXT, "page.*")
+    order = ["host", "path", "text_key", "marked"]
+    ordered = first.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
+    pages = staged(ordered, "pages-by-url").withColumn("part", F.shiftright("id", 33))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = staged(pages.groupBy("part").agg(F.count("*").alias("n")), "page-counts")
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = pages.join(offsets, "part").withColumn("number", F.col("offset") + F.col("id").bitwiseAND((1 << 33) - 1))
+    blocks = F.array_distinct(F.transform(F.array(*map(F.lit, (0, -REACH, REACH))), lambda x: F.floor((F.col("number") + x) / BLOCK_PAGES)))
+    return numbered.select(F.explode(blocks).alias("block"), "number", *TEXT, "path", "url_key", "lines")
 
 
 def find_template_lines(prints: DataFrame) -> DataFrame:
-    """Pages that share lines with their nearest neighbour: page_key, html_key, deleted (positions)."""
+    """Texts that share lines with a neighbour: host, text_key, deleted (positions among the open lines)."""
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+    def with_neighbours(found: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
+        for _, block in groupby(found, lambda p: p["block"]):
+            window: deque[dict | None] = deque(maxlen=2 * REACH + 1)
+            for last in chain(block, repeat(None, REACH)):
+                window.append(last)
+                page = window[-REACH - 1] if len(window) > REACH else None
+                if page and not page["marked"] and page["number"] // BLOCK_PAGES == page["block"]:
+                    yield page, [p for p in window if p and p["host"] == page["host"] and not is_version(p, page)]
+
+    def is_version(one: dict, other: dict) -> bool:
+        return one["text_key"] == other["text_key"] or one["url_key"] is not None and one["url_key"] == other["url_key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pages() -> Iterator[dict]:
-            for batch in batches:
-                yield from (dict(zip(batch.schema.names, row)) for row in zip(*(c.to_pylist() for c in batch.columns)))
-
-        def deleted(before: dict | None, page: dict, after: dict | None) -> list[int]:
-            near = [p for p in (before, after) if p and (p["part"], p["host"]) == (page["part"], page["host"])]
-            best = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])), default=None)
-            return template_lines(page["lines"], best["lines"]) if best else []
-
-        rows, before, page = [], None, None
-        for after in chain(pages(), [None]):
-            if page and page["place"] == 1 and (lines := deleted(before, page, after)):
-                rows.append({"page_key": page["page_key"], "html_key": page["html_key"], "deleted": lines})
-                if len(rows) == 1000:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
-            before, page = page, after
+        rows = []
+        for page, near in with_neighbours(pages(batches)):
+            near.sort(key=lambda p: (-len(commonprefix([p["path"], page["path"]])), abs(p["number"] - page["number"])))
+            if deleted := template_lines(page["lines"], [p["lines"] for p in near[:REACH]]):
+                rows.append({"host": page["host"], "text_key": page["text_key"], "deleted": deleted})
+            if len(rows) == 1000:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("page_key", pa.int64()), ("html_key", pa.int64()), ("deleted", pa.list_(pa.int32()))])
-    together = _with_guests(prints).repartition("part").sortWithinPartitions("part", "place", *KEY)
-    found = together.mapInArrow(run, "page_key long, html_key long, deleted array<int>")
-    return found.groupBy("page_key", "html_key").agg(F.min("deleted").alias("deleted"))  # equal rows are one
+    schema = pa.schema([("host", pa.string()), ("text_key", pa.int64()), ("deleted", pa.list_(pa.int32()))])
+    together = _in_blocks(prints).repartition("block").sortWithinPartitions("block", "number")
+    return together.mapInArrow(run, "host string, text_key long, deleted array<int>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -236,11 +259,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def one(html: str | None) -> list[dict]:
         lines = page_lines(html)
         wanted = wanted_kind([kind for _, kind in lines])
-        return [{"position": i, "text": t} for i, (t, kind) in enumerate(lines) if kind == wanted]
+        return [{"position": i, "text": t} for i, t in enumerate(t for t, kind in lines if kind == wanted)]
 
     keyed = _keyed(pages)
+    prints = staged(_prints(keyed), "page-lines")
+    found = prints.where(~F.col("marked")).join(find_template_lines(prints), ["host", "text_key"])
+    by_page = found.groupBy("page_key", "html_key").agg(F.min("deleted").alias("deleted"))  # equal rows are one
     # Written first, so that Spark knows its size and joins the texts without moving them if it is small.
-    deletions = staged(find_template_lines(_prints(keyed)), "template-lines")
+    deletions = staged(by_page, "template-lines")
     fields = StructType.fromDDL("lines array<struct<position:int,text:string>>")
     keep = ["page_id", "url", "page_key", "html_key"]
     texts = annotate_texts(keyed, "html", keep, fields, lambda: lambda htmls: [[one(h) for h in htmls]])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from regflow.llm import page_text
 from regflow.llm.page_text import extract_main_text, shared_lines
 
 PAGES = "page_id long, url string, html string, text string"
@@ -31,6 +32,25 @@ def test_shared_lines_go_where_no_article_is_marked(spark):
     assert found[7] == "Welcome to our site\n\nalone\n\nAll rights reserved"
 
 
+def test_heavy_templates_go_and_copies_keep_their_text(spark):
+    page = "<p>Welcome to our site, where you find everything about gardens</p>{}<p>All rights reserved by the owners</p>"
+    short = [(i, f"http://h/x/{i}", page.format(f"<p>{t}</p>")) for i, t in enumerate(["roses", "tulips", "ferns", "moss"])]
+    stored_again = [(i + 10, url + "?again", html) for i, url, html in short for _ in range(2)]
+    assert texts(spark, short[:2]) == {0: "roses", 1: "tulips"}
+    assert texts(spark, short + stored_again) == {i + n: t for i, t in enumerate(["roses", "tulips", "ferns", "moss"]) for n in (0, 10)}
+    changed = [(20 + i, f"http://h/x/2/{i}", page.format(f"<p>a long text about the care of old trees</p><p>read {i} times</p>")) for i in range(2)]
+    found = texts(spark, short + changed)
+    assert [found[20], found[21]] == [f"a long text about the care of old trees\n\nread {i} times" for i in range(2)]
+
+
+def test_neighbours_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BLOCK_PAGES", 5)
+    rows = [(i, f"http://h/{i:03}", f"<p>the template of this site</p><p>text {i}</p>") for i in range(23)]
+    rows += [(i + 100, "http://h/007", f"<p>the template of this site</p><p>another text</p><p>seen {i}</p>") for i in range(2)]
+    found = texts(spark, rows)
+    assert found == {i: f"text {i}" for i in range(23)} | {i + 100: f"another text\n\nseen {i}" for i in range(2)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "http://h/", "just text"), (None, "http://h/", "<p>x</p>"), (3, "http://h/", "just text")]
     assert texts(spark, rows) == {1: "", 2: "", 3: "just text", None: "x"}
