@@ -12,7 +12,9 @@ Among the others, a page is a changed copy if it has most of the text that few p
 Markup then settles what differencing cannot know. Text in menus, page headers, footers, sidebars,
 notices, adverts, forms and reader comments is no main text even where it differs on every page.
 Lines within the marked article stay even if the neighbour has them too, since articles may quote
-one another or be copies, and if a page marks an article, nothing outside it is main text.
+one another or be copies, and if a page marks an article, nothing outside it is main text. Labels are
+weaker than elements: a marked article inside an element that only its class, id or role calls
+template is still the main text, unless the page marks one elsewhere or has more text in the open.
 
 A line is the text of one block element, with white space reduced to single spaces. The result joins
 the lines of a page by blank lines; a page without main text, or without html, gives an empty text.
@@ -38,7 +40,8 @@ from pyspark.sql.types import StructType
 from regflow.llm.batches import annotate_texts
 from regflow.workspace import staged
 
-TEMPLATE, OPEN, ARTICLE = 0, 1, 2  # what markup says about a line
+# What markup says about a line. LABELLED is template only by a label, FRAMED an article inside of that.
+TEMPLATE, LABELLED, OPEN, FRAMED, ARTICLE = range(5)
 # Elements that never hold main text, and those that do not outside an article.
 NEVER = frozenset(
     "head script style noscript template nav footer aside form button select textarea iframe svg canvas menu dialog".split()
@@ -49,16 +52,28 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr img".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in the class, id or role of an element that say it is no main text.
+# Names in the class, id or role of an element that say it is no main text, alone or joined with one another
+# and with PARTS. Other names only mention them, such as has-sidebar, no-comments or related-work.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored banner promo cookie cookies consent notice popup "
     "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond share sharing social related "
     "newsletter subscribe subscription footer".split()
 )
+PARTS = frozenset(
+    "area articles bar block body bottom box button buttons container content form group header icons inner item items left "
+    "link links list main message news outer overlay panel post posts primary right secondary section site slot stories "
+    "text title top unit widget widgets wrap wrapper".split()
+)
 REACH = 4  # how many pages before and after a page can be its neighbours, and how many of them are compared
 BLOCK_PAGES = 200
 
 
+def says_template(names: str) -> bool:
+    """Whether one of the names in a class, id or role is a label."""
+    words = (set(re.findall("[a-z]+", name)) for name in names.lower().split())
+    return any(w & LABELS and w <= LABELS | PARTS for w in words)
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page with what markup says about each."""
 
@@ -86,11 +101,14 @@ class _Lines(HTMLParser):
         if tag in ("p", "li") and self.stack and self.stack[-1][0] == tag:
             self.stack.pop()
         kind = self.kind()
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
-        if tag in NEVER or tag in OUTSIDE and kind != ARTICLE or words & LABELS and tag not in ("html", "body", "article", "main"):
+        labelled = any(name in ("class", "id", "role") and value and says_template(value) for name, value in attrs)
+        if tag in NEVER or tag in OUTSIDE and kind < FRAMED:
             kind = TEMPLATE
-        elif tag in ("article", "main") and kind == OPEN:
-            kind = ARTICLE
+        elif tag in ("article", "main"):
+            # A labelled one among labelled elements is a comment or a teaser.
+            kind = {OPEN: ARTICLE, LABELLED: LABELLED if labelled else FRAMED}.get(kind, kind)
+        elif labelled and tag not in ("html", "body"):
+            kind = LABELLED if kind in (LABELLED, OPEN) else TEMPLATE
         if tag in INLINE and kind == self.kind():
             return  # changes nothing
         if tag in INLINE:
@@ -111,7 +129,7 @@ class _Lines(HTMLParser):
 
 
 def page_lines(html: str | None) -> list[tuple[str, int]]:
-    """The lines of a page, each with TEMPLATE, OPEN or ARTICLE."""
+    """The lines of a page, each with what markup says about it."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
@@ -138,8 +156,12 @@ def shared_lines(own: list, other: list) -> set[int]:
     return shared
 
 
-def wanted_kind(kinds: list[int]) -> int:
-    return ARTICLE if ARTICLE in kinds else OPEN
+def wanted_kind(lines: list[tuple[str, int]]) -> int:
+    """Which kind of line is the main text of a page."""
+    sizes = Counter()
+    for text, kind in lines:
+        sizes[kind] += len(text)
+    return ARTICLE if sizes[ARTICLE] else FRAMED if sizes[FRAMED] > sizes[OPEN] else OPEN
 
 
 def template_lines(own: list[dict], neighbours: list[list[dict]]) -> list[int]:
@@ -188,7 +210,7 @@ def _prints(pages: DataFrame) -> DataFrame:
         lines = page_lines(html)
         prints = np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for t, _ in lines], np.uint64).view(np.int64)
         kinds = [kind for _, kind in lines]
-        wanted = wanted_kind(kinds)
+        wanted = wanted_kind(lines)
         text = xxhash.xxh64_intdigest(prints[np.array(kinds, np.int64) == wanted].tobytes())
         found = [{"print": p, "kind": kind, "size": len(t)} for p, (t, kind) in zip(prints.tolist(), lines)]
         return found, int(np.uint64(text).view(np.int64)), wanted != OPEN
@@ -258,7 +280,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def one(html: str | None) -> list[dict]:
         lines = page_lines(html)
-        wanted = wanted_kind([kind for _, kind in lines])
+        wanted = wanted_kind(lines)
         return [{"position": i, "text": t} for i, t in enumerate(t for t, kind in lines if kind == wanted)]
 
     keyed = _keyed(pages)

@@ -23,6 +23,22 @@ def test_marked_article(spark):
     assert texts(spark, [(1, "http://h/a/1", html), (2, "http://h/a/2", html)]) == dict.fromkeys((1, 2), "A & B\n\none twothree four\n\nfive")
 
 
+def main_text(html):
+    lines = page_text.page_lines(html)
+    wanted = page_text.wanted_kind(lines)
+    return [text for text, kind in lines if kind == wanted]
+
+
+def test_labels_of_enclosing_elements_spare_the_article():
+    article = "<article><p>the text</p><section id='related-work'><p>earlier studies</p></section><div class='related-posts'>more</div></article>"
+    for label in ("class='has-sidebar'", "id='no-comments'", "class='page sidebar'", "role='banner'"):
+        assert main_text(f"<div {label}>{article}</div><p>imprint</p>") == ["the text", "earlier studies"]
+    assert main_text("<div class='has-sidebar'><p>the text</p><div class='cookie-banner'>accept</div></div>") == ["the text"]
+    assert main_text(f"{article}<div class='comments'><article><p>a comment, made up</p></article></div>") == ["the text", "earlier studies"]
+    assert main_text("<p>a text without an article</p><div class='related'><article>teaser</article></div>") == ["a text without an article"]
+    assert main_text(f"<nav>{article}</nav><p>text</p>") == ["text"]
+
+
 def test_shared_lines_go_where_no_article_is_marked(spark):
     page = "<body><p>Welcome to our site</p><p>{}</p><p>All rights reserved</p></body>"
     own = ["first text, long enough to outweigh the template by far", "second text, also long enough to outweigh the template by far"]
