@@ -5,7 +5,10 @@ long hexadecimal strings (``hex``). Beyond them, base64 and hexadecimal candidat
 only reported when their content has the structure of a secret:
 
 * ``key``: a private key, as nested ASN.1 records whose lengths fill one another exactly, or in
-  OpenSSH's own encoding with its length-prefixed fields;
+  OpenSSH's own encoding with its length-prefixed fields. Keys under a passphrase count too: as an
+  algorithm with its parameters beside the encrypted octets, or as an armoured block whose header
+  names a cipher and whose content fills the cipher's blocks. Armoured keys may stand in JSON,
+  settings or source code, with escaped or quoted lines;
 * ``signed``: a signed token whose first part is a JSON header naming an algorithm.
 
 Spans count code points, with the end excluded. A null text has no secrets.
@@ -31,7 +34,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([^-]*)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[^-]|-(?!----))*+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+# What stands between the pieces of an armoured key in JSON, settings or source code.
+ESCAPED = re.compile(r"\\++(?:[nrt]|u000[aAdD9]|u003[dD])?")
+QUOTES = re.compile(r"""["'`]\s*+(?:[+.,&]\s*+)?["'`]|["'`]""")
+CIPHER = re.compile(r"DEK-Info:\s*[A-Za-z0-9-]+\s*,\s*([0-9A-Fa-f]+)")
+KEY_HEADER = re.compile(rf"Proc-Type:\s*[0-9]+\s*,\s*[A-Z-]+|{CIPHER.pattern}")
+HEADER_LINE = re.compile(r"^[^\S\n]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
 ENCODED_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
@@ -71,6 +80,8 @@ def is_private_key(data: bytes) -> bool:
         return False
     inner = asn1_records(outer[0][1]) or []
     tags = [tag for tag, _ in inner]
+    if tags == [SEQUENCE, OCTET_STRING]:  # encrypted; the algorithm has parameters, unlike that of a digest
+        return [tag for tag, _ in asn1_records(inner[0][1]) or []] == [OBJECT_ID, SEQUENCE]
     if len(tags) < 2 or tags[0] != INTEGER or inner[0][1] not in (b"\0", b"\1"):
         return False
     if tags[1] == SEQUENCE:  # algorithm, then the key inside an octet string
@@ -88,6 +99,20 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(label: str, block: str) -> bool:
+    """Whether the text between the first and last line of an armoured block is a private key."""
+    block = QUOTES.sub("", ESCAPED.sub("\n", block))
+    data = _decoded(HEADER_LINE.sub("", KEY_HEADER.sub("", block)))
+    if cipher := CIPHER.search(block):
+        size = len(cipher[1]) // 2  # the initial vector is as long as a block
+        return size >= 8 and len(data) >= size and len(data) % size == 0
+    if is_private_key(data):
+        return True
+    outer = asn1_records(data) or []
+    inner = asn1_records(outer[0][1]) or [] if label.startswith("ENCRYPTED") and len(outer) == 1 else []
+    return [tag for tag, _ in inner] == [SEQUENCE, OCTET_STRING] and inner[0][1][:1] == bytes([OBJECT_ID])
+
+
 def names_algorithm(header: str) -> bool:
     """Whether a token's first part decodes to a JSON object with an algorithm."""
     try:
@@ -106,7 +131,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         yield from ((1, m) for m in ACCESS.finditer(text))
         yield from ((2, m) for m in HEX.finditer(text))
         yield from ((3, m) for m in ENCODED_HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])))
-        yield from ((3, m) for m in ARMOURED.finditer(text) if is_private_key(_decoded(m[1])))
+        yield from ((3, m) for m in ARMOURED.finditer(text) if is_armoured_key(m[1], m[2]))
         yield from ((3, m) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0])))
         yield from ((4, m) for m in SIGNED.finditer(text) if names_algorithm(m[1]))
 

@@ -58,6 +58,28 @@ def test_only_real_structures_are_confirmed():
     assert spans(f"{part({'a': 1})}.{part({})}.c2ln") == []
 
 
+def test_armoured_keys_in_other_written_forms():
+    def block(label, data, header=""):
+        encoded = base64.b64encode(data).decode()
+        lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+        return "\n".join([f"-----BEGIN {label}PRIVATE KEY-----", *header.splitlines(), *lines, f"-----END {label}PRIVATE KEY-----"])
+
+    # Made up for the test: no cipher text and no vector comes from a real key.
+    cipher = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,000102030405060708090A0B0C0D0E0F\n\n"
+    encrypted = asn1(0x30, asn1(0x30, asn1(6, b"\x2a\x03"), asn1(0x30, asn1(4, b"salt"))), asn1(4, bytes(range(160))))
+    keys = [block("", PRIVATE_KEY), block("RSA ", bytes(range(160)), cipher), block("ENCRYPTED ", encrypted)]
+    for key in keys:
+        quoted = '"' + '\\n" +\n    "'.join(key.split("\n")) + '"'
+        forms = [key, key.replace("\n", "\r\n"), key.replace("\n", " "), json.dumps(key)[1:-1], json.dumps(json.dumps(key))[3:-3], quoted[1:-1]]
+        forms.append(json.dumps(key)[1:-1].replace("/", "\\/"))
+        for form in forms:
+            assert ("key", form) in spans(f"KEY='{form}'"), form
+    assert ("key", base64.b64encode(encrypted).decode()) in spans(base64.b64encode(encrypted).decode())
+    digest = asn1(0x30, asn1(0x30, asn1(6, b"\x2a\x03"), asn1(5)), asn1(4, bytes(32)))
+    for text in (block("RSA ", bytes(range(161)), cipher), block("RSA ", bytes(range(160))), base64.b64encode(digest).decode()):
+        assert all(kind != "key" for kind, _ in spans(text))
+
+
 def test_scan_keeps_every_document(spark):
     docs = documents(spark, [(1, None, None, None), (1, "token=12345678", None, None), (2, "x " * 200_000 + "token=12345678", None, None)])
     found = sorted((r["row"]["doc_id"], [tuple(s) for s in r["secrets"]]) for r in scan_secrets(docs, ["doc_id"]).collect())
