@@ -10,15 +10,16 @@ uses cannot lie in an occurrence, so they only end a run of indexed words, and a
 the shortest phrase needs no index. All phrases are searched backwards at once; occurrences are
 located by walking back to a sampled position and merged into spans.
 
-The benchmark is dealt to the tasks in blocks of limited size, one pass over the documents each,
-so a benchmark of any size works within the same memory.
+A large benchmark is written in blocks of limited size, with one pass over the documents each. The
+hits of a pass are written before the next block is read, so no process holds more than one block.
 
 Null texts and texts without words have no words and no hits; items without words have no phrases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from regflow.llm.batches import annotate_texts
+from regflow.workspace import staged
 
 WINDOW = 13
 SAMPLE_EVERY = 8
@@ -191,16 +193,14 @@ def _search_shard(texts: list[str | None], phrases: Phrases) -> tuple[list, list
     return counts, spans, items
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
-    """The benchmark's items in blocks of about BLOCK_CHARS characters."""
-    block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append((row[0] if row[0] is not None else "", row[1]))
-        size += len(row[1] or "")
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    yield block
+def _blocks(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The benchmark's items with the number of their block, and how many blocks of about BLOCK_CHARS there are."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    count = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS))
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(count)))
+    if count > 1:
+        blocks = staged(blocks.repartition("block").sortWithinPartitions("block"), "benchmark-blocks")
+    return blocks, count
 
 
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -229,18 +229,29 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, keep: Sequence[st
     ``spans`` are merged ranges of hit words, counted from 0 with the end excluded; ``items`` are
     the ids, as sorted strings, of the benchmark items with an occurrence.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
-    found = docs.select(row, "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("spans"), F.array().cast(ArrayType(StringType())).alias("items"))
-    for block in _blocks(benchmark):
+    blocks, count = _blocks(benchmark)
 
-        def make(block=block):
+    def search(number: int, kept: list[str]) -> DataFrame:
+        block = [(r["item"], r["text"]) for r in blocks.where(F.col("block") == number).collect()]
+
+        def make():
             phrases = Phrases(block, window)
             return lambda texts: _search_shard(texts, phrases)
 
-        found = annotate_texts(found, "text", ["row", "text", "spans", "items"], FIELDS, make).select(
-            "row.row", "row.text", "n_words",
-            F.concat("row.spans", "spans").alias("spans"),
-            F.array_union("row.items", "items").alias("items"),
+        return annotate_texts(rows, "text", kept, FIELDS, make).select("row.*", *FIELDS.names)
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")
+    if count == 1:
+        found = search(0, ["row"])
+    else:
+        rows = staged(rows.withColumn("id", F.monotonically_increasing_id()), "numbered-documents")
+        passes = [staged(search(n, ["id"]).where(F.size("spans") > 0), "benchmark-hits") for n in range(1, count)]
+        lists = [F.flatten(F.collect_list(c)).alias(f"other_{c}") for c in ("spans", "items")]
+        others = staged(reduce(DataFrame.unionByName, passes).groupBy("id").agg(*lists), "benchmark-hits")
+        found = search(0, ["id", "row"]).join(others, "id", "left").select(
+            "row", "n_words",
+            F.concat("spans", F.coalesce("other_spans", F.array().cast(SPANS))).alias("spans"),
+            F.array_union("items", F.coalesce("other_items", F.array().cast(ArrayType(StringType())))).alias("items"),
         )
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (

@@ -49,6 +49,14 @@ def test_hits_equal_a_plain_search(spark, monkeypatch):
         assert {r["row"]["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == expected
 
 
+def test_no_plan_holds_more_than_one_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 20)
+    docs = documents(spark, [(1, "some words of a text", None, None)])
+    benchmark = spark.createDataFrame([(i, f"item number {i}") for i in range(6)], "item_id long, text string")
+    plan = find_benchmark_text(docs, benchmark, ["doc_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_only_contaminated_documents_go(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     docs = documents(spark, [(1, passage, None, None), (2, passage + " more" * 1000, None, None), (3, None, None, None)])
