@@ -13,15 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regflow.operators import activities, analytics, merge, reviews
+from regflow.operators import activities, activity_reports, analytics, merge, ownership, reviews
+from regflow.operators import double_registrations as registrations
 from regflow.plans import current, daily
 from regflow.plans.snapshot import company_snapshot as build_company_snapshot
 from regflow.plans.snapshot import registry_records
-from regflow.sources import landing, registry, worklist
+from regflow.sources import landing, outages, registry, worklist
 from regflow.sources.fetch import compact_landing, land_attempts, landed_answers, read_landed
 from regflow.sources.snapshot_store import DYNAMIC, STATIC, read_snapshot, write_snapshot
-from regflow.streaming import incremental
-from regflow.workspace import run_dir
+from regflow.streaming import alerts, incremental
+from regflow.workspace import run_dir, staged
 
 # The run date the single-date jobs process unless told otherwise.
 RUN_DATE = "2024-01-15"
@@ -32,6 +33,12 @@ READ_FIRST, READ_LAST = "2023-11-01", "2023-11-30"
 OLDEST_K = 10
 # The merged date whose current-state table is reproduced.
 AS_OF_DATE = "2024-01-31"
+# The run dates that are planned ahead.
+PLAN_FIRST, PLAN_DAYS = "2024-04-01", 30
+# The processing dates whose share capital is summed up.
+CAPITAL_FIRST, CAPITAL_LAST = "2023-11-01", "2023-12-15"
+# Failed lookups in a row that raise an alert for a key.
+FAILURE_LIMIT = 3
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -445,6 +452,63 @@ def reconcile_registries(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.reconcile_registries(_audit(spark, base_dir))
 
 
+def ultimate_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final owners of every company, behind all layers of companies."""
+    return ownership.ultimate_owners(_audit(spark, base_dir))
+
+
+def double_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of companies with nearly the same name at nearly the same address."""
+    return registrations.double_registrations(_audit(spark, base_dir))
+
+
+def company_state_at_partner_entry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state each company was in when each of its partners joined."""
+    return ownership.company_state_at_partner_entry(_audit(spark, base_dir), company_versions(spark, base_dir))
+
+
+def companies_by_place_and_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies by state, municipality and activity, with all subtotals."""
+    return activity_reports.companies_by_place_and_activity(_audit(spark, base_dir))
+
+
+def activities_found_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of activities that companies combine, with their lift."""
+    return activity_reports.activities_found_together(_audit(spark, base_dir))
+
+
+def capital_quantiles_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical share capital per activity over a range of dates, from summaries stored per date."""
+    path = run_dir(spark, "capital-summaries")
+    activity_reports.store_capital_summaries(_snapshots(spark, base_dir), path)
+    return activity_reports.capital_quantiles_by_activity(spark, path, CAPITAL_FIRST, CAPITAL_LAST)
+
+
+def registry_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of time in which a registry answered no lookup."""
+    return outages.registry_outages(_responses(spark, base_dir))
+
+
+def plan_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plan the coming run dates, write their worklist and return the keys it lists."""
+    plan = staged(worklist.plan_worklist(_worklist(spark, base_dir), _responses(spark, base_dir), PLAN_FIRST, PLAN_DAYS), "plan")
+    written = staged(worklist.worklist_items(plan), "planned-worklist")
+    return worklist.keys_by_date(written).join(plan, ["data", "cnpj"]).select("data", "cnpj", "last_answered")
+
+
+def company_dossier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything known about each company in one row."""
+    built, snapshots, audit = staged(_built(spark, base_dir), "built-rows"), _snapshots(spark, base_dir), _audit(spark, base_dir)
+    return reviews.company_dossier(
+        current=current.upsert_current_companies(spark, snapshots, built, run_dir(spark, "current")),
+        versions=analytics.company_versions(snapshots.select(*built.columns).unionByName(built)),
+        groups=reviews.company_groups(audit),
+        owners=ownership.ultimate_owners(audit),
+        activity_codes=reviews.secondary_activity_codes(audit),
+        differences=reviews.reconcile_registries(audit),
+    )
+
+
 def validate_worklist_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check digits of every listed key, right or wrong."""
     return worklist.validate_worklist_keys(_worklist(spark, base_dir))
@@ -500,3 +564,11 @@ def stream_lookup_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = incremental.read_response_stream(spark, _table_pattern(base_dir, "lookup_responses"))
     incremental.stream_lookup_outcomes(stream, folders).awaitTermination()
     return incremental.read_stream_outcomes(spark, folders)
+
+
+def failing_key_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for keys whose lookups keep failing, over the landed answers read as a stream."""
+    folders = _stream_folders(spark, "stream-alerts")
+    stream = incremental.read_response_stream(spark, _table_pattern(base_dir, "lookup_responses"))
+    alerts.stream_failing_keys(stream, folders, FAILURE_LIMIT).awaitTermination()
+    return alerts.read_alerts(spark, folders)

@@ -143,3 +143,32 @@ def reconcile_registries(responses: DataFrame) -> DataFrame:
         F.coalesce(capital, F.lit(False)).alias("capital_differs"),
     )
     return compared.where("name_differs or capital_differs")
+
+
+def company_dossier(
+    current: DataFrame, versions: DataFrame, groups: DataFrame, owners: DataFrame, activity_codes: DataFrame, differences: DataFrame
+) -> DataFrame:
+    """One row for every company that occurs in any of the given results, with what each says of it.
+
+    Every result is first reduced to one row per company, and all are then brought together in a single
+    aggregation instead of five joins.
+    """
+    state = ["data_processamento", "nome", "pais", "cnae_fiscal_descricao", "capital_social"]
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cnpj").agg(F.count("*").alias(name))
+
+    parts = current.select("cnpj", *state)
+    for part in (
+        counted(versions, "versions"),
+        groups.select("cnpj", "group_cnpj", F.col("companies").alias("group_companies")),
+        counted(owners, "owners"),
+        counted(activity_codes, "secondary_activities"),
+        differences.select("cnpj", F.expr("true").alias("registries_differ")),
+    ):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    counts = ("versions", "owners", "secondary_activities")
+    together = parts.where("cnpj is not null").groupBy("cnpj").agg(*[F.max(c).alias(c) for c in parts.columns if c != "cnpj"])
+    return together.fillna(0, list(counts)).fillna(False, ["registries_differ"]).select(
+        "cnpj", *state, "versions", "group_cnpj", "group_companies", "owners", "secondary_activities", "registries_differ"
+    )

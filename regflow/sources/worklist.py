@@ -6,10 +6,14 @@ have several rows; its keys are those of all its rows together.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.functions.columns import normalize_company_key, strip_spaces
+from regflow.operators.ordering import numbered
+from regflow.sources.landing import successes
 
 
 class NoKeysForDate(ValueError):
@@ -155,3 +159,26 @@ def validate_worklist_keys(worklist: DataFrame) -> DataFrame:
     keys = keys_by_date(worklist).select("data", "cnpj", check_digits(F.col("cnpj")).alias("expected_digits"))
     valid = F.coalesce(F.right("cnpj", F.lit(2)) == F.col("expected_digits"), F.lit(False))
     return keys.withColumn("valid", valid)
+
+
+def plan_worklist(worklist: DataFrame, responses: DataFrame, first_day: str, days: int) -> DataFrame:
+    """Deal every known company over the coming run dates, those longest without an answer first.
+
+    Known companies are the listed keys of 14 digits. The dates get equal numbers of them; where they do
+    not divide evenly, the earliest dates get one more each. Columns: data, cnpj, last_answered.
+    """
+    known = keys_by_date(worklist).select("cnpj").where(F.col("cnpj").rlike(_WELL_FORMED_KEY)).distinct()
+    answers = successes(responses).groupBy("cnpj").agg(F.max("requested_at").alias("last_answered"))
+    queue = numbered(known.join(answers, "cnpj", "left"), "last_answered", "cnpj")
+    load, longer_days = divmod(queue.count(), days)
+    ahead = F.col("position") - longer_days * (load + 1)
+    day = F.when(ahead < 0, F.floor(F.col("position") / (load + 1))).otherwise(longer_days + F.floor(ahead / max(load, 1)))
+    date = F.date_format(F.date_add(F.lit(dt.date.fromisoformat(first_day)), day.cast("int")), "yyyy-MM-dd")
+    return queue.select(date.alias("data"), "cnpj", "last_answered")
+
+
+def worklist_items(plan: DataFrame, keys_per_item: int = 30) -> DataFrame:
+    """Planned keys in the form the daily job reads: items of a date with keys joined by commas."""
+    sizes = plan.groupBy("data").agg(F.ceil(F.count("*") / keys_per_item).alias("items"))
+    dealt = plan.join(sizes, "data").select("data", F.pmod(F.xxhash64("cnpj"), "items").alias("item"), "cnpj")
+    return dealt.groupBy("data", "item").agg(F.array_join(F.sort_array(F.collect_list("cnpj")), ",").alias("lista_cnpjs")).drop("item")

@@ -71,7 +71,8 @@ def _kept(spark: SparkSession, folders: StreamFolders, schema: StructType, dates
     return rows.where(F.col("data").isin(dates) & (F.col("epoch") <= epoch)).drop("epoch")
 
 
-def _start(stream: DataFrame, folders: StreamFolders, process: Callable[[DataFrame, int], None], available_now: bool):
+def start(stream: DataFrame, folders: StreamFolders, process: Callable[[DataFrame, int], None], available_now: bool):
+    """Run ``process`` on every micro-batch, until all input is read or for good."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", folders.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -98,7 +99,7 @@ def stream_company_snapshots(stream: DataFrame, folders: StreamFolders, availabl
             write_snapshot(rows, folders.output, DYNAMIC)
             clear_dates(spark, folders.output, sorted(set(changed) - set(_dates(rows, PARTITION_COLUMN))))
 
-    return _start(stream, folders, process, available_now)
+    return start(stream, folders, process, available_now)
 
 
 def _write_outcomes(rows: DataFrame, path: str) -> None:
@@ -119,7 +120,7 @@ def stream_lookup_outcomes(stream: DataFrame, folders: StreamFolders, available_
             landed = _kept(batch.sparkSession, folders, ATTEMPT_SCHEMA, touched, epoch)
             _write_outcomes(count_outcomes(landed), folders.output)
 
-    return _start(stream, folders, process, available_now)
+    return start(stream, folders, process, available_now)
 
 
 def read_stream_snapshots(spark: SparkSession, folders: StreamFolders) -> DataFrame:

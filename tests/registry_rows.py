@@ -68,3 +68,11 @@ class Responses:
 
     def frame(self, spark):
         return spark.createDataFrame(self.rows, RESPONSE_SCHEMA)
+
+
+def brasil_api_answers(spark, fields_by_key):
+    """One successful Brasil API answer for each key, holding exactly the given fields."""
+    answers = Responses()
+    for key, fields in fields_by_key.items():
+        answers.add("2024-04-01", "brasil_api", key, 200, json.dumps(fields))
+    return answers.frame(spark)
