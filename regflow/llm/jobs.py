@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from regflow.llm.batches import read_table
 from regflow.llm.chat_windows import format_conversations, read_targets, read_turns
+from regflow.llm.collocations import collocations
 from regflow.llm.decontamination import contaminated, find_benchmark_text
+from regflow.llm.fill_in_middle import fill_in_middle, restored_text
 from regflow.llm.hash_tree import even_tree, shard_documents
 from regflow.llm.language_id import is_held_out, predict, train
 from regflow.llm.near_duplicates import near_duplicate_groups
@@ -148,3 +150,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["chars"]).alias("formatted_chars"),
         F.size("parts").alias("windows"),
     )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    found = collocations(read_table(spark, sf_dir, "documents"), max_words=3, min_count=10, absorbed_percent=50, top=2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def middle_filling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, as digests of the outputs and the restored texts."""
+    made = fill_in_middle(read_table(spark, sf_dir, "documents"), seed=42, changed_percent=50, suffix_first_percent=80)
+    return made.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
