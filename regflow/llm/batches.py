@@ -17,11 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of a batch holding about CHUNK_BYTES each; a longer text stands alone."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of a batch holding about ``chunk_bytes`` each; a longer text stands alone."""
     start = size = 0
     for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
-        if size and size + length > CHUNK_BYTES:
+        if size and size + length > chunk_bytes:
             yield slice(start, i)
             start, size = i, 0
         size += length

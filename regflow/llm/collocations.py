@@ -3,15 +3,16 @@
 Texts are split into pieces at punctuation and line ends, and pieces into words. Every run of words of a
 piece is hashed with Rabin-Karp fingerprints: prefix polynomials over a whole batch of texts give the
 hash of any run by one subtraction. Only fingerprints travel: each batch sends one row per distinct
-fingerprint with its count, a second hash, and a pointer to an occurrence. The text of a phrase is read,
-from that occurrence, once the phrase is known to be frequent.
+fingerprint with its count, a check sum, and a pointer to a document that holds it. The words of a phrase
+are read from that document once the phrase is known to be frequent.
 
 A phrase can only be frequent if both its shorter parts are, so longer phrases are looked for only
 between frequent shorter ones. Those are marked in a bitmap of fixed size; marks shared by chance let
 more phrases through to be counted and lose none.
 
-Different phrases with one fingerprint show in their second hashes. Their occurrences are then read from
-the texts and counted by the words themselves.
+The check sum adds up a second hash of every occurrence. It must be the second hash of the words that were
+read, times the count. If it isn't, different phrases share the fingerprint. Their occurrences are then
+read from the texts and counted by the words themselves.
 
 Null texts have no words; a null language is ``und``. A table without words gives no phrases.
 """
@@ -42,7 +43,12 @@ for _c in b".,;:!?\n\x0b\x0c\r":
     _KIND[_c] = BREAK
 _KIND = bytes(_KIND)
 
-OCCURRENCES = "fingerprint long, low long, high long, n long, document long, start int, length int"
+# Batches are small, since every byte needs several 64-bit numbers while it is hashed.
+CHUNK_BYTES = 1_000_000
+# Sums of second hashes of this many bits fit 64 bits for up to 2**43 occurrences.
+CHECK_BITS = 20
+
+OCCURRENCES = "fingerprint long, n long, checks long, document long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -90,13 +96,19 @@ class Runs:
         self.hashes, self.languages = hashes, languages
         self.words = [_mixed(h.spans(h.values[symbols], self.starts, self.ends)) for h in hashes]
 
-    def of(self, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """First words of all runs of ``size`` words, and both hashes of each run."""
+    def of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all runs of ``size`` words: their first words, fingerprints and second hashes."""
         first = np.arange(max(0, len(self.starts) - max(size, 1) + 1))
         if size > 1:
             first = first[self.piece[first] == self.piece[first + size - 1]]
         seeds = self.seeds[first]
-        return first, [_mixed(h.spans(w, first, first + size) + seeds) for h, w in zip(self.hashes, self.words)]
+        prints, second = (_mixed(h.spans(w, first, first + size) + seeds) for h, w in zip(self.hashes, self.words))
+        return first, prints, (second >> np.uint64(64 - CHECK_BITS)).view(np.int64)
+
+    def phrase(self, first: int, size: int) -> str:
+        """The words of a run, lower-cased, with single spaces between them."""
+        words = self.data[self.starts[first] : self.ends[first + size - 1]] if size else b""
+        return b" ".join(words.split()).decode("utf-8", "replace")
 
 
 def _marked(marks: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -127,15 +139,15 @@ class _Scan:
         hashes = [Polynomial(1), Polynomial(2)]
         for batch in batches:
             texts, languages, keys = batch.columns
-            for part in chunks(texts):
-                yield Runs(texts[part].to_pylist(), languages[part].to_pylist(), hashes), keys[part].to_numpy()
+            for part in chunks(texts, CHUNK_BYTES):
+                yield Runs(texts[part].to_pylist(), languages[part].to_pylist(), hashes), keys[part].to_numpy(zero_copy_only=False)
 
     def runs(self, batch: Runs, size: int, marks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of a size whose two shorter parts are both marked: first words, fingerprints, second hashes."""
-        first, (prints, second) = batch.of(size)
+        first, prints, second = batch.of(size)
         prints = prints & self.keep
         if marks is not None and len(first):
-            starts, (shorter, _) = batch.of(size - 1)
+            starts, shorter, _ = batch.of(size - 1)
             likely = np.zeros(len(batch.starts) + 1, bool)
             likely[starts] = _marked(marks, shorter & self.keep)
             both = likely[first] & likely[first + 1]
@@ -144,7 +156,7 @@ class _Scan:
 
 
 def _occurrences(docs: DataFrame, sizes: list[int], marks: np.ndarray | None, scan: _Scan) -> DataFrame:
-    """Per batch and distinct run of words: count, extreme second hashes, and where one occurrence lies."""
+    """Per batch and distinct run of words: its count, the sum of its second hashes, and a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, keys in scan.batches(batches):
@@ -155,72 +167,64 @@ def _occurrences(docs: DataFrame, sizes: list[int], marks: np.ndarray | None, sc
                 order = np.argsort(prints, kind="stable")
                 prints = prints[order]
                 groups = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
-                one = first[order[groups]]
-                text, second = batch.text[one], second[order].view(np.int64)
-                start = batch.starts[one]
-                length = batch.ends[one + size - 1] - start if size else np.zeros(len(one))
+                # Rows in order of their documents repeat the same pointers, which then take little space.
+                place = np.argsort(order[groups])
                 columns = [
-                    prints[groups].view(np.int64), np.minimum.reduceat(second, groups), np.maximum.reduceat(second, groups),
-                    np.diff(np.r_[groups, len(prints)]), keys[text],
-                    (start - batch.offsets[text]).astype(np.int32), length.astype(np.int32),
+                    prints[groups].view(np.int64), np.diff(np.r_[groups, len(prints)]),
+                    np.add.reduceat(second[order], groups), keys[batch.text[first[order[groups]]]],
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=OCCURRENCES.replace(",", "").split()[::2])
+                yield pa.RecordBatch.from_arrays([pa.array(c[place]) for c in columns], names=["fingerprint", "n", "checks", "document"])
 
     return docs.mapInArrow(run, OCCURRENCES)
 
 
 def _frequent(occurrences: DataFrame, min_count: int) -> DataFrame:
-    """Fingerprints that occur often enough; runs of no words, which count all words, always stay."""
-    counted = occurrences.groupBy("fingerprint").agg(
-        F.sum("n").alias("n"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.min("document").alias("document"),
-        F.min_by("start", "document").alias("start"),
-        F.min_by("length", "document").alias("length"),
-    )
-    return counted.where((F.col("n") >= min_count) | (F.col("length") == 0))
+    """Fingerprints that occur often enough."""
+    totals = [F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.min("document").alias("document")]
+    return occurrences.groupBy("fingerprint").agg(*totals).where(F.col("n") >= min_count)
+
+
+PHRASES = "fingerprint long, lang string, phrase string, second long"
 
 
-def _read_phrases(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The words of every frequent phrase, read from the occurrence its row points to."""
+def _phrase_rows(batch: Runs, size: int, first: np.ndarray, prints: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    languages = pa.array(batch.languages, pa.string()).take(pa.array(batch.text[first]))
+    phrases = pa.array([batch.phrase(f, size) for f in first.tolist()], pa.string())
+    columns = [pa.array(prints.view(np.int64)), languages, phrases, pa.array(second)]
+    return pa.RecordBatch.from_arrays(columns, names=["fingerprint", "lang", "phrase", "second"])
+
+
+def _read_phrases(docs: DataFrame, frequent: DataFrame, sizes: list[int], scan: _Scan) -> DataFrame:
+    """The words of every frequent run, read from the document its row points to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, language, pointers in zip(*(c.to_pylist() for c in batch.columns)):
-                data = (text or "").encode("utf-8", "replace").lower()
-                phrases = [b" ".join(data[p["start"] : p["start"] + p["length"]].split()).decode("utf-8", "replace") for p in pointers]
-                columns = [[p["fingerprint"] for p in pointers], [language] * len(phrases), phrases, [p["n"] for p in pointers]]
-                types = [pa.int64(), pa.string(), pa.string(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["fingerprint", "lang", "phrase", "n"])
+        for batch, wanted in scan.batches(batches):
+            texts = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted]).astype(np.uint64)
+            wanted = _mixed(texts) ^ np.concatenate(wanted).view(np.uint64)
+            for size in sizes:
+                first, prints, second = scan.runs(batch, size, None)
+                own, one = np.unique(_mixed(batch.text[first].astype(np.uint64)) ^ prints, return_index=True)
+                one = one[np.isin(own, wanted)]
+                yield _phrase_rows(batch, size, first[one], prints[one], second[one])
 
-    pointers = frequent.groupBy("document").agg(F.collect_list(F.struct("fingerprint", "n", "start", "length")).alias("pointers"))
-    found = docs.join(pointers, "document").select("text", "lang", "pointers")
-    phrases = found.mapInArrow(run, "fingerprint long, lang string, phrase string, n long")
-    return phrases.dropDuplicates(["fingerprint"]).drop("fingerprint")  # rows that are equal share their pointers
+    pointers = frequent.groupBy("document").agg(F.collect_list("fingerprint").alias("wanted"))
+    phrases = docs.join(pointers, "document").select("text", "lang", "wanted").mapInArrow(run, PHRASES)
+    # Equal documents share their pointers, and runs of different lengths may share a fingerprint.
+    return phrases.dropDuplicates(["fingerprint"]).join(frequent, "fingerprint")
 
 
 def _count_by_words(docs: DataFrame, collided: DataFrame, sizes: list[int], min_count: int, scan: _Scan) -> DataFrame:
     """Count the phrases behind fingerprints that several phrases share by their words."""
     marks = _marks(collided)
-    schema = "fingerprint long, lang string, phrase string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _ in scan.batches(batches):
             for size in sizes:
-                first, prints, _ = scan.runs(batch, size, None)
-                wanted = np.flatnonzero(_marked(marks, prints))
-                first, prints = first[wanted], prints[wanted]
-                starts = batch.starts[first]
-                spans = zip(starts.tolist(), (batch.ends[first + size - 1] if size else starts).tolist())
-                phrases = [b" ".join(batch.data[a:b].split()).decode("utf-8", "replace") for a, b in spans]
-                languages = pa.array(batch.languages, pa.string()).take(pa.array(batch.text[first]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prints.view(np.int64)), languages, pa.array(phrases, pa.string())],
-                    names=["fingerprint", "lang", "phrase"],
-                )
-
-    read = docs.mapInArrow(run, schema).join(collided.select("fingerprint"), "fingerprint", "left_semi")
+                runs = scan.runs(batch, size, None)
+                wanted = _marked(marks, runs[1])
+                yield _phrase_rows(batch, size, *(r[wanted] for r in runs))
+
+    read = docs.mapInArrow(run, PHRASES).join(collided.select("fingerprint"), "fingerprint", "left_semi")
     return read.groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -237,12 +241,15 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, f
     for size in range(3, max_words + 1):
         newest = staged(_frequent(_occurrences(docs, [size], _marks(newest), scan), min_count), "frequent-runs")
         frequent = frequent.unionByName(newest)
-    alone = F.col("low") == F.col("high")
-    phrases = _read_phrases(docs, frequent.where(alone))
-    collided = frequent.where(~alone)
-    if not collided.isEmpty():
-        phrases = phrases.unionByName(_count_by_words(docs, collided, list(range(max_words + 1)), min_count, scan))
-    return staged(phrases, "frequent-phrases")
+    if max_words > 2:  # a collision may join runs of different lengths, which were counted apart
+        frequent = frequent.groupBy("fingerprint").agg(F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.min("document").alias("document"))
+    sizes = list(range(max_words + 1))
+    read = staged(_read_phrases(docs, frequent, sizes, scan), "frequent-phrases")
+    sound = F.col("checks") == F.col("n") * F.col("second")
+    phrases, collided = read.where(sound).select("lang", "phrase", "n"), read.where(~sound)
+    if collided.isEmpty():
+        return phrases
+    return phrases.unionByName(staged(_count_by_words(docs, collided, sizes, min_count, scan), "collided-phrases"))
 
 
 def _joined(words: Column | str, start: Column | int, length: Column) -> Column:
