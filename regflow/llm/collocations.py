@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.batches import chunks
+from regflow.llm.hashing import Polynomial, mixed
 from regflow.workspace import staged
 
 NO_LANGUAGE = "und"
@@ -51,33 +52,6 @@ CHECK_BITS = 20
 OCCURRENCES = "fingerprint long, n long, checks long, document long"
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all others."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class Polynomial:
-    """Hashes of spans of a sequence: sums of values times powers of an odd base, modulo 2**64."""
-
-    def __init__(self, seed: int):
-        draw = np.random.default_rng(seed)
-        self.base = int(draw.integers(1 << 62)) * 2 + 1
-        self.values = draw.integers(1 << 63, size=256, dtype=np.uint64)
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def spans(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self.up) <= len(values):
-            steps = np.full((2, len(values) + 1), self.base, np.uint64)
-            steps[1] = pow(self.base, -1, 1 << 64)
-            steps[:, 0] = 1
-            self.up, self.down = np.cumprod(steps, axis=1, dtype=np.uint64)
-        prefix = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.up[: len(values)], dtype=np.uint64, out=prefix[1:])
-        return (prefix[ends] - prefix[starts]) * self.down[starts]
-
-
 class Runs:
     """All words of a batch of texts and the hashes of their runs, apart for each language."""
 
@@ -94,7 +68,7 @@ class Runs:
         self.seeds = seeds[self.text]
         symbols = np.frombuffer(self.data, np.uint8)
         self.hashes, self.languages = hashes, languages
-        self.words = [_mixed(h.spans(h.values[symbols], self.starts, self.ends)) for h in hashes]
+        self.words = [mixed(h.spans(h.values[symbols], self.starts, self.ends)) for h in hashes]
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all runs of ``size`` words: their first words, fingerprints and second hashes."""
@@ -102,7 +76,7 @@ class Runs:
         if size > 1:
             first = first[self.piece[first] == self.piece[first + size - 1]]
         seeds = self.seeds[first]
-        prints, second = (_mixed(h.spans(w, first, first + size) + seeds) for h, w in zip(self.hashes, self.words))
+        prints, second = (mixed(h.spans(w, first, first + size) + seeds) for h, w in zip(self.hashes, self.words))
         return first, prints, (second >> np.uint64(64 - CHECK_BITS)).view(np.int64)
 
     def phrase(self, first: int, size: int) -> str:
@@ -200,10 +174,10 @@ def _read_phrases(docs: DataFrame, frequent: DataFrame, sizes: list[int], scan:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, wanted in scan.batches(batches):
             texts = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted]).astype(np.uint64)
-            wanted = _mixed(texts) ^ np.concatenate(wanted).view(np.uint64)
+            wanted = mixed(texts) ^ np.concatenate(wanted).view(np.uint64)
             for size in sizes:
                 first, prints, second = scan.runs(batch, size, None)
-                own, one = np.unique(_mixed(batch.text[first].astype(np.uint64)) ^ prints, return_index=True)
+                own, one = np.unique(mixed(batch.text[first].astype(np.uint64)) ^ prints, return_index=True)
                 one = one[np.isin(own, wanted)]
                 yield _phrase_rows(batch, size, first[one], prints[one], second[one])
 

@@ -18,6 +18,7 @@ from regflow.llm.hash_tree import even_tree, shard_documents
 from regflow.llm.language_id import is_held_out, predict, train
 from regflow.llm.near_duplicates import near_duplicate_groups
 from regflow.llm.page_text import extract_main_text
+from regflow.llm.repeated_text import without_repeated_text
 from regflow.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from regflow.llm.source_mixing import mix_sources
 from regflow.llm.topk_search import top_k
@@ -166,3 +167,9 @@ def middle_filling(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document once passages of 100 bytes that occur earlier are removed."""
+    cleaned = without_repeated_text(read_table(spark, sf_dir, "documents"), length=100)
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
