@@ -28,21 +28,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.batches import chunks
-from regflow.llm.hashing import Polynomial, mixed
+from regflow.llm.hashing import Polynomial, marked, marks_of, mixed
 from regflow.workspace import staged
 
 NO_LANGUAGE = "und"
-# Spark's bitmaps hold 32768 bits each; together they take 16 MB.
-MARK_BITS = 27
-BITMAP_BITS = 1 << 15
-
 WORD, BLANK, BREAK = 0, 1, 2
-_KIND = bytearray(256)
-for _c in b" \t":
-    _KIND[_c] = BLANK
-for _c in b".,;:!?\n\x0b\x0c\r":
-    _KIND[_c] = BREAK
-_KIND = bytes(_KIND)
+_KIND = bytes(BLANK if c in b" \t" else BREAK if c in b".,;:!?\n\x0b\x0c\r" else WORD for c in range(256))
 
 # Batches are small, since every byte needs several 64-bit numbers while it is hashed.
 CHUNK_BYTES = 1_000_000
@@ -68,7 +59,8 @@ class Runs:
         self.seeds = seeds[self.text]
         symbols = np.frombuffer(self.data, np.uint8)
         self.hashes, self.languages = hashes, languages
-        self.words = [mixed(h.spans(h.values[symbols], self.starts, self.ends)) for h in hashes]
+        words = [mixed(h.spans(h.prefix(h.values[symbols]), self.starts, self.ends)) for h in hashes]
+        self.prefixes = [h.prefix(w) for h, w in zip(hashes, words)]
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all runs of ``size`` words: their first words, fingerprints and second hashes."""
@@ -76,7 +68,7 @@ class Runs:
         if size > 1:
             first = first[self.piece[first] == self.piece[first + size - 1]]
         seeds = self.seeds[first]
-        prints, second = (mixed(h.spans(w, first, first + size) + seeds) for h, w in zip(self.hashes, self.words))
+        prints, second = (mixed(h.spans(p, first, first + size) + seeds) for h, p in zip(self.hashes, self.prefixes))
         return first, prints, (second >> np.uint64(64 - CHECK_BITS)).view(np.int64)
 
     def phrase(self, first: int, size: int) -> str:
@@ -85,24 +77,6 @@ class Runs:
         return b" ".join(words.split()).decode("utf-8", "replace")
 
 
-def _marked(marks: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    place = fingerprints >> np.uint64(64 - MARK_BITS)
-    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _marks(frequent: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the leading bits of every fingerprint."""
-    place = F.shiftrightunsigned("fingerprint", 64 - MARK_BITS) + 1
-    bitmaps = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():
-        at = (row.part - 1) * BITMAP_BITS // 8
-        marks[at : at + BITMAP_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return marks
-
-
 class _Scan:
     """What every pass over the texts shares: the hashes, and how many bits of the first one count."""
 
@@ -123,7 +97,7 @@ class _Scan:
         if marks is not None and len(first):
             starts, shorter, _ = batch.of(size - 1)
             likely = np.zeros(len(batch.starts) + 1, bool)
-            likely[starts] = _marked(marks, shorter & self.keep)
+            likely[starts] = marked(marks, shorter & self.keep)
             both = likely[first] & likely[first + 1]
             first, prints, second = first[both], prints[both], second[both]
         return first, prints, second
@@ -189,13 +163,13 @@ def _read_phrases(docs: DataFrame, frequent: DataFrame, sizes: list[int], scan:
 
 def _count_by_words(docs: DataFrame, collided: DataFrame, sizes: list[int], min_count: int, scan: _Scan) -> DataFrame:
     """Count the phrases behind fingerprints that several phrases share by their words."""
-    marks = _marks(collided)
+    marks = marks_of(collided.select("fingerprint"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _ in scan.batches(batches):
             for size in sizes:
                 runs = scan.runs(batch, size, None)
-                wanted = _marked(marks, runs[1])
+                wanted = marked(marks, runs[1])
                 yield _phrase_rows(batch, size, *(r[wanted] for r in runs))
 
     read = docs.mapInArrow(run, PHRASES).join(collided.select("fingerprint"), "fingerprint", "left_semi")
@@ -213,7 +187,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, f
     )
     frequent = newest = staged(_frequent(_occurrences(docs, [0, 1, 2], None, scan), min_count), "frequent-runs")
     for size in range(3, max_words + 1):
-        newest = staged(_frequent(_occurrences(docs, [size], _marks(newest), scan), min_count), "frequent-runs")
+        newest = staged(_frequent(_occurrences(docs, [size], marks_of(newest.select("fingerprint")), scan), min_count), "frequent-runs")
         frequent = frequent.unionByName(newest)
     if max_words > 2:  # a collision may join runs of different lengths, which were counted apart
         frequent = frequent.groupBy("fingerprint").agg(F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.min("document").alias("document"))

@@ -6,9 +6,15 @@ passage covers is removed.
 
 To bring equal passages together, every passage is filed under an anchor: the smallest hash among its
 substrings of ANCHOR bytes. Neighbouring passages mostly share their anchor, so they travel as one piece
-of text, and equal passages, having equal anchors, meet in one shard. Copies of a whole piece are settled
-without more work, at first within each batch of documents, which keeps very common passages from crowding a
-task. What is left of a shard gets a suffix array by induced sorting, and neighbours in it that agree in
+of text, and equal passages, having equal anchors, meet in one shard.
+
+Most pieces never travel. A first pass over the texts sends only hashes, from which it marks, in two bitmaps
+of fixed size, the anchors that occur more than once and those whose pieces differ. Pieces that may repeat
+as a whole only need a digest to be told apart; only pieces that differ around one anchor are sent as text.
+A mark shared by chance makes a piece travel that need not, and loses nothing.
+
+Copies of a whole piece are settled by comparing them, at first within each batch of documents, which keeps
+very common passages from crowding a task. What is left of a shard gets a suffix array by induced sorting, and neighbours in it that agree in
 ``length`` bytes or more, by their permuted common prefixes, start with equal passages.
 
 An anchor with too many different pieces is not settled in one task: its pieces are cut again by another
@@ -25,16 +31,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from regflow.llm.batches import chunks
-from regflow.llm.hashing import Polynomial, mixed
+from regflow.llm.hashing import Polynomial, marked, marks_of, mixed
 from regflow.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from regflow.workspace import staged
 
-ANCHOR = 32
+ANCHOR = 24
 # A hash and a position share 64 bits, so texts are cut in blocks of this many passages.
 BLOCK = (1 << 16) - 4096
 PIECE_PASSAGES = 4096
@@ -59,16 +66,17 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def cut_pieces(data: bytes, ends: np.ndarray, length: int, hashes: Polynomial, most: int = PIECE_PASSAGES) -> Iterator[tuple[np.ndarray, ...]]:
     """Cut texts that follow each other into pieces whose passages share an anchor.
 
-    Gives, per block, each piece's text, anchor, first position and number of passages, and whether its
-    anchor occurs more than once, without which no passage can repeat inside the piece.
+    Gives, per block, each piece's text, anchor, first position, number of passages and a hash, and whether
+    its anchor occurs more than once, without which no passage can repeat inside the piece.
     """
     raw = np.frombuffer(data, np.uint8)
     for low in range(0, len(raw) - length + 1, BLOCK):
         block = raw[low : low + BLOCK + length - 1]
         position = np.arange(len(block) - ANCHOR + 1, dtype=np.uint64)
-        marked = (mixed(hashes.windows(hashes.values[block], ANCHOR)) & ~np.uint64(0xFFFF)) | position
-        least = _smallest(marked, length - ANCHOR + 1)
-        anchor, place = least >> np.uint64(16), least & np.uint64(0xFFFF)
+        prefix = hashes.prefix(hashes.values[block])
+        placed = (mixed(hashes.windows(prefix, ANCHOR)) & ~np.uint64(0xFFFF)) | position
+        least = _smallest(placed, length - ANCHOR + 1)
+        anchor, place = least & ~np.uint64(0xFFFF), least & np.uint64(0xFFFF)
         start = np.arange(low, low + len(least))
         text = np.searchsorted(ends, start, "right")
         whole = start + length <= ends[np.minimum(text, len(ends) - 1)]
@@ -85,7 +93,8 @@ def cut_pieces(data: bytes, ends: np.ndarray, length: int, hashes: Polynomial, m
         keep = whole[at]
         count = np.minimum(sizes[run] - offset, most)[keep]
         run, at = run[keep], at[keep]
-        yield text[at], anchor[at].view(np.int64), start[at], count, inner[run]
+        content = hashes.spans(prefix, at, at + count + length - 1)
+        yield text[at], anchor[at], start[at], count, content, inner[run]
 
 
 def most_passages(level: int) -> int:
@@ -115,7 +124,35 @@ class _Rows:
         self.rows.append((hash((owner, start)), None, *owner, start, stop, False))
 
 
-def _pieces(texts: DataFrame, length: int, level: int) -> DataFrame:
+def _repeated_anchors(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the anchors that occur more than once, and of those whose pieces differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Polynomial(1)
+        for batch in batches:
+            for part in chunks(batch.column("text"), CHUNK_BYTES):
+                texts = batch.column("text")[part].to_pylist()
+                blocks = list(cut_pieces(b"".join(texts), np.cumsum([len(t) for t in texts]), length, hashes))
+                if not blocks:
+                    continue
+                anchor, content = (np.concatenate([b[i] for b in blocks]).view(np.int64) for i in (1, 4))
+                order = np.argsort(anchor, kind="stable")
+                anchor, content = anchor[order], content[order]
+                first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+                if len(first):
+                    columns = [
+                        anchor[first], np.diff(np.append(first, len(anchor))),
+                        np.minimum.reduceat(content, first), np.maximum.reduceat(content, first),
+                    ]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "n", "low", "high"])
+
+    found = texts.select("text").mapInArrow(run, "anchor long, n long, low long, high long")
+    counted = found.groupBy("anchor").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    repeated = staged(counted.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "repeated-anchors")
+    return marks_of(repeated.select("anchor")), marks_of(repeated.where("differ").select("anchor"))
+
+
+def _pieces(texts: DataFrame, length: int, level: int, marks: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
     """Pieces of all texts (text, id, version, start, anchor); copies within a batch only as spans to remove."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,21 +163,26 @@ def _pieces(texts: DataFrame, length: int, level: int) -> DataFrame:
                 order = sorted(range(len(ids)), key=lambda i: (ids[i], versions[i], starts[i]))
                 texts = batch.column("text")[part].to_pylist()
                 texts = [texts[i] for i in order]
-                data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+                sizes = np.array([len(t) for t in texts])
+                data, ends = b"".join(texts), np.cumsum(sizes)
                 seen: dict[tuple[int, bytes], tuple] = {}
-                for block in cut_pieces(data, ends, length, hashes, most_passages(level)):
-                    for text, anchor, at, count, inner in zip(*(b.tolist() for b in block)):
-                        i = order[text]
-                        stop = at + count + length - 1
-                        piece = data[at:stop]
-                        at += starts[i] - int(ends[text]) + len(texts[text])
-                        place = (ids[i], versions[i], at)
-                        anchor ^= anchors[i]
-                        first = seen.setdefault((anchor, piece), place)
+                for text, anchor, at, count, _, inner in cut_pieces(data, ends, length, hashes, most_passages(level)):
+                    as_text = np.ones(len(text), bool)
+                    if marks:
+                        as_text = inner | marked(marks[1], anchor)
+                        wanted = as_text | marked(marks[0], anchor)
+                        text, anchor, at, count, inner, as_text = (x[wanted] for x in (text, anchor, at, count, inner, as_text))
+                    columns = text, anchor.view(np.int64), at, at + count + length - 1, at - (ends - sizes)[text], inner, as_text
+                    for t, key, a, b, within, repeats, whole in zip(*(c.tolist() for c in columns)):
+                        i = order[t]
+                        key ^= anchors[i]
+                        piece = data[a:b] if whole else xxhash.xxh3_128_digest(data[a:b])
+                        place = (ids[i], versions[i], starts[i] + within)
+                        first = seen.setdefault((key, piece), place)
                         if first is place:
-                            rows.rows.append((anchor, piece, *place, at + len(piece), inner))
+                            rows.rows.append((key, piece, *place, place[2] + b - a, repeats))
                         elif first != place:
-                            rows.remove(place[:2], at, at + len(piece))
+                            rows.remove(place[:2], place[2], place[2] + b - a)
                 yield rows.take()
 
     return texts.select("text", "id", "version", "start", "anchor").mapInArrow(run, PIECES)
@@ -243,15 +285,16 @@ def _settled(pieces: DataFrame, length: int, crowded: int, single: bool) -> Data
 def repeated_spans(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -> DataFrame:
     """Spans of bytes to remove: id, version, start, stop; they may overlap. ``docs`` has text, id, version."""
     texts = docs.select(F.col("text").cast("binary").alias("text"), "id", "version", F.lit(0).alias("start"), F.lit(0).cast("long").alias("anchor"))
-    spans, level = None, 1
+    spans, level, marks = None, 1, _repeated_anchors(texts, length)
     while True:
-        found = staged(_settled(_pieces(texts, length, level), length, crowded, most_passages(level) == 1), "repeated-spans")
+        found = staged(_settled(_pieces(texts, length, level, marks), length, crowded, most_passages(level) == 1), "repeated-spans")
         done = found.where("piece is null").select("id", "version", "start", "stop")
         spans = done if spans is None else spans.unionByName(done)
         open_pieces = found.where("piece is not null")
         if open_pieces.isEmpty():
             return spans
         texts, level = open_pieces.select(F.col("piece").alias("text"), "id", "version", "start", "anchor"), level + 1
+        marks = None
 
 
 def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
