@@ -62,34 +62,39 @@ def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.
     last = np.cumsum(np.bincount(symbols, minlength=len(counts)))
     order = np.full(n, -1, np.int32)
     order[ends[symbols] - last[symbols] + np.arange(len(leftmost))] = leftmost
-    _spread(order, text, ~smaller, ends - counts)
+    before = np.append(text[-1:], text[:-1])
+    _spread(order, before, ~smaller, ends - counts)
     order[(order >= 0) & smaller[order] & (order != n - 1)] = -1
-    _spread(order[::-1], text, smaller, n - ends)
+    _spread(order[::-1], before, smaller, n - ends)
     return order
 
 
-def _spread(order: np.ndarray, text: np.ndarray, wanted: np.ndarray, heads: np.ndarray) -> None:
-    """From each entry in turn, put the suffix one symbol longer, if wanted, at the head of its symbol's bucket."""
-    low, step = 0, 1024
-    while low < len(order):
-        high = min(len(order), low + step)
-        longer = order[low:high] - 1
-        source = np.flatnonzero((longer >= 0) & wanted[longer])
-        longer = longer[source]
-        symbols = text[longer]
-        by_symbol = np.argsort(symbols, kind="stable")
+def _spread(order: np.ndarray, before: np.ndarray, wanted: np.ndarray, heads: np.ndarray) -> None:
+    """From each entry in turn, put the suffix one symbol longer, if wanted, at the head of its symbol's bucket.
+
+    ``before`` holds the symbol in front of each suffix.
+    """
+    low, step, n = 0, 1024, len(order)
+    leads_on = np.concatenate([[False], wanted[:-1], [False]])  # the last one answers for empty places
+    numbers = np.arange(n)
+    while low < n:
+        high = min(n, low + step)
+        entries = order[low:high]
+        source = leads_on[entries].nonzero()[0]
+        entries = entries[source]
+        symbols = before[entries]
+        by_symbol = symbols.argsort(kind="stable")
         symbols = symbols[by_symbol]
-        first = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1])[: len(symbols)])
-        places = heads[symbols] + np.arange(len(symbols)) - np.repeat(first, np.diff(np.append(first, len(symbols))))
-        clash = int(places.min(initial=high))
+        places = heads[symbols] + numbers[: len(symbols)] - symbols.searchsorted(symbols)
+        clash = places.min(initial=high)
         if clash < high:
-            high = clash
+            high = int(clash)
             final = source[by_symbol] < high - low
             by_symbol, symbols, places = by_symbol[final], symbols[final], places[final]
-            step = max(64, step // 2)
+            step = max(64, (high - low) * 2)
         else:
             step = min(1 << 15, step * 2)
-        order[places] = longer[by_symbol]
+        order[places] = entries[by_symbol] - 1
         heads[symbols] = places + 1  # the last place of each symbol counts
         low = high
 
