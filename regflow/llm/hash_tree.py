@@ -1,17 +1,17 @@
 """Placing rows into shards by a weighted hash tree of regions, racks and shards.
 
-Every shard draws an exponential waiting time from the hash of the key and its own number,
-divided by its weight. A rack's draw is the least of its shards' draws and a region's the least
-of its racks', so a subtree wins a key in proportion to its total weight. A key descends to the
-region, rack and shard with the smallest draw. The draws of untouched shards never change:
-adding a shard or raising its weight moves keys only into it, and lowering one moves only its own
-keys, wherever it stands in the tree.
+A key goes down the tree one level at a time. At each node every child draws an exponential waiting time
+from the hash of the key and the child's place, divided by the weight of all shards below it, and the key
+follows the shortest. So a child wins keys in proportion to its weight. Draws don't depend on the other
+children: a change of weights inside a region moves keys into or out of that region and inside it, never
+between other regions, and likewise for racks. A shard added as a region of its own only takes keys.
 
 Null keys share one place, as do rows with equal keys. Other columns are kept as they are.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -37,26 +37,57 @@ def even_tree(count: int, racks: int = 2, shards: int = 2) -> list[Shard]:
     return [Shard(i // (racks * shards), i // shards % racks, i) for i in range(count)]
 
 
+def with_new_shard(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """The tree with one more shard in a region of its own, which takes keys only into that shard."""
+    return [*tree, Shard(max(s.region for s in tree) + 1, 0, max(s.shard for s in tree) + 1, weight)]
+
+
+TREE = (
+    "array<struct<region:int,weight:double,racks:array<struct<rack:int,weight:double,"
+    "shards:array<struct<shard:int,weight:double>>>>>>"
+)
+
+
 def place(key: Column, tree: Sequence[Shard]) -> Column:
-    """The place of a key: a struct of draw, region, rack and shard."""
+    """The place of a key: a struct of region, rack and shard."""
     if not tree or any(not (s.weight > 0 and math.isfinite(s.weight)) for s in tree):
         raise ValueError("a tree needs shards of positive, finite weight")
     text = F.coalesce(key.cast("string"), F.lit(""))
 
-    def draw(s: Shard) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(text, F.lit(s.shard)), 11)
-        wait = -F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / F.lit(s.weight)
-        return F.struct(
-            wait.alias("draw"), F.lit(s.region).alias("region"), F.lit(s.rack).alias("rack"), F.lit(s.shard).alias("shard")
-        )
+    def grouped(shards: Sequence[Shard], level: str) -> list[tuple[int, list[Shard]]]:
+        numbers = sorted({getattr(s, level) for s in shards})
+        return [(n, [s for s in shards if getattr(s, level) == n]) for n in numbers]
+
+    def weight(shards: Sequence[Shard]) -> float:
+        return math.fsum(s.weight for s in shards)
+
+    nodes = [
+        {"region": region, "weight": weight(below), "racks": [
+            {"rack": rack, "weight": weight(shards), "shards": [{"shard": s.shard, "weight": s.weight} for s in shards]}
+            for rack, shards in grouped(below, "rack")
+        ]}
+        for region, below in grouped(tree, "region")
+    ]
+
+    def chosen(children: Column, level: str, *above: Column) -> Column:
+        """The child with the shortest waiting time."""
+
+        def wait(child: Column) -> Column:
+            bits = F.shiftrightunsigned(F.xxhash64(text, F.lit(level), *above, child[level]), 11)
+            return F.struct((-F.log((bits + F.lit(0.5)) / F.lit(float(2**53))) / child["weight"]).alias("wait"), child.alias("child"))
+
+        return F.array_min(F.transform(children, wait))["child"]
+
+    # Each step is bound to a name, so that the steps below it don't compute it again.
+    def in_region(region: Column) -> Column:
+        def in_rack(rack: Column) -> Column:
+            shard = chosen(rack["shards"], "shard", region["region"], rack["rack"])
+            return F.struct(region["region"].alias("region"), rack["rack"].alias("rack"), shard["shard"].alias("shard"))
 
-    def least(options: list[Column]) -> Column:
-        return options[0] if len(options) == 1 else F.least(*options)
+        return F.transform(F.array(chosen(region["racks"], "rack", region["region"])), in_rack)[0]
 
-    regions: dict[int, dict[int, list[Column]]] = {}
-    for s in tree:
-        regions.setdefault(s.region, {}).setdefault(s.rack, []).append(draw(s))
-    return least([least([least(shards) for shards in racks.values()]) for racks in regions.values()])
+    regions = F.from_json(F.lit(json.dumps(nodes)), TREE)
+    return F.transform(F.array(chosen(regions, "region")), in_region)[0]
 
 
 def number_slots(df: DataFrame, shard: str, order: Sequence[str]) -> DataFrame:

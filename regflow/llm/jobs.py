@@ -14,7 +14,7 @@ from regflow.llm.chat_windows import format_conversations, read_targets, read_tu
 from regflow.llm.collocations import collocations
 from regflow.llm.decontamination import contaminated, find_benchmark_text
 from regflow.llm.fill_in_middle import fill_in_middle, restored_text
-from regflow.llm.hash_tree import even_tree, shard_documents
+from regflow.llm.hash_tree import even_tree, shard_documents, with_new_shard
 from regflow.llm.language_id import is_held_out, predict, train
 from regflow.llm.near_duplicates import near_duplicate_groups
 from regflow.llm.page_text import extract_main_text
@@ -27,11 +27,14 @@ from regflow.workspace import run_dir
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+# The date that archived records carry; a fixed one lets reruns write the same archives.
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document, and its shard if one more were added."""
-    placed = shard_documents(read_table(spark, sf_dir, "documents"), even_tree(SHARDS), even_tree(SHARDS + 1))
+    tree = even_tree(SHARDS)
+    placed = shard_documents(read_table(spark, sf_dir, "documents"), tree, with_new_shard(tree))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack"
     )
@@ -110,7 +113,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page and read the records back."""
     path = run_dir(spark, "warc-bundles")
-    write_bundles(read_table(spark, sf_dir, "pages"), path)
+    write_bundles(read_table(spark, sf_dir, "pages"), path, ARCHIVE_DATE)
     records = read_bundles(spark.read.schema(BUNDLE_SCHEMA).parquet(path))
     return records.select(
         F.col("page_id").cast("long").alias("page_id"),

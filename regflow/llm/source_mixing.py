@@ -6,7 +6,8 @@ then due the same number of copies, target / held words, which is seldom whole.
 given outright. The fractions are settled in pairs: one document's fraction moves to the other,
 measured in words and in a random direction that keeps both expectations, until one of the two is
 whole. So the words taken stay equal to the words due, up to half of the last open document of a
-source, which is rounded to the nearer count.
+source, which is rounded to the nearer count. What that leaves over or short is made up with copies of
+other documents, each time of the one whose length fits best.
 
 Pairs are settled along a tree: documents fall into small hash groups per source, each group is
 folded to one open document, and the open documents meet again in groups one level up. All
@@ -28,6 +29,8 @@ from regflow.workspace import staged
 
 FAN_IN = 32
 WORD = r"[^\x20\x09-\x0D]+"
+# How often a source may add or drop one more copy to come near its target.
+CORRECTIONS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -164,9 +167,34 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_repeats: float =
     mixed = results[0]
     for other in results[1:]:
         mixed = mixed.unionByName(other)
+    # Rounding the last document of a source can leave it short by a long text.
+    mixed = staged(mixed, "mix-copies")
+    for _ in range(CORRECTIONS):
+        mixed = staged(_closer(mixed, max_repeats), "mix-copies")
     return mixed
 
 
+def _closer(mixed: DataFrame, max_repeats: float) -> DataFrame:
+    """Give each source one copy more or less of the document that brings it nearest to its target."""
+    mass = F.col("words") * F.col("rows")
+    missing = mixed.groupBy(F.col("source").alias("short_source")).agg(
+        (F.max("target") - F.sum(mass * F.col("copies"))).alias("missing")
+    )
+    missing = staged(missing, "mix-missing")  # written first, so that Spark knows how small it is
+    change = F.signum("missing").cast("long")
+    rest = F.abs(F.abs("missing") - mass)
+    able = (F.col("copies") + change).between(0, math.floor(max_repeats)) & (rest < F.abs("missing"))
+    name = F.struct("draw", "doc_id")
+    same_source = F.col("source").eqNullSafe(F.col("short_source"))
+    choices = mixed.join(missing, same_source).where(able).groupBy("short_source").agg(
+        F.min(F.struct(rest.alias("rest"), name.alias("name"), change.alias("change"))).alias("best")
+    )
+    choices = staged(choices, "mix-choices")
+    chosen = same_source & name.eqNullSafe(F.col("best.name"))
+    copies = F.col("copies") + F.when(chosen, F.col("best.change")).otherwise(0)
+    return mixed.join(choices, same_source, "left").select(*[c for c in mixed.columns if c != "copies"], copies.alias("copies"))
+
+
 def mixed_documents(docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with its columns unchanged."""
     copies = mix_sources(docs, weights, max_repeats).where("copies > 0")

@@ -1,11 +1,13 @@
 """Exact search for the vectors with the highest inner products, without random access.
 
 Every dimension is a list of candidates sorted by their component. A query reads each list from the
-end where its own component makes the largest contributions, all lists to the same depth. What it
-has read, and the last component read of every list for what it has not, bound a candidate's score
-from above; the scores resolved so far bound the query's k-th best from below. Candidates whose
-upper bound falls under that are out. Reading stops at a given depth and only the scores of those
-still in are resolved from the rest of their components, so the result is exact.
+end where its own component makes the largest contributions, all lists to the same depth. For a
+component it has not read, the last one read and the list's far end give the largest and the smallest
+contribution still possible, so every candidate has an upper and a lower bound on its score. The k-th best
+lower bound of a query is its threshold: candidates whose upper bound falls under it are outsiders. Lists are
+read on, step by step, until no outsider can qualify, and only the scores of those still in are
+resolved, so the result is exact. Candidates come in parts, and later parts start with the threshold of
+the earlier ones.
 
 Queries and candidates are cut into blocks of limited size and every pair of blocks is one task's
 work. A vector that is null, or holds a null or non-finite component, takes no part; missing
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 16384
 LIST_ROWS = 2048
-DEPTHS = (0.6, 0.8)
+DEPTHS = (0.3, 0.6, 0.8)
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -35,38 +37,47 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _upper_bounds(positive, negative, vectors, ordered, depth) -> np.ndarray:
-    """Bounds on all scores when every sorted list has been read to the given depth."""
-    top, bottom = ordered[-depth], ordered[depth - 1]
-    return positive @ np.maximum(vectors, top).T + negative @ np.minimum(vectors, bottom).T
+def contenders(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, threshold: np.ndarray, k: int) -> np.ndarray:
+    """Which candidates may still be among each query's k best once the lists have been read deep enough.
+
+    ``own`` marks pairs that don't count; ``threshold`` holds the k-th best score known from elsewhere.
+    """
+    positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
+    ordered = np.sort(vectors, axis=0)
+    lowest, highest = ordered[0], ordered[-1]
+    # Sums in another order may differ in their last bits.
+    slack = 1e-9 * (np.abs(queries) @ np.maximum(np.abs(lowest), np.abs(highest)))
+    still = ~own
+    for share in DEPTHS:
+        depth = max(1, int(len(vectors) * share))
+        top, bottom = ordered[-depth], ordered[depth - 1]
+        read_down, read_up = vectors >= top, vectors <= bottom
+        upper = positive @ np.where(read_down, vectors, top).T + negative @ np.where(read_up, vectors, bottom).T
+        lower = positive @ np.where(read_down, vectors, lowest).T + negative @ np.where(read_up, vectors, highest).T
+        if len(vectors) >= k:
+            lower[own] = -np.inf
+            kth = np.partition(lower, len(vectors) - k, axis=1)[:, len(vectors) - k]
+            threshold = np.maximum(threshold, kth - slack)
+        still &= upper >= (threshold - slack)[:, None]
+        if still.sum() <= k * len(queries):
+            break
+    return still
 
 
 def best_scores(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows (query number, candidate number, score) holding each query's k best, ties to smaller ids."""
-    positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
     threshold = np.full(len(queries), -np.inf)
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for low in range(0, len(vectors), LIST_ROWS):
         block = vectors[low : low + LIST_ROWS]
-        ordered = np.sort(block, axis=0)
-        if np.isfinite(threshold).all():
-            open_pairs = None
-            for share in DEPTHS:
-                upper = _upper_bounds(positive, negative, block, ordered, max(1, int(len(block) * share)))
-                still = upper >= threshold[:, None]
-                open_pairs = still if open_pairs is None else open_pairs & still
-                if not open_pairs.any():
-                    break
-            q, c = np.nonzero(open_pairs)
-        else:
-            q, c = (a.ravel() for a in np.indices((len(queries), len(block))))
+        q, c = np.nonzero(contenders(queries, block, query_ids[:, None] == ids[low : low + LIST_ROWS], threshold, k))
         parts = [
             np.einsum("ij,ij->i", queries[q[i : i + 65536]], block[c[i : i + 65536]]) for i in range(0, len(q), 65536)
         ]
         score = np.concatenate(parts) if parts else np.zeros(0)
-        good = (score >= threshold[q]) & (ids[low + c] != query_ids[q])
+        good = score >= threshold[q]
         q, c, score = (np.concatenate([a, b]) for a, b in zip(best, (q[good], low + c[good], score[good])))
         order = np.lexsort((ids[c], -score, q))
         q, c, score = q[order], c[order], score[order]

@@ -34,24 +34,26 @@ NEW_LINE = b"\r\n"
 BUNDLE_SCHEMA = "content binary, index array<struct<record_id string, frame int, offset long, length long>>"
 
 
-def record_id(page_id: object) -> str:
-    return f"<urn:page:{'' if page_id is None else page_id}>"
+def record_id(page_id: object, digest: str) -> str:
+    """The identifier of a page's record; versions of one page differ in their digest."""
+    return f"<urn:page:{digest}:{'' if page_id is None else page_id}>"
 
 
-def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to) -> bytes:
+def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
     """One record; ``refers_to`` is None for a response."""
     kind = "response" if refers_to is None else "revisit"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": kind,
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, digest),
+        "WARC-Date": date,
         "WARC-Target-URI": (url or "").replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": record_id(refers_to), "WARC-Profile": PROFILE}
+        fields |= {"WARC-Refers-To": record_id(refers_to, digest), "WARC-Profile": PROFILE}
     fields["Content-Length"] = str(len(block))
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items()).encode("utf-8", "replace")
     return b"WARC/1.1\r\n" + head + NEW_LINE + block + NEW_LINE * 2
@@ -81,8 +83,8 @@ class BundleWriter:
         self.index: list[dict] = []
         self.open, self.open_bytes, self.size = [], 0, 0
 
-    def add(self, page_id, record: bytes) -> None:
-        entry = {"record_id": record_id(page_id), "frame": len(self.frames), "offset": self.open_bytes, "length": len(record)}
+    def add(self, name: str, record: bytes) -> None:
+        entry = {"record_id": name, "frame": len(self.frames), "offset": self.open_bytes, "length": len(record)}
         self.index.append(entry)
         self.open.append(record)
         self.open_bytes += len(record)
@@ -126,8 +128,11 @@ def read_record(bundle: bytes, entry: dict) -> tuple[dict[str, str], int, bytes]
     return parse_record(frame, entry["offset"])[:3]
 
 
-def write_bundles(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
-    """Write one record per row of page_id, url and html as a table of bundles."""
+def write_bundles(pages: DataFrame, path: str, date: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+    """Write one record per row of page_id, url and html as a table of bundles.
+
+    ``date`` is the time of capture that every record carries, in the form 2024-01-01T00:00:00Z.
+    """
     html = F.coalesce(F.col("html"), F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     repeated = (
@@ -151,7 +156,8 @@ def write_bundles(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
         for batch in batches:
             for page_id, url, text, digest, refers_to in zip(*(batch.column(i) for i in range(5))):
                 page, payload = page_id.as_py(), text.as_py().encode("utf-8", "replace")
-                writer.add(page, warc_record(page, url.as_py(), payload, digest.as_py(), refers_to.as_py()))
+                record = warc_record(page, url.as_py(), payload, digest.as_py(), refers_to.as_py(), date)
+                writer.add(record_id(page, digest.as_py()), record)
                 if writer.size >= BUNDLE_BYTES:
                     yield row(writer)
                     writer = BundleWriter()
@@ -172,7 +178,7 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
     types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
 
     def page(name: str | None) -> str | None:
-        return name.removeprefix("<urn:page:").removesuffix(">") or None if name else None
+        return name.removesuffix(">").split(":", 3)[3] or None if name else None
 
     def records(frame: bytes) -> Iterator[tuple]:
         at = 0

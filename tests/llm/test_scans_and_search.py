@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regflow.llm.language_id import predict, train, with_known_language
 from regflow.llm.secret_scan import KINDS, find_secrets, scan_secrets
-from regflow.llm.topk_search import best_scores, top_k
+from regflow.llm.topk_search import best_scores, contenders, top_k
 from regflow.llm.warc_bundles import BUNDLE_SCHEMA, read_bundles, read_record, seek_table, write_bundles
 from tests.llm.rows import documents
 
@@ -121,12 +121,36 @@ def test_search_leaves_out_unusable_vectors(spark):
     assert top_k(table.limit(0), F.col("vec_id") == 0, 5).count() == 0
 
 
+def test_bounds_decide_which_scores_are_resolved_in_small_tables():
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(900, 6)).round(2)
+    queries = vectors[:30]
+    own = np.arange(30)[:, None] == np.arange(900)
+    still = contenders(queries, vectors, own, np.full(30, -np.inf), 5)
+    assert 30 * 5 <= still.sum() < 0.2 * still.size
+    scores = np.where(own, -np.inf, queries @ vectors.T)
+    for row, kept in zip(scores, still):
+        assert kept[row >= np.sort(row)[-5]].all()
+
+
+DATE = "2024-05-06T07:08:09Z"
+
+
+def test_versions_of_a_page_have_records_of_their_own_with_all_required_fields(spark, scratch):
+    rows = [(1, "u", "first"), (1, "u", "second"), (2, None, "first")]
+    write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), scratch + "/warc", DATE)
+    bundle = spark.read.schema(BUNDLE_SCHEMA).parquet(scratch + "/warc").first()
+    fields = [read_record(bytes(bundle["content"]), entry.asDict())[0] for entry in bundle["index"]]
+    assert len({f["WARC-Record-ID"] for f in fields}) == 3
+    assert all(f["WARC-Date"] == DATE and {"WARC-Type", "Content-Length"} < set(f) for f in fields)
+
+
 @pytest.mark.parametrize("frame", [200, 1 << 20])
 def test_archives_round_trip(spark, scratch, monkeypatch, frame):
     monkeypatch.setattr("regflow.llm.warc_bundles.FRAME_BYTES", frame)
     big, rows = "é\r\n\r\n" * 300, []
     rows += [(i, f"http://h/{i}\r\nx", big, "x") for i in (3, 9, 5)] + [(7, None, None, "x"), (8, "u", "short", "x"), (4, "u", "short", "x")]
-    write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string, digest string"), f"{scratch}/warc")
+    write_bundles(spark.createDataFrame(rows, "page_id long, url string, html string, digest string"), f"{scratch}/warc", DATE)
     bundles = spark.read.schema(BUNDLE_SCHEMA).parquet(f"{scratch}/warc")
     found = {r["page_id"]: r for r in read_bundles(bundles).collect()}
     assert {k: (r["record_type"], r["refers_to"]) for k, r in found.items()} == {
@@ -140,5 +164,5 @@ def test_archives_round_trip(spark, scratch, monkeypatch, frame):
         for entry in bundle["index"]:
             fields, length, payload = read_record(content, entry.asDict())
             assert fields["WARC-Record-ID"] == entry["record_id"]
-    write_bundles(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    write_bundles(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none", DATE)
     assert read_bundles(spark.read.schema(BUNDLE_SCHEMA).parquet(f"{scratch}/none")).count() == 0

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from regflow.llm.hash_tree import even_tree, shard_documents, with_shards
+from regflow.llm.hash_tree import even_tree, shard_documents, with_new_shard, with_shards
 from regflow.llm.source_mixing import mix_sources, mixed_documents
 from tests.llm.rows import documents
 
@@ -22,13 +22,36 @@ def test_growth_and_weights_move_rows_only_into_what_grew(spark):
     before = shards(even_tree(8))
     sizes = Counter(before.values())
     assert all(400 < sizes[i] < 600 for i in range(8))
-    for count in (9, 10):
-        after = shards(even_tree(count))
-        assert {after[i] for i in after if after[i] != before[i]} == {count - 1}
+    tree = even_tree(8)
+    for new in (8, 9):
+        tree = with_new_shard(tree)
+        after = shards(tree)
+        assert {after[i] for i in after if after[i] != before[i]} == {new}
         before = after
-    heavier = [dataclasses.replace(s, weight=3.0) if s.shard == 2 else s for s in even_tree(10)]
-    after = shards(heavier)
-    assert {after[i] for i in after if after[i] != before[i]} == {2}
+
+
+def test_weights_move_keys_only_through_their_own_region_and_rack(spark):
+    docs = documents(spark, [(i, "t", None, None) for i in range(8000)])
+
+    def places(tree):
+        return {r["doc_id"]: (r["region"], r["rack"], r["shard"]) for r in with_shards(docs, tree).collect()}
+
+    tree = even_tree(12)
+    before = places(tree)
+    after = places([dataclasses.replace(s, weight=4.0) if s.shard == 2 else s for s in tree])
+    moved = [(before[i], after[i]) for i in before if before[i] != after[i]]
+    assert moved and all(new[0] == 0 for _, new in moved)
+    assert {old[0] for old, _ in moved} == {0, 1, 2}
+    assert all(new[1] == 1 for old, new in moved if old[0] == 0)
+    # All regions together hold as before when weight only moves between the shards of a rack.
+    shifted = places([dataclasses.replace(s, weight={2: 1.5, 3: 0.5}.get(s.shard, 1.0)) for s in tree])
+    assert {(before[i][:2], shifted[i][:2]) for i in before if before[i] != shifted[i]} == {((0, 1), (0, 1))}
+
+
+def test_thousands_of_shards(spark):
+    docs = documents(spark, [(i, "t", None, None) for i in range(3000)])
+    found = with_shards(docs, even_tree(2000, racks=10, shards=20)).select("shard").distinct().count()
+    assert 1400 < found < 1700
 
 
 def test_slots_have_no_gaps(spark, monkeypatch):
@@ -83,6 +106,16 @@ def test_sources_meet_their_targets(spark, seed):
     assert result.count() == sum(r["rows"] * r["copies"] for r in mixed)
 
 
+def test_every_source_of_a_small_table_comes_within_two_percent(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root}/odd/documents.parquet")
+    taken, target = Counter(), {}
+    for r in mix_sources(docs, (5, 2, 1)).collect():
+        taken[r["source"]] += r["words"] * r["rows"] * r["copies"]
+        target[r["source"]] = r["target"]
+        assert 0 <= r["copies"] <= 3
+    assert {s: (taken[s], t) for s, t in target.items() if abs(taken[s] - t) > 0.02 * t} == {}
+
+
 def test_nothing_to_mix(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, (1,)).count() == 0 and mixed_documents(docs, (1,)).count() == 0
