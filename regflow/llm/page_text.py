@@ -14,7 +14,8 @@ notices, adverts, forms and reader comments is no main text even where it differ
 Lines within the marked article stay even if the neighbour has them too, since articles may quote
 one another or be copies, and if a page marks an article, nothing outside it is main text. Labels are
 weaker than elements: a marked article inside an element that only its class, id or role calls
-template is still the main text, unless the page marks one elsewhere or has more text in the open.
+template is still the main text, unless the page marks one elsewhere or has more text in the open. Articles
+in a comment section are comments.
 
 A line is the text of one block element, with white space reduced to single spaces. The result joins
 the lines of a page by blank lines; a page without main text, or without html, gives an empty text.
@@ -52,13 +53,18 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr img".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Names in the class, id or role of an element that say it is no main text, alone or joined with one another
-# and with PARTS. Other names only mention them, such as has-sidebar, no-comments or related-work.
+# Words in the class, id or role of an element that say it is no main text, unless another word shows that the
+# name only mentions them, such as has-sidebar or no-comments.
 LABELS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored banner promo cookie cookies consent notice popup "
-    "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond share sharing social related "
-    "newsletter subscribe subscription footer".split()
+    "ad ads advert adverts advertisement advertising alert sponsor sponsored banner promo cookie cookies consent notice popup "
+    "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs respond share sharing social newsletter subscribe "
+    "subscription footer".split()
 )
+# Comment sections hold articles that are comments themselves.
+COMMENTS = frozenset("comment comments disqus".split())
+MENTIONS = frozenset("has no not with without hide hidden after before above below".split())
+# A weaker word, which counts alone or joined with labels and PARTS only: related-work is a subject.
+WEAK = frozenset(["related"])
 PARTS = frozenset(
     "area articles bar block body bottom box button buttons container content form group header icons inner item items left "
     "link links list main message news outer overlay panel post posts primary right secondary section site slot stories "
@@ -70,8 +76,14 @@ BLOCK_PAGES = 200
 
 def says_template(names: str) -> bool:
     """Whether one of the names in a class, id or role is a label."""
-    words = (set(re.findall("[a-z]+", name)) for name in names.lower().split())
-    return any(w & LABELS and w <= LABELS | PARTS for w in words)
+    words = [set(re.findall("[a-z]+", name)) for name in names.lower().split()]
+    return any(w & LABELS and not w & MENTIONS or w & WEAK and w <= WEAK | LABELS | PARTS for w in words)
+
+
+def says_comments(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that the element holds reader comments."""
+    words = [set(re.findall("[a-z]+", name)) for name in names.lower().split()]
+    return any(w & COMMENTS and not w & MENTIONS for w in words)
 
 
 class _Lines(HTMLParser):
@@ -101,13 +113,14 @@ class _Lines(HTMLParser):
         if tag in ("p", "li") and self.stack and self.stack[-1][0] == tag:
             self.stack.pop()
         kind = self.kind()
-        labelled = any(name in ("class", "id", "role") and value and says_template(value) for name, value in attrs)
-        if tag in NEVER or tag in OUTSIDE and kind < FRAMED:
+        names = [value for name, value in attrs if name in ("class", "id", "role") and value and tag not in ("html", "body")]
+        labelled = any(map(says_template, names))
+        if tag in NEVER or tag in OUTSIDE and kind < FRAMED or any(map(says_comments, names)):
             kind = TEMPLATE
         elif tag in ("article", "main"):
             # A labelled one among labelled elements is a comment or a teaser.
             kind = {OPEN: ARTICLE, LABELLED: LABELLED if labelled else FRAMED}.get(kind, kind)
-        elif labelled and tag not in ("html", "body"):
+        elif labelled:
             kind = LABELLED if kind in (LABELLED, OPEN) else TEMPLATE
         if tag in INLINE and kind == self.kind():
             return  # changes nothing

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from regflow.llm import page_text
-from regflow.llm.page_text import extract_main_text, shared_lines
+from regflow.llm.page_text import extract_main_text, page_lines, shared_lines, wanted_kind
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -84,3 +86,24 @@ def test_longest_common_subsequence():
         shared = shared_lines(a, b)
         rest = iter(b)
         assert len(shared) == best[-1][-1] and all(a[i] in rest for i in sorted(shared))
+
+
+def main_text(html):
+    lines = page_lines(html)
+    wanted = wanted_kind(lines)
+    return [text for text, kind in lines if kind == wanted]
+
+
+# Made-up pages.
+@pytest.mark.parametrize("label", [
+    'class="user-comments"', 'class="comment-thread"', 'class="newsletter-signup"', 'class="social-media"', 'class="alert"',
+    'id="disqus_thread"', 'class="story alert-box"',
+])
+def test_labelled_blocks_inside_an_article_go(label):
+    assert main_text(f"<article><p>Story</p><div {label}><p>Not the story</p></div></article>") == ["Story"]
+
+
+def test_comments_marked_as_articles_never_replace_the_story():
+    comments = "<article><p>I read this twice and liked it a lot.</p></article>" * 3
+    assert main_text(f'<div><p>Short story.</p></div><div class="comments">{comments}</div>') == ["Short story."]
+    assert main_text('<div class="has-sidebar" id="no-comments"><article><p>Story</p></article></div>') == ["Story"]
