@@ -2,7 +2,7 @@
 
 A conversation is cut at turns into windows. The running sum of turn sizes decides which turns are
 new in which window; each window also repeats the conversation's leading system turn and the last
-turns before its own, as far as the history allowance goes. Only assistant turns that are new in a
+turns before its own, as many as the history allowance holds, whichever windows they were new in. Only assistant turns that are new in a
 window are targets: repeated ones stay readable but outside the loss mask, so each target is learned
 once. A turn of more than half a window has one of its own; no turn is cut or dropped.
 
@@ -25,7 +25,7 @@ HISTORY_TOKENS = 256
 BLOCK_TURNS = 1000
 END = "<|end|>\n"
 TARGET_ROLE = "assistant"
-TURNS = "array<struct<position:int,new:boolean,role:string,text:string>>"
+EARLIER = "array<struct<position:int,begin:bigint,role:string,text:string>>"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("[", "&#91;"))
 
 
@@ -46,28 +46,41 @@ def _opening(role: Column) -> Column:
 
 
 def _with_conversation(rows: DataFrame, history: int) -> DataFrame:
-    """Add what a turn's block must know of its conversation: turns_before, system and earlier.
+    """Add what a turn's block must know of its conversation: turns_before, tokens_before, system and earlier.
 
-    ``earlier`` holds the last turns of the block before, as far as the history allowance goes.
+    ``earlier`` holds the last turns before the block, as many as the history allowance holds. Where
+    they begin is counted in tokens of the conversation.
     """
     leading = F.when((F.col("position") == 1) & (F.col("role") == "system"), F.struct("role", "text", "tokens"))
-    closing = F.when(F.col("end") - F.col("tokens") >= F.col("size") - history, F.struct("position", F.lit(False).alias("new"), "role", "text"))
+    closing = F.when(F.col("begin") >= F.col("size") - history, F.struct("position", "begin", "role", "text"))
     blocks = rows.groupBy("block").agg(
-        F.max("position").alias("turns"), F.max(leading).alias("system"), F.sort_array(F.collect_list(closing)).alias("closing")
+        F.max("position").alias("turns"),
+        F.max("size").alias("size"),
+        F.max(leading).alias("system"),
+        F.sort_array(F.collect_list(closing)).alias("closing"),
     )
     talk = Window.partitionBy("block.conv_id").orderBy("block.number")
-    everything = talk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = talk.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         "block",
-        F.coalesce(F.sum("turns").over(talk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("turns_before"),
-        F.lag("turns").over(talk).alias("turns_earlier"),
-        F.first("system").over(everything).alias("system"),
-        F.lag("closing").over(talk).alias("earlier"),
+        F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("turns_before"),
+        F.coalesce(F.sum("size").over(before), F.lit(0)).alias("tokens_before"),
+        F.sum("size").over(talk).alias("until"),
+        F.first("system").over(talk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("system"),
+        "closing",
     )
-    second = F.col("turns_before") == F.col("turns_earlier")  # the block before holds the leading turn
-    apart = F.filter("earlier", lambda t: ~(second & F.col("system").isNotNull() & (t["position"] == 1)))
-    blocks = blocks.select("block", "turns_before", "system", F.coalesce(apart, F.array().cast(TURNS)).alias("earlier"))
-    return rows.join(blocks, "block")
+    leads = (F.col("turns_before") == 0) & F.col("system").isNotNull()
+    closing = F.transform(
+        F.filter("closing", lambda t: ~(leads & (t["position"] == 1))),
+        lambda t: t.withField("begin", F.col("tokens_before") + t["begin"]),
+    )
+    ends = Window.partitionBy("block.conv_id").orderBy("until")
+    # Short blocks leave room for turns of the blocks before them.
+    recent = F.flatten(F.collect_list("closing").over(ends.rangeBetween(-history, 0)))
+    blocks = blocks.withColumn("closing", closing).withColumn("recent", recent)
+    blocks = blocks.withColumn("recent", F.filter("recent", lambda t: t["begin"] >= F.col("until") - history))
+    earlier = F.coalesce(F.lag("recent").over(ends), F.array().cast(EARLIER))
+    return rows.join(blocks.select("block", "turns_before", "tokens_before", "system", earlier.alias("earlier")), "block")
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
@@ -93,6 +106,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
     rows = (
         rows.withColumn("position", F.row_number().over(order))
         .withColumn("end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("begin", F.col("end") - F.col("tokens"))
         .withColumn("size", F.sum("tokens").over(block))
         .withColumn("longest", F.max("tokens").over(block))
     )
@@ -101,25 +115,28 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
     half = F.floor(room / 2)
     # Turns that start in the same stretch fit the room together, as the last of them is at most as
     # long as what the stretch leaves free. A turn of more than half the room stands alone.
-    stretch = F.floor((F.col("end") - F.col("tokens")) / (room - F.least("longest", half)))
+    stretch = F.floor(F.col("begin") / (room - F.least("longest", half)))
     rows = rows.withColumn("stretch", F.when(F.col("tokens") > half, -F.col("position")).otherwise(stretch))
-    together = Window.partitionBy("block", "stretch")
-    rows = (
-        rows.withColumn("window", F.min("position").over(together))
-        .withColumn("next", F.max("position").over(together) + 1)
-        .withColumn("next_start", F.max("end").over(together))
-    )
+    rows = rows.withColumn("window", F.min("position").over(Window.partitionBy("block", "stretch")))
+    # The windows whose first turn begins after a turn and within the allowance of it repeat that turn.
+    reach = Window.partitionBy("block").orderBy("begin").rangeBetween(1, max(1, history))
+    rows = rows.withColumn("later", F.collect_list(F.when(F.col("position") == F.col("window"), F.col("position"))).over(reach))
     leads = (F.col("turns_before") + F.col("position") == 1) & F.col("system").isNotNull()
-    again = (F.col("next_start") < F.col("size")) & (F.col("end") - F.col("tokens") >= F.col("next_start") - history) & ~leads
-    own, later = (F.struct(F.col(c).alias("window"), F.lit(new).alias("new")) for c, new in (("window", True), ("next", False)))
-    placed = rows.select("*", F.explode(F.when(again, F.array(own, later)).otherwise(F.array(own))).alias("place"))
+    own = F.array(F.struct("window", F.lit(True).alias("new")))
+    later = F.transform("later", lambda w: F.struct(w.alias("window"), F.lit(False).alias("new")))
+    placed = rows.select("*", F.explode(F.when(leads, own).otherwise(F.concat(own, later))).alias("place"))
     windows = placed.groupBy("block", F.col("place.window").alias("start")).agg(
         F.sort_array(F.collect_list(F.struct("position", "place.new", "role", "text"))).alias("turns"),
+        F.min(F.when(F.col("place.new"), F.col("tokens_before") + F.col("begin"))).alias("begin"),
         F.first(F.struct("turns_before", "system", "earlier")).alias("talk"),
     )
     head = F.array(F.struct(F.lit(0).alias("position"), F.lit(False).alias("new"), "talk.system.role", "talk.system.text"))
     window = F.col("talk.turns_before") + F.col("start")
-    whole = F.when(F.col("start") == 1, F.concat("talk.earlier", "turns")).otherwise(F.col("turns"))
+    earlier = F.transform(
+        F.filter("talk.earlier", lambda t: t["begin"] >= F.col("begin") - history),
+        lambda t: F.struct(t["position"].alias("position"), F.lit(False).alias("new"), t["role"].alias("role"), t["text"].alias("text")),
+    )
+    whole = F.concat(earlier, "turns")
     whole = F.when((window > 1) & F.col("talk.system").isNotNull(), F.concat(head, whole)).otherwise(whole)
 
     def write(t: Column) -> Column:

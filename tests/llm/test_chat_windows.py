@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from regflow.llm.chat_windows import format_conversations, read_targets, read_turns
@@ -49,6 +51,27 @@ def test_a_long_conversation_is_windowed_like_a_short_one(spark):
         assert w["repeated"] == 1 + (w["text"].split("<|end|>\n").index(last[:-8]) if tokens(last) <= 100 else 0)
 
 
+def test_history_is_every_turn_that_fits_the_allowance(spark):
+    # Made-up turns; long ones leave short windows, and gaps in the turn numbers leave short blocks.
+    draw = random.Random(3)
+    rows, number = [], 0
+    for i in range(400):
+        number += draw.choice([1] * 9 + [700])
+        rows.append((1, number, ("user", "assistant")[i % 2], f"{i} " + "x" * draw.choice([5, 40, 100, 700])))
+    for system in ([], [(1, -1, "system", "be brief")]):
+        found = read(spark, system + rows, budget=400, history=150)
+        sizes = [tokens(f"|>\n{text}<|end|>\n") for *_, text in rows]
+        done = 0
+        for w in found:
+            new = len(w["new"]) - (len(system) if w["window"] == 1 else 0)
+            fits = next((n for n in range(done) if sum(sizes[done - n - 1 : done]) > 150), done)
+            assert w["repeated"] == fits + (len(system) if w["window"] > 1 else 0)
+            kept = w["text"].split("<|end|>\n")[len(system) : -1]
+            assert [t.split("|>\n")[1] for t in kept] == [text for *_, text in rows[done - fits : done + new]]
+            done += new
+        assert done == len(rows)
+
+
 def test_odd_conversations(spark):
     long = "word " * 50_000
     found = read(spark, [(1, 0, "assistant", long), (1, 1, None, None), (2, None, "user", "b"), (2, None, "user", "b"), (None, 3, "a>|b", "c")])
