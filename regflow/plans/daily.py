@@ -28,7 +28,7 @@ from regflow.sources.fetch import Fetcher, land_attempts, read_landed, requests_
 from regflow.sources.landing import latest_response_per_key, lookup_state, successes
 from regflow.sources.registry import CORRUPT, PERMISSIVE, has_bad_integer, parse_bodies
 from regflow.sources.snapshot_store import DYNAMIC, clear_dates, read_snapshot, write_snapshot
-from regflow.sources.worklist import daily_keys, keys_by_date, require_keys
+from regflow.sources.worklist import daily_keys, keys_by_date, require_keys, set_invalid_keys_aside
 from regflow.workspace import run_dir
 
 log = logging.getLogger(__name__)
@@ -142,14 +142,21 @@ def extract_stage(
     fetcher: Fetcher,
     landing_dir: str,
     stage_dir: str | None = None,
+    invalid_keys_dir: str | None = None,
 ) -> Extracted:
     """Look the run date's keys up in both registries, land every attempt, then parse.
 
     Fails before any lookup when the date has no key. The number of failed lookups (requests
     without a successful answer) is logged and returned; only successful bodies are parsed, into
     a Receita table and a Brasil API table staged under ``stage_dir``.
+
+    With ``invalid_keys_dir``, keys whose check digits are wrong are written there, by run date, and
+    not looked up. Without it every key is.
     """
-    keys = require_keys(daily_keys(worklist, run_date), run_date)
+    if invalid_keys_dir:
+        keys = require_keys(set_invalid_keys_aside(worklist, run_date, invalid_keys_dir), run_date)
+    else:
+        keys = require_keys(daily_keys(worklist, run_date), run_date)
     requests = requests_for(keys).withColumn("data", F.lit(run_date))
     land_attempts(fetcher(requests, run_date), landing_dir)
     landed = read_landed(spark, landing_dir, run_date)
@@ -168,13 +175,14 @@ def run_daily_snapshot(
     landing_dir: str,
     snapshot_dir: str,
     stage_dir: str | None = None,
+    invalid_keys_dir: str | None = None,
 ) -> DailyRun:
     """Run the daily job for one date; raises :class:`RunFailed` and writes nothing on failure.
 
     Intermediate typed tables go to ``stage_dir`` (a new folder under the shared checkpoint
-    folder when not given).
+    folder when not given). ``invalid_keys_dir`` is that of :func:`extract_stage`.
     """
-    extracted = extract_stage(spark, worklist, run_date, fetcher, landing_dir, stage_dir)
+    extracted = extract_stage(spark, worklist, run_date, fetcher, landing_dir, stage_dir, invalid_keys_dir)
     if extracted.failed_lookups == extracted.requests:
         raise RunFailed(run_date, ALL_LOOKUPS_FAILED, f"{extracted.failed_lookups} lookups")
     parsed = extracted.parsed

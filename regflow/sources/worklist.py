@@ -161,6 +161,18 @@ def validate_worklist_keys(worklist: DataFrame) -> DataFrame:
     return keys.withColumn("valid", valid)
 
 
+def set_invalid_keys_aside(worklist: DataFrame, run_date: str, invalid_keys_dir: str) -> DataFrame:
+    """The keys of one run date whose check digits are right; the others are written to a table.
+
+    That table is partitioned by run date, and a rerun replaces its own date only. Columns: cnpj,
+    expected_digits (null unless the key has fourteen digits), data.
+    """
+    judged = validate_worklist_keys(worklist_for_date(worklist, run_date))
+    invalid = judged.where(~F.col("valid")).select("cnpj", "expected_digits")
+    invalid.write.mode("overwrite").parquet(f"{invalid_keys_dir}/data={run_date}")
+    return judged.where("valid").select("cnpj")
+
+
 def plan_worklist(worklist: DataFrame, responses: DataFrame, first_day: str, days: int) -> DataFrame:
     """Deal every known company over the coming run dates, those longest without an answer first.
 

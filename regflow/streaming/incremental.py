@@ -95,9 +95,11 @@ def stream_company_snapshots(stream: DataFrame, folders: StreamFolders, availabl
             offered = offered.join(known, LOOKUP_KEY, "left").where(F.col("known").isNull() | (order > F.col("known")))
         changed = _dates(_keep(offered.select(*CHOICE_SCHEMA.fieldNames()), folders, epoch))
         if changed:
-            rows = company_snapshot(_kept(spark, folders, CHOICE_SCHEMA, changed, epoch))
+            # Persisted, so that listing the dates does not build the rows again.
+            rows = company_snapshot(_kept(spark, folders, CHOICE_SCHEMA, changed, epoch)).persist()
             write_snapshot(rows, folders.output, DYNAMIC)
             clear_dates(spark, folders.output, sorted(set(changed) - set(_dates(rows, PARTITION_COLUMN))))
+            rows.unpersist()
 
     return start(stream, folders, process, available_now)
 

@@ -258,6 +258,29 @@ def test_fetch_retries_and_lands_every_attempt(spark, scratch):
     assert len({r["response_id"] for r in rows}) == len(rows)
 
 
+def test_invalid_keys_are_set_aside_before_any_lookup(spark, scratch):
+    valid, invalid, short = "11222333000181", "11222333000182", "123"
+    script = {(source, valid): [(200, body)] for source, body in (("receita", receita_body(valid)), ("brasil_api", brasil_body(valid)))}
+    settings = FetchSettings(
+        urls={"receita": "http://r.invalid/receita", "brasil_api": "http://b.invalid/brasil_api"},
+        transport=ScriptedTransport(script), max_attempts=1,
+    )
+    wl = worklist(spark, [("2024-01-01", f"{valid},{invalid},{short}"), ("2024-01-02", invalid)])
+    aside = f"{scratch}/invalid"
+    run = daily.run_daily_snapshot(
+        spark, wl, "2024-01-01", http_fetcher(settings), f"{scratch}/landing", f"{scratch}/store", invalid_keys_dir=aside
+    )
+    assert (run.keys, run.failed_lookups) == (1, 0)
+    # Every request is landed, failed ones included.
+    assert {r["cnpj"] for r in read_landed(spark, f"{scratch}/landing").collect()} == {valid}
+    with pytest.raises(NoKeysForDate):
+        daily.extract_stage(spark, wl, "2024-01-02", http_fetcher(settings), f"{scratch}/landing", invalid_keys_dir=aside)
+    kept = spark.read.parquet(aside).collect()
+    assert sorted((str(r["data"]), r["cnpj"], r["expected_digits"]) for r in kept) == [
+        ("2024-01-01", invalid, "81"), ("2024-01-01", short, None), ("2024-01-02", invalid, "81")
+    ]
+
+
 def _split_into_files(spark, frame, folder, pieces):
     ordered = frame.withColumn("_order", F.monotonically_increasing_id()).orderBy("_order").collect()
     size = -(-len(ordered) // pieces)
@@ -291,6 +314,26 @@ def test_streamed_snapshots_equal_the_batch_result_across_a_restart(spark, scrat
     assert any(row[5] == "LATE" for row in got)
 
 
+def test_a_late_answer_that_empties_a_date_removes_its_rows_in_one_build(spark, scratch, monkeypatch):
+    persisted = []
+
+    def write(rows, *args):
+        persisted.append(rows.storageLevel.useDisk)
+        write_snapshot(rows, *args)
+
+    monkeypatch.setattr(incremental, "write_snapshot", write)
+    r = Responses()
+    r.add("2024-01-01", "receita", KEY_A, 200, receita_body(KEY_A))
+    r.add("2024-01-02", "receita", KEY_B, 200, receita_body(KEY_B))
+    r.add("2024-01-01", "receita", KEY_A, 200, '{"atividade_principal": 5}', minutes=60)
+    _split_into_files(spark, r.frame(spark), f"{scratch}/incoming", 3)
+    folders = incremental.StreamFolders(f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+    stream = incremental.read_response_stream(spark, f"{scratch}/incoming/*", max_files_per_trigger=1)
+    incremental.stream_company_snapshots(stream, folders).awaitTermination()
+    assert stored(spark, folders.output) == [(KEY_B, "2024-01-02")]
+    assert persisted == [True] * 3
+
+
 def test_streamed_outcomes_count_copies_once(spark, scratch):
     r = Responses()
     r.add("2024-01-01", "receita", KEY_A, 200, receita_body(KEY_A), copies=2)
