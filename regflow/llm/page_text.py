@@ -1,12 +1,13 @@
 """The main text of web pages, by differencing each page with its nearest neighbour.
 
 Pages of one host share their template, and pages with near URLs share the most. Pages are sorted by
-host and path; each is paired with the page near it on the same host that has the longest path in
+host and path; each is paired with the page under the URLs next to its own that has the longest path in
 common and is no copy of it. Their lines are aligned by longest common subsequence, and the lines
 both share are deleted as template text, however much of the page they make up.
 
 Copies would delete the text itself. Pages of a host with the same text are differenced once, and the
-result holds for all of them. Pages stored under one URL are versions of one page and are never paired.
+result holds for all of them. Pages stored under one URL are versions of one page and are never paired;
+however many there are, each is compared with the pages of the next URLs.
 Among the others, a page is a changed copy if it has most of the text that few pages nearby have.
 
 Markup then settles what differencing cannot know. Text in menus, page headers, footers, sidebars,
@@ -25,20 +26,22 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regflow.llm.batches import annotate_texts
+from regflow.operators.ordering import numbered
 from regflow.workspace import staged
 
 # What markup says about a line. LABELLED is template only by a label, FRAMED an article inside of that.
@@ -70,7 +73,7 @@ PARTS = frozenset(
     "link links list main message news outer overlay panel post posts primary right secondary section site slot stories "
     "text title top unit widget widgets wrap wrapper".split()
 )
-REACH = 4  # how many pages before and after a page can be its neighbours, and how many of them are compared
+REACH = 4  # how many URLs before and after a page's own hold its neighbours, and how many of them are compared
 BLOCK_PAGES = 200
 
 
@@ -198,6 +201,7 @@ def template_lines(own: list[dict], neighbours: list[list[dict]]) -> list[int]:
 PRINTS = "array<struct<print:long,kind:int,size:int>>"
 KEY = ["host", "path", "url_key", "page_key", "html_key"]
 TEXT = ["host", "text_key", "marked"]  # equal for copies
+URL = ["host", "path", "url_key"]  # equal for versions of one page
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
@@ -234,57 +238,61 @@ def _prints(pages: DataFrame) -> DataFrame:
 
 
 def _in_blocks(prints: DataFrame) -> DataFrame:
-    """One page per text and host, sorted and dealt into blocks, each with the pages just before and after it.
+    """One page per text and host, sorted and dealt into blocks, each with a page of every URL next to it.
 
-    Pages are numbered across all partitions, so a host with very many pages is split, and the blocks
-    do not depend on how the pages were partitioned.
+    Pages are numbered across all partitions, so a host or URL with very many pages is split, and the
+    blocks do not depend on how the pages were partitioned. Columns: block, own (false for the pages
+    next to the block), position, and those that comparing needs.
     """
-    first = prints.groupBy(*TEXT).agg(F.min(F.struct("path", "url_key", "lines")).alias("page")).select(*TEXT, "page.*")
-    order = ["host", "path", "text_key", "marked"]
-    ordered = first.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
-    pages = staged(ordered, "pages-by-url").withColumn("part", F.shiftright("id", 33))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = staged(pages.groupBy("part").agg(F.count("*").alias("n")), "page-counts")
-    offsets = counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = pages.join(offsets, "part").withColumn("number", F.col("offset") + F.col("id").bitwiseAND((1 << 33) - 1))
-    blocks = F.array_distinct(F.transform(F.array(*map(F.lit, (0, -REACH, REACH))), lambda x: F.floor((F.col("number") + x) / BLOCK_PAGES)))
-    return numbered.select(F.explode(blocks).alias("block"), "number", *TEXT, "path", "url_key", "lines")
+    url_key = F.coalesce("url_key", "text_key").alias("url_key")  # pages without a URL are no versions
+    first = prints.groupBy(*TEXT).agg(F.min(F.struct("path", url_key, "lines")).alias("page")).select(*TEXT, "page.*")
+    pages = numbered(first, *URL, "text_key", "marked")
+    block = F.floor(F.col("position") / BLOCK_PAGES)
+    urls = pages.groupBy(*URL).agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    urls = numbered(urls.select("first", "last"), "first").withColumnRenamed("position", "place")
+    held = F.sequence(F.floor(F.col("first") / BLOCK_PAGES), F.floor(F.col("last") / BLOCK_PAGES))
+    blocks = urls.select("place", F.explode(held).alias("block")).groupBy("block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    beside = F.concat(F.sequence(F.col("low") - REACH, F.col("low") - 1), F.sequence(F.col("high") + 1, F.col("high") + REACH))
+    beside = blocks.select("block", F.explode(beside).alias("place")).join(urls, "place")
+    beside = beside.groupBy(F.col("first").alias("position")).agg(F.collect_list("block").alias("beside"))
+    own = F.array(F.struct(block.alias("block"), F.lit(True).alias("own")))
+    others = F.transform(F.coalesce("beside", F.array().cast("array<bigint>")), lambda b: F.struct(b.alias("block"), F.lit(False).alias("own")))
+    placed = pages.join(beside, "position", "left").withColumn("to", F.explode(F.concat(own, others)))
+    return placed.select("to.*", "position", *URL, "text_key", "marked", "lines")
+
+
+def url_neighbours(block: list[dict]) -> Iterator[tuple[int, list[int]]]:
+    """Each page of a block without a marked article, with the pages to compare it with, nearest first, as positions."""
+    groups = [list(g) for _, g in groupby(range(len(block)), lambda i: [block[i][name] for name in URL])]
+    for at, versions in enumerate(groups):
+        around = [(abs(at - g), groups[g][0]) for g in range(max(0, at - REACH), min(len(groups), at + REACH + 1)) if g != at]
+        path, host = block[versions[0]]["path"], block[versions[0]]["host"]
+        around = [(-len(commonprefix([block[i]["path"], path])), away, i) for away, i in around if block[i]["host"] == host]
+        around = [i for *_, i in sorted(around)]
+        for page in versions:
+            if block[page]["own"] and not block[page]["marked"]:
+                yield page, [i for i in around if block[i]["text_key"] != block[page]["text_key"]][:REACH]
 
 
 def find_template_lines(prints: DataFrame) -> DataFrame:
     """Texts that share lines with a neighbour: host, text_key, deleted (positions among the open lines)."""
 
-    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Scalar]]:
         for batch in batches:
-            for i in range(len(batch)):
-                yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
-
-    def with_neighbours(found: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
-        for _, block in groupby(found, lambda p: p["block"]):
-            window: deque[dict | None] = deque(maxlen=2 * REACH + 1)
-            for last in chain(block, repeat(None, REACH)):
-                window.append(last)
-                page = window[-REACH - 1] if len(window) > REACH else None
-                if page and not page["marked"] and page["number"] // BLOCK_PAGES == page["block"]:
-                    yield page, [p for p in window if p and p["host"] == page["host"] and not is_version(p, page)]
-
-    def is_version(one: dict, other: dict) -> bool:
-        return one["text_key"] == other["text_key"] or one["url_key"] is not None and one["url_key"] == other["url_key"]
+            yield from zip(batch.drop_columns(["lines"]).to_pylist(), batch.column("lines"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for page, near in with_neighbours(pages(batches)):
-            near.sort(key=lambda p: (-len(commonprefix([p["path"], page["path"]])), abs(p["number"] - page["number"])))
-            if deleted := template_lines(page["lines"], [p["lines"] for p in near[:REACH]]):
-                rows.append({"host": page["host"], "text_key": page["text_key"], "deleted": deleted})
-            if len(rows) == 1000:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        if rows:
+        for _, found in groupby(pages(batches), lambda p: p[0]["block"]):
+            block, packed = zip(*found)
+            lines = lru_cache(4 * REACH)(lambda i, packed=packed: packed[i].as_py())
+            rows = []
+            for i, near in url_neighbours(block):
+                if deleted := template_lines(lines(i), [lines(n) for n in near]):
+                    rows.append({"host": block[i]["host"], "text_key": block[i]["text_key"], "deleted": deleted})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("host", pa.string()), ("text_key", pa.int64()), ("deleted", pa.list_(pa.int32()))])
-    together = _in_blocks(prints).repartition("block").sortWithinPartitions("block", "number")
+    together = _in_blocks(prints).repartition("block").sortWithinPartitions("block", "position")
     return together.mapInArrow(run, "host string, text_key long, deleted array<int>")
 
 

@@ -69,6 +69,16 @@ def test_neighbours_across_blocks(spark, monkeypatch):
     assert found == {i: f"text {i}" for i in range(23)} | {i + 100: f"another text\n\nseen {i}" for i in range(2)}
 
 
+def test_every_version_of_a_page_loses_the_template(spark, monkeypatch):
+    page = "<p>Welcome to our site, where you find everything about gardens</p><p>{}</p><p>All rights reserved</p>"
+    own = {i: f"text {i} about the care of trees" for i in range(60)}
+    urls = {i: "http://h/b/5" if i < 40 else f"http://h/{'ac'[i % 2]}/{i}" for i in own}
+    rows = [(i, urls[i], page.format(text)) for i, text in own.items()]
+    assert texts(spark, rows) == own
+    monkeypatch.setattr(page_text, "BLOCK_PAGES", 7)
+    assert texts(spark, rows) == own
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "http://h/", "just text"), (None, "http://h/", "<p>x</p>"), (3, "http://h/", "just text")]
     assert texts(spark, rows) == {1: "", 2: "", 3: "just text", None: "x"}
