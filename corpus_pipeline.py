@@ -2,7 +2,7 @@
 
 The stages run in order, and each result is written as Parquet and read back as the next one's input:
 
-1. ``language``: drops documents in no recognisable language;
+1. ``language``: drops documents without a single letter, which have no language;
 2. ``near_duplicates``: keeps one document of each near-duplicate group;
 3. ``benchmark``: drops documents contaminated with benchmark text;
 4. ``mix``: repeats or drops documents so that the sources meet their target weights;

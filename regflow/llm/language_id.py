@@ -199,7 +199,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def with_known_language(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """The documents written in a recognisable language, with their columns unchanged."""
+    """The documents that have a letter, and a language with at least ``min_score``, with their columns unchanged."""
     model = train(docs.where(~is_held_out(F.col("doc_id"))))
     found = predict(docs, model, docs.columns)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
