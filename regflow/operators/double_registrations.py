@@ -1,9 +1,14 @@
 """Companies that were probably registered twice: nearly the same name at nearly the same address.
 
 Names and addresses are compared as sets of words. Two sets that share at least 3/5 of their words must
-share one of the first few words of each, when words are put in one fixed order, rarest first. So only
-companies that share such a word of the name and such a word of the address meet. Frequent words
-come last in that order and bring companies together only when they have nothing rarer.
+share one of the first few words of each, when words are put in one fixed order, rarest first; and among
+a few more words they must share three. So only companies that share three such words of the name and one of the
+address meet. Frequent words come last in that order and bring companies together only when they
+have nothing rarer.
+
+Companies that meet are first compared by word marks: 64 bits for each set, of which every word flips
+one. Marks never differ in more bits than the sets differ in words, so most pairs are ruled out without
+moving or reading a word. The words of the others are compared.
 """
 
 from __future__ import annotations
@@ -46,10 +51,70 @@ def _rarest_first(companies: DataFrame, field: str) -> DataFrame:
     return ordered.select("cnpj", F.col("w.word").alias(field))
 
 
-def _first_words(field: str) -> Column:
-    """Of n words, the first n + 1 - ceil(3n/5): a set sharing 3/5 of them has at least one of these."""
+def _combinations(words: Column, k: int) -> Column:
+    """A hash for every choice of k words, which keep their order."""
+    if k == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def with_later(word: Column, i: Column) -> Column:
+        later = F.slice(words, i + 2, F.size(words))
+        return F.transform(_combinations(later, k - 1), lambda rest: F.xxhash64(word, rest))
+
+    return F.flatten(F.transform(words, with_later))
+
+
+def _first_shared(field: str, k: int) -> Column:
+    """Choices of k words, of which two sets sharing 3/5 of their words, and k words at least, have one in common.
+
+    Of n words, only the first n + k - ceil(3n/5) are needed.
+    """
     n = F.size(field)
-    return F.slice(field, 1, (n + 1 - F.ceil(n * 3 / 5)).cast("int"))
+    return _combinations(F.slice(field, 1, (n + k - F.ceil(n * 3 / 5)).cast("int")), k)
+
+
+def _marks(field: str) -> Column:
+    def flip(marks: Column, word: Column) -> Column:
+        return marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int")))
+
+    return F.aggregate(field, F.lit(0).cast("long"), flip)
+
+
+def _candidates(ordered: DataFrame) -> DataFrame:
+    """Pairs (cnpj_a, cnpj_b) that hold all double registrations and few others.
+
+    Names that share 3/5 of their words share three, or are both shorter than that, or have two and
+    three words. For the last case the names of three words also look for those of two.
+    """
+    n = F.size("name")
+    own = F.when(n == 1, _combinations(F.col("name"), 1)).when(n == 2, _combinations(F.col("name"), 2)).otherwise(_first_shared("name", 3))
+    shorter = F.when(n == 3, _combinations(F.col("name"), 2)).otherwise(F.array().cast("array<bigint>"))
+    marked = ordered.select(
+        "cnpj", own.alias("own"), shorter.alias("shorter"), _first_shared("address", 1).alias("places"),
+        *[column for f in ("name", "address") for column in (_marks(f).alias(f"{f}_marks"), F.size(f).alias(f"{f}_words"))],
+    )
+    marked = staged(marked, "company-marks")
+
+    def keyed(names: str, looks_shorter: bool) -> DataFrame:
+        rows = marked.withColumn("name_key", F.explode(names)).withColumn("place", F.explode("places"))
+        return rows.select(
+            F.xxhash64("name_key", "place").alias("key"), F.lit(looks_shorter).alias("looks_shorter"),
+            "cnpj", "name_marks", "name_words", "address_marks", "address_words",
+        )
+
+    a, b = keyed("own", False).unionByName(keyed("shorter", True)).alias("a"), keyed("own", False).alias("b")
+
+    def may_be_alike(field: str) -> Column:
+        # Sets share 3/5 of their words when at most a quarter of their sizes' sum is in only one of them.
+        apart = F.bit_count(F.col(f"a.{field}_marks").bitwiseXOR(F.col(f"b.{field}_marks")))
+        return apart * 4 <= F.col(f"a.{field}_words") + F.col(f"b.{field}_words")
+
+    met = a.join(
+        b,
+        (F.col("a.key") == F.col("b.key")) & may_be_alike("address") & may_be_alike("name")
+        & (F.col("a.looks_shorter") | (F.col("a.cnpj") < F.col("b.cnpj"))),
+    )
+    pair = F.least("a.cnpj", "b.cnpj").alias("cnpj_a"), F.greatest("a.cnpj", "b.cnpj").alias("cnpj_b")
+    return met.select(*pair).where("cnpj_a < cnpj_b").distinct()
 
 
 def double_registrations(responses: DataFrame) -> DataFrame:
@@ -64,14 +129,7 @@ def double_registrations(responses: DataFrame) -> DataFrame:
         "company-words",
     )
     ordered = _rarest_first(companies, "name").join(_rarest_first(companies, "address"), "cnpj")
-    keyed = ordered.select("*", _first_words("name").alias("first_name"), _first_words("address").alias("first_address"))
-    keyed = keyed.withColumn("name_word", F.explode("first_name")).withColumn("address_word", F.explode("first_address"))
-    keyed = staged(keyed, "company-first-words")
-
-    a, b = keyed.alias("a"), keyed.alias("b")
-
-    def first_shared(field: str) -> Column:
-        return F.array_intersect(f"a.first_{field}", f"b.first_{field}")[0]
+    candidates = staged(_candidates(ordered), "company-pairs")
 
     def shared(field: str) -> Column:
         return F.size(F.array_intersect(f"a.{field}", f"b.{field}"))
@@ -82,18 +140,12 @@ def double_registrations(responses: DataFrame) -> DataFrame:
     def alike(field: str) -> Column:
         return shared(field) * 5 >= in_either(field) * 3
 
-    # Companies that share several first words meet several times; the first meeting counts.
-    met = a.join(b, (F.col("a.name_word") == F.col("b.name_word")) & (F.col("a.address_word") == F.col("b.address_word")))
-    pairs = met.where(
-        (F.col("a.cnpj") < F.col("b.cnpj"))
-        & (F.col("a.name_word") == first_shared("name"))
-        & (F.col("a.address_word") == first_shared("address"))
-        & alike("name")
-        & alike("address")
+    pairs = candidates.join(companies.alias("a"), F.col("cnpj_a") == F.col("a.cnpj")).join(
+        companies.alias("b"), F.col("cnpj_b") == F.col("b.cnpj")
     )
-    return pairs.select(
-        F.col("a.cnpj").alias("cnpj_a"),
-        F.col("b.cnpj").alias("cnpj_b"),
+    return pairs.where(alike("name") & alike("address")).select(
+        "cnpj_a",
+        "cnpj_b",
         (shared("name") / in_either("name")).alias("name_similarity"),
         (shared("address") / in_either("address")).alias("address_similarity"),
     )

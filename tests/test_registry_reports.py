@@ -21,6 +21,7 @@ from regflow.operators.ownership import company_state_at_partner_entry, ultimate
 from regflow.schemas import BRASIL_API
 from regflow.sources.outages import failing_keys, lookup_attempts, registry_outages
 from regflow.streaming import alerts, incremental
+from regflow.workspace import staged
 from tests.registry_rows import brasil_api_answers
 from tests.test_reviews_brute_force import counted, records
 
@@ -114,6 +115,33 @@ def test_double_registrations_differ_in_case_accents_and_order(spark):
     assert len(found) > 40
 
 
+def test_double_registrations_with_few_words(spark):
+    # Made-up names and addresses of one to four words, so that every small size meets every other.
+    some = [" ".join(c) for n in range(1, 5) for c in combinations(["Sol", "Mar", "Rio", "Lua", "Ltda"], n)]
+    answers = {f"{i:02}{j}": {"razao_social": n, "logradouro": p} for i, n in enumerate(some) for j, p in enumerate(some[i % 3 :: 6])}
+    found = counted(double_registrations(brasil_api_answers(spark, answers)))
+    assert found == pairs_by_comparison(answers)
+    assert len(found) > 100
+
+
+def test_frequent_words_alone_make_no_candidates(spark, monkeypatch):
+    # Made-up companies that share the words of their street and most of their names' words, but are all different.
+    kinds = ["Norte", "Sul", "Leste", "Oeste", "Centro", "Campo"]
+    answers = {
+        f"{i:03}": {"razao_social": f"{kinds[i % 6]} {kinds[i // 6 % 6]}x Ltda", "logradouro": "Rua Sol", "bairro": f"a{i} b{i} c{i}"}
+        for i in range(216)
+    }
+    written = {}
+
+    def staged_and_counted(rows, label):
+        written[label] = (result := staged(rows, label)).count()
+        return result
+
+    monkeypatch.setattr("regflow.operators.double_registrations.staged", staged_and_counted)
+    assert double_registrations(brasil_api_answers(spark, answers)).isEmpty()
+    assert max(written.values()) <= len(answers)
+
+
 def test_state_when_partners_joined(spark):
     # Made-up entry dates around the versions of two companies.
     dates = ["2023-01-01", "2023-05-01", "2023-05-02", "2024-12-31", "2023-02-30", "01/05/2023", None, "2023-05-01"]
