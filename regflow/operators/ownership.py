@@ -14,14 +14,19 @@ OWNER = ["nome", "documento"]
 
 
 def ultimate_owners(responses: DataFrame) -> DataFrame:
-    """Every company's owners behind all layers of companies, and the fewest layers up to each.
+    """Every company's owners behind all layers of companies, and the fewest layers up to each."""
+    return owners_in(latest_records(responses, BRASIL_API))
+
+
+def owners_in(brasil_api: DataFrame) -> DataFrame:
+    """The ultimate owners in the latest Brasil API records.
 
     A partner that is itself a company with known partners is looked through; every other partner is
     an ultimate owner. Owners are handed down one layer at a time, and only those new to a company go
     on, so circles of companies end by themselves and the first arrival has the fewest layers. Each
     layer is written to the shared folder, so a lost executor does not repeat earlier ones.
     """
-    partners = latest_records(responses, BRASIL_API).select(F.col("requested").alias("cnpj"), F.explode("qsa").alias("p"))
+    partners = brasil_api.select(F.col("requested").alias("cnpj"), F.explode("qsa").alias("p"))
     partners = partners.select("cnpj", F.col("p.nome_socio").alias("nome"), F.col("p.cnpj_cpf_do_socio").alias("documento"))
     partners = staged(partners.where("nome != '' and documento != ''").distinct(), "partners")
 

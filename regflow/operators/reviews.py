@@ -14,6 +14,7 @@ from regflow.operators.components import connected_components
 from regflow.schemas import BRASIL_API, RECEITA
 from regflow.sources.landing import successes
 from regflow.sources.registry import QUARANTINE, chosen_records, parse_bodies
+from regflow.workspace import staged
 
 PARTNER = "struct<nome:string,documento:string,qualificacao:string,data_entrada:string,listed_by:string>"
 
@@ -74,12 +75,17 @@ def company_partners(responses: DataFrame) -> DataFrame:
 
 
 def company_groups(responses: DataFrame) -> DataFrame:
-    """Groups of companies tied by common partners or by owning one another, over any number of steps.
+    """Groups of companies tied by common partners or by owning one another, over any number of steps."""
+    return groups_in(staged(latest_records(responses, BRASIL_API).select("requested", "qsa"), "partner-lists"))
+
+
+def groups_in(brasil_api: DataFrame) -> DataFrame:
+    """The company groups in the latest Brasil API records, which are read several times.
 
     Companies and partners are the nodes of one graph, so a partner of very many companies costs one
     link for each. Company nodes sort before partner nodes, which makes each group's root a company.
     """
-    records = latest_records(responses, BRASIL_API).select(F.col("requested").alias("cnpj"), "qsa")
+    records = brasil_api.select(F.col("requested").alias("cnpj"), "qsa")
     partners = records.select("cnpj", F.explode("qsa").alias("p")).select(
         "cnpj", F.col("p.nome_socio").alias("name"), F.col("p.cnpj_cpf_do_socio").alias("document")
     )
@@ -100,10 +106,15 @@ def company_groups(responses: DataFrame) -> DataFrame:
 
 def secondary_activity_codes(responses: DataFrame) -> DataFrame:
     """Every secondary activity code of each company, and which registry lists it."""
+    return activity_codes_in(latest_records(responses, RECEITA), latest_records(responses, BRASIL_API))
+
+
+def activity_codes_in(receita: DataFrame, brasil_api: DataFrame) -> DataFrame:
+    """The secondary activity codes in the latest records of both registries."""
     digits = normalize_company_key(F.col("code"))
-    receita = latest_records(responses, RECEITA).select("requested", F.explode("atividades_secundarias.code").alias("code"))
+    receita = receita.select("requested", F.explode("atividades_secundarias.code").alias("code"))
     receita = receita.where(digits.rlike(r"^[0-9]{1,18}\z")).select("requested", F.expr("true").alias("r"), digits.try_cast("long").alias("codigo"))
-    brasil_api = latest_records(responses, BRASIL_API).select(
+    brasil_api = brasil_api.select(
         "requested", F.expr("false").alias("r"), F.explode("cnaes_secundarios.codigo").alias("codigo")
     )
     listed = receita.unionByName(brasil_api).where("codigo != 0")
@@ -121,8 +132,13 @@ def tax_regimes(responses: DataFrame) -> DataFrame:
 
 def reconcile_registries(responses: DataFrame) -> DataFrame:
     """Companies whose name or share capital differs between the registries."""
-    receita = latest_records(responses, RECEITA).select("requested", "nome", F.col("capital_social").alias("capital_receita"))
-    brasil_api = latest_records(responses, BRASIL_API).select(
+    return differences_between(latest_records(responses, RECEITA), latest_records(responses, BRASIL_API))
+
+
+def differences_between(receita: DataFrame, brasil_api: DataFrame) -> DataFrame:
+    """The differences between the latest records of both registries."""
+    receita = receita.select("requested", "nome", F.col("capital_social").alias("capital_receita"))
+    brasil_api = brasil_api.select(
         "requested", "razao_social", F.col("capital_social").alias("capital_brasil_api")
     )
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import jobs
+from regflow.operators import reviews
 from regflow.operators.activity_reports import capital_quantiles_by_activity, store_capital_summaries
 from regflow.operators.double_registrations import double_registrations
 from regflow.operators.ordering import numbered
@@ -315,3 +316,10 @@ def test_dossier_has_one_row_for_every_company(spark, tables_root):
             group and group.group_cnpj, group and group.companies, times["owners"][key], times["codes"][key], times["differences"][key] > 0,
         ))
     assert counted(jobs.company_dossier(spark, folder)) == Counter(expected)
+
+
+def test_dossier_parses_the_answers_of_each_registry_once(spark, tables_root, monkeypatch):
+    parsed, read = [], reviews.latest_records
+    monkeypatch.setattr(reviews, "latest_records", lambda responses, source: parsed.append(source) or read(responses, source))
+    jobs.company_dossier(spark, str(tables_root / "sf0.001"))
+    assert sorted(parsed) == [BRASIL_API, RECEITA]
