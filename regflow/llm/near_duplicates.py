@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from regflow.llm.batches import annotate_texts
+from regflow.llm.row_copies import settle_copies
 from regflow.operators.components import connected_components
 from regflow.workspace import staged
 
@@ -222,8 +223,14 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
 
     Among rows with the same id, that with the smallest text hash stays; of equal rows, one.
     """
+    keys = ["row_key", "text_key"]
     choice = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "row_key")
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.groupBy("root").agg(F.min(choice).alias("kept")).select("kept.row_key", "kept.text_key")
-    rows = _keyed(docs).select("document", "row_key", "text_key").join(kept, ["row_key", "text_key"])
-    return rows.dropDuplicates(["row_key", "text_key"]).select("document.*")
+    groups = staged(near_duplicate_groups(docs, shingle_words, max_bits).select("root", "doc_id", *keys), "duplicate-groups")
+    kept = staged(groups.groupBy("root").agg(F.min(choice).alias("kept")).select("kept.row_key", "kept.text_key"), "kept-documents")
+    # Of equal rows one stays, which only a comparison of the rows can settle.
+    copies = F.when(F.col("kept").isNull(), 0).when(F.col("rows") == 1, 1)
+    counts = groups.groupBy(*keys).agg(F.count("*").alias("rows")).join(kept.withColumn("kept", F.lit(True)), keys, "left")
+    rows = _keyed(docs).select("document", *keys)
+    settled, others = settle_copies(rows, "row_key", counts.select(F.col("row_key").alias("key"), copies.alias("copies")), most=1)
+    others = others.join(kept, keys).dropDuplicates(keys)
+    return settled.where("copies = 1").select("document").union(others.select("document")).select("document.*")

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regflow.llm.row_copies import settle_copies
 from regflow.workspace import staged
 
 FAN_IN = 32
@@ -197,12 +198,11 @@ def _closer(mixed: DataFrame, max_repeats: float) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with its columns unchanged."""
-    copies = mix_sources(docs, weights, max_repeats).where("copies > 0")
-    copies = copies.select(F.col("draw").alias("mix_key"), F.col("doc_id").alias("mix_id"), "copies")
+    mixed = mix_sources(docs, weights, max_repeats)
     rows = docs.select(F.struct("*").alias("row"), document_key("doc_id", "source", "text").alias("row_key"))
+    counts = mixed.select(F.col("draw").alias("key"), "copies")
+    settled, others = settle_copies(rows, "row_key", counts, most=math.ceil(max_repeats))
+    exact = mixed.select(F.col("draw").alias("mix_key"), F.col("doc_id").alias("mix_id"), F.col("copies").cast("int").alias("copies"))
     same = (F.col("row_key") == F.col("mix_key")) & F.col("row.doc_id").eqNullSafe(F.col("mix_id"))
-    return (
-        rows.join(copies, same)
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select("row.*")
-    )
+    counted = settled.select("row", "copies").union(others.join(exact, same).select("row", "copies"))
+    return counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
