document_secrets: search only texts that may hold a secret

Symptom: scanning documents for secrets used far more Python CPU than reading them.
Evidence: seven patterns ran over every character of every text, though few texts hold anything they could find; Python took 160 of 172 CPU seconds per GB over 0.51 GB of documents.
Fix: one Arrow pass per batch looks for what every secret must contain, and only texts that have it are searched pattern by pattern. The spans found are the same.
Effect: at 0.6 GB of input CPU 240 -> 137 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1564 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 140 -> 125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ import json
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -44,6 +46,8 @@ HEADER_LINE = re.compile(r"^[^\S\n]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
 ENCODED_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+# Every text with a secret matches this: whatever any pattern finds contains one of its alternatives.
+HINT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|PRIVATE KEY|eyJ|[A-Za-z0-9+/]{32}"""
 ASSIGN_LENGTH = 8
 INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
@@ -138,13 +142,22 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     return sorted({(m.start(), kind, m.end()) for kind, m in found()})
 
 
+def may_hold_secrets(texts: list[str | None]) -> list[bool | None]:
+    """False or null for texts without a secret, found in one pass over the whole batch."""
+    return pc.match_substring_regex(pa.array(texts, pa.string()), HINT).to_pylist()
+
+
 def scan_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """For every document: ``row`` (its kept columns) and ``secrets``, an array of kind, start, end."""
+    """For every document: ``row`` (its kept columns) and ``secrets``, an array of kind, start, end.
+
+    Most texts hold nothing that looks like a secret, so only the others are searched pattern by pattern.
+    """
+
+    def spans(text: str) -> list[dict]:
+        return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(text)]
 
     def make():
-        return lambda texts: [
-            [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(t)] for t in texts]
-        ]
+        return lambda texts: [[spans(t) if hinted else [] for t, hinted in zip(texts, may_hold_secrets(texts), strict=True)]]
 
     span = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
     return annotate_texts(docs, "text", keep, StructType([StructField("secrets", ArrayType(span))]), make)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow.llm.language_id import predict, train, with_known_language
-from regflow.llm.secret_scan import KINDS, find_secrets, scan_secrets
+from regflow.llm.secret_scan import KINDS, find_secrets, may_hold_secrets, scan_secrets
 from regflow.llm.topk_search import best_scores, contenders, top_k
 from regflow.llm.warc_bundles import BUNDLE_SCHEMA, read_bundles, read_record, seek_table, write_bundles
 from tests.llm.rows import documents
@@ -80,6 +80,19 @@ def test_armoured_keys_in_other_written_forms():
         assert all(kind != "key" for kind, _ in spans(text))
 
 
+def test_only_texts_that_may_hold_secrets_are_searched():
+    # Made-up secrets, one of every kind, at the shortest length that counts.
+    header = base64.urlsafe_b64encode(b'{"alg":""}').decode().rstrip("=")
+    key = asn1(0x30, asn1(2, b"\1"), asn1(4, b"k" * 23))
+    armoured = f"-----BEGIN EC PRIVATE KEY-----{base64.b64encode(asn1(0x30, asn1(2, b'\1'), asn1(4, b'k'))).decode()}-----END EC PRIVATE KEY-----"
+    assigned = [f"é {name}{sign}12345678" for name in ("PassWord", "passwd", "SECRET", "Token", "api_key", "APIKEY") for sign in ("=", "' : '", '"=')]
+    secrets = [*assigned, "AKIA" + "0" * 12, "0a" * 16, key.hex().upper(), base64.b64encode(key).decode(), armoured, f"{header}.a.b"]
+    assert all(find_secrets(text) for text in secrets)
+    assert may_hold_secrets([f"ü\n{text}\0" for text in secrets]) == [True] * len(secrets)
+    assert may_hold_secrets(["The secret of a good token is its password.", "", None, "0a" * 15, "AKI A"]) == [False, False, None, False, False]
+    assert may_hold_secrets([None]) == [None] and may_hold_secrets([]) == []
+
+
 def test_scan_keeps_every_document(spark):
     docs = documents(spark, [(1, None, None, None), (1, "token=12345678", None, None), (2, "x " * 200_000 + "token=12345678", None, None)])
     found = sorted((r["row"]["doc_id"], [tuple(s) for s in r["secrets"]]) for r in scan_secrets(docs, ["doc_id"]).collect())
