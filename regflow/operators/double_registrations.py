double_registrations: order words in place and look for companies with fewer keys

Symptom: finding double registrations shuffled several times more than it read.
Evidence: over 0.03 GB of audit answers 113 MB were shuffled. Every word of every company was moved to count it and moved back to put the words in order, and then 2.2 million keys were moved to bring companies together.
Fix: common words, a list whose length does not depend on the number of companies, are broadcast, so each company's words are put in order where they are read. Companies now meet on two words of the name instead of three, and only the one with the longer name uses all keys. The pairs found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 509 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4319 -> 3581 s, shuffle 16.28 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.51 GB, longest task 45 -> 63 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 528 -> 457 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,7 @@
 
 Names and addresses are compared as sets of words. Two sets that share at least 3/5 of their words must
 share one of the first few words of each, when words are put in one fixed order, rarest first; and among
-a few more words they must share three. So only companies that share three such words of the name and one of the
+one more word they must share two. So only companies that share two such words of the name and one of the
 address meet. Frequent words come last in that order and bring companies together only when they
 have nothing rarer.
 
@@ -25,6 +25,7 @@ from regflow.schemas import BRASIL_API
 from regflow.workspace import staged
 
 ADDRESS_FIELDS = ("logradouro", "numero", "bairro", "municipio", "uf")
+COMMON = 1000  # a word is common when more than one company in this many has it
 
 
 @F.pandas_udf(StringType())
@@ -44,11 +45,20 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.upper(without_accents(text)), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
 
 
-def _rarest_first(companies: DataFrame, field: str) -> DataFrame:
-    listed = companies.select("cnpj", F.explode(field).alias("word"))
-    counts = listed.groupBy("word").agg(F.count("*").alias("n"))
-    ordered = listed.join(counts, "word").groupBy("cnpj").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("w"))
-    return ordered.select("cnpj", F.col("w.word").alias(field))
+def _common_words(companies: DataFrame, field: str) -> DataFrame:
+    """One row with the common words of a field, the most frequent last.
+
+    Their number is at most ``COMMON`` times that of an average company's words, however many companies there are.
+    """
+    counts = companies.select(F.explode(field).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    common = counts.where(F.col("n") * COMMON > companies.count())
+    return common.agg(F.array_sort(F.collect_list(F.struct("n", "word")))["word"].alias(f"common_{field}"))
+
+
+def _rarest_first(field: str) -> Column:
+    """The words of a field in one order for all companies: first those that are not common."""
+    common = f"common_{field}"
+    return F.concat(F.array_sort(F.array_except(field, common)), F.array_intersect(common, field)).alias(field)
 
 
 def _combinations(words: Column, k: int) -> Column:
@@ -63,13 +73,9 @@ def _combinations(words: Column, k: int) -> Column:
     return F.flatten(F.transform(words, with_later))
 
 
-def _first_shared(field: str, k: int) -> Column:
-    """Choices of k words, of which two sets sharing 3/5 of their words, and k words at least, have one in common.
-
-    Of n words, only the first n + k - ceil(3n/5) are needed.
-    """
-    n = F.size(field)
-    return _combinations(F.slice(field, 1, (n + k - F.ceil(n * 3 / 5)).cast("int")), k)
+def _first_shared(field: str, k: int, least: Column) -> Column:
+    """Choices of k words, of which two sets have one in common if they share at least ``least`` words of each, and k."""
+    return _combinations(F.slice(field, 1, (F.size(field) + k - least).cast("int")), k)
 
 
 def _marks(field: str) -> Column:
@@ -82,39 +88,44 @@ def _marks(field: str) -> Column:
 def _candidates(ordered: DataFrame) -> DataFrame:
     """Pairs (cnpj_a, cnpj_b) that hold all double registrations and few others.
 
-    Names that share 3/5 of their words share three, or are both shorter than that, or have two and
-    three words. For the last case the names of three words also look for those of two.
+    The company with more words in its name looks for the other. Sets that share 3/5 of their words
+    share 3/5 of the larger and 3/4 of the smaller, so the one looked for needs fewer keys.
     """
-    n = F.size("name")
-    own = F.when(n == 1, _combinations(F.col("name"), 1)).when(n == 2, _combinations(F.col("name"), 2)).otherwise(_first_shared("name", 3))
-    shorter = F.when(n == 3, _combinations(F.col("name"), 2)).otherwise(F.array().cast("array<bigint>"))
+
+    def three_of(parts: int, field: str) -> Column:
+        return F.ceil(F.size(field) * 3 / parts)
+
+    def name_keys(least: Column) -> Column:
+        # A name of one word is only like itself; all others have two words in common.
+        return F.when(F.size("name") == 1, _combinations(F.col("name"), 1)).otherwise(_first_shared("name", 2, least))
+
     marked = ordered.select(
-        "cnpj", own.alias("own"), shorter.alias("shorter"), _first_shared("address", 1).alias("places"),
+        "cnpj", name_keys(three_of(5, "name")).alias("looks_for"), name_keys(three_of(4, "name")).alias("found_by"),
+        _first_shared("address", 1, three_of(5, "address")).alias("places"),
         *[column for f in ("name", "address") for column in (_marks(f).alias(f"{f}_marks"), F.size(f).alias(f"{f}_words"))],
     )
     marked = staged(marked, "company-marks")
 
-    def keyed(names: str, looks_shorter: bool) -> DataFrame:
+    def keyed(names: str) -> DataFrame:
         rows = marked.withColumn("name_key", F.explode(names)).withColumn("place", F.explode("places"))
         return rows.select(
-            F.xxhash64("name_key", "place").alias("key"), F.lit(looks_shorter).alias("looks_shorter"),
-            "cnpj", "name_marks", "name_words", "address_marks", "address_words",
+            F.xxhash64("name_key", "place").alias("key"), "cnpj", "name_marks", "name_words", "address_marks", "address_words"
         )
 
-    a, b = keyed("own", False).unionByName(keyed("shorter", True)).alias("a"), keyed("own", False).alias("b")
+    a, b = keyed("looks_for").alias("a"), keyed("found_by").alias("b")
 
     def may_be_alike(field: str) -> Column:
         # Sets share 3/5 of their words when at most a quarter of their sizes' sum is in only one of them.
         apart = F.bit_count(F.col(f"a.{field}_marks").bitwiseXOR(F.col(f"b.{field}_marks")))
         return apart * 4 <= F.col(f"a.{field}_words") + F.col(f"b.{field}_words")
 
+    more, equal = F.col("a.name_words") > F.col("b.name_words"), F.col("a.name_words") == F.col("b.name_words")
     met = a.join(
         b,
         (F.col("a.key") == F.col("b.key")) & may_be_alike("address") & may_be_alike("name")
-        & (F.col("a.looks_shorter") | (F.col("a.cnpj") < F.col("b.cnpj"))),
+        & (more | (equal & (F.col("a.cnpj") < F.col("b.cnpj")))),
     )
-    pair = F.least("a.cnpj", "b.cnpj").alias("cnpj_a"), F.greatest("a.cnpj", "b.cnpj").alias("cnpj_b")
-    return met.select(*pair).where("cnpj_a < cnpj_b").distinct()
+    return met.select(F.least("a.cnpj", "b.cnpj").alias("cnpj_a"), F.greatest("a.cnpj", "b.cnpj").alias("cnpj_b")).distinct()
 
 
 def double_registrations(responses: DataFrame) -> DataFrame:
@@ -128,7 +139,8 @@ def double_registrations(responses: DataFrame) -> DataFrame:
         ),
         "company-words",
     )
-    ordered = _rarest_first(companies, "name").join(_rarest_first(companies, "address"), "cnpj")
+    common = _common_words(companies, "name").crossJoin(_common_words(companies, "address"))
+    ordered = companies.crossJoin(F.broadcast(common)).select("cnpj", _rarest_first("name"), _rarest_first("address"))
     candidates = staged(_candidates(ordered), "company-pairs")
 
     def shared(field: str) -> Column:

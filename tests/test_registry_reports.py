@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -125,6 +126,33 @@ def test_double_registrations_with_few_words(spark):
     assert len(found) > 100
 
 
+def test_double_registrations_with_rare_and_common_words(spark, monkeypatch):
+    # Made-up companies whose names and addresses mix words of many, few and single companies; some have none.
+    monkeypatch.setattr("regflow.operators.double_registrations.COMMON", 8)
+    draw = random.Random(7)
+    frequent, rare = [f"often{i}" for i in range(6)], [f"seldom{i}" for i in range(60)]
+
+    def text():
+        return " ".join(draw.sample(frequent, draw.randint(0, 5)) + draw.sample(rare[: draw.choice([3, 60])], draw.randint(0, 2)))
+
+    answers = {f"{i:03}": {"razao_social": text(), "logradouro": text() or None} for i in range(600)}
+    found = counted(double_registrations(brasil_api_answers(spark, answers)))
+    assert found == pairs_by_comparison(answers)
+    assert len(found) > 100
+
+
+def test_words_are_put_in_order_without_moving_companies(spark, monkeypatch):
+    plans = {}
+
+    def staged_and_planned(rows, label):
+        plans[label] = rows._jdf.queryExecution().executedPlan().toString()
+        return staged(rows, label)
+
+    monkeypatch.setattr("regflow.operators.double_registrations.staged", staged_and_planned)
+    double_registrations(brasil_api_answers(spark, {"a": {"razao_social": "Sol", "logradouro": "Rua"}}))
+    assert "hashpartitioning(word" in plans["company-marks"] and "hashpartitioning(cnpj" not in plans["company-marks"]
+
+
 def test_frequent_words_alone_make_no_candidates(spark, monkeypatch):
     # Made-up companies that share the words of their street and most of their names' words, but are all different.
     kinds = ["Norte", "Sul", "Leste", "Oeste", "Centro", "Campo"]
