double_registrations and other reviews: move only the fields in use of registry answers

Symptom: every review of the latest registry records, double_registrations among them, shuffled whole answer bodies.
Evidence: choosing each company's latest answer moved its body, about 3 KB of JSON, before it was read; over 0.03 GB of audit answers that was 35 of the 77 MB double_registrations shuffled.
Fix: answers are read into typed records first, and the latest is chosen among those, so unused fields are dropped before the shuffle. A latest answer that does not fit its schema still gives no record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 509 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4319 -> 3581 s, shuffle 16.28 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.51 GB, longest task 45 -> 63 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 528 -> 457 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,25 +6,31 @@ schema gives no record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.columns import normalize_company_key, strip_spaces
 from regflow.operators.components import connected_components
-from regflow.schemas import BRASIL_API, RECEITA
+from regflow.schemas import BRASIL_API, RECEITA, SOURCE_SCHEMAS
 from regflow.sources.landing import successes
-from regflow.sources.registry import QUARANTINE, chosen_records, parse_bodies
+from regflow.sources.registry import CORRUPT, PERMISSIVE, chosen_records, parse_bodies
 from regflow.workspace import staged
 
 PARTNER = "struct<nome:string,documento:string,qualificacao:string,data_entrada:string,listed_by:string>"
 
 
 def latest_records(responses: DataFrame, source: str) -> DataFrame:
-    """One typed record per requested key: its latest success in a registry, whatever the run date."""
-    latest = successes(responses.where(F.col("source") == source)).groupBy("cnpj").agg(
-        F.max(F.struct("requested_at", "response_id", "body")).alias("latest")
+    """One typed record per requested key: its latest success in a registry, whatever the run date.
+
+    Bodies are read before the latest is chosen, so only the fields in use are moved, not whole bodies.
+    """
+    answers = successes(responses.where(F.col("source") == source)).select(
+        F.col("cnpj").alias("requested"), "requested_at", "response_id", "body"
     )
-    return parse_bodies(latest.select(F.col("cnpj").alias("requested"), "latest.body"), source, QUARANTINE)
+    records = parse_bodies(answers, source, PERMISSIVE).withColumn("fits", F.col(CORRUPT).isNull())
+    latest_first = Window.partitionBy("requested").orderBy(F.desc("requested_at"), F.desc("response_id"))
+    latest = records.withColumn("place", F.row_number().over(latest_first)).where("place = 1 and fits")
+    return latest.select("requested", *SOURCE_SCHEMAS[source].fieldNames())
 
 
 def company_partners(responses: DataFrame) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql.types import StructField, StructType
+
 from regflow.operators import analytics, reviews
+from regflow.schemas import BRASIL_API, RESPONSE_SCHEMA, SOURCE_SCHEMAS
 from regflow.sources.worklist import validate_worklist_keys
 
+from .registry_rows import Responses
 from .test_faults import answers
 from .test_pipeline import snapshot_row
 
@@ -33,6 +37,25 @@ def test_groups_follow_partners_and_owners(spark):
     ]
 
 
+def test_latest_records_are_chosen_without_moving_bodies(spark):
+    # Made-up attempts: repeated copies, a later answer that fails, one that does not fit, and a missing key.
+    attempts = Responses()
+    for key, status, body, minutes, copies in [
+        ("a", 200, '{"razao_social":"new"}', 9, 3), ("a", 200, '{"razao_social":"old"}', 1, 2), ("a", 500, '{"razao_social":"failed"}', 10, 1),
+        ("same time", 200, '{"razao_social":"smaller id"}', 5, 1), ("same time", 200, '{"razao_social":null,"uf":"SP"}', 5, 1),
+        ("unfit", 200, '{"razao_social":"fits"}', 1, 1), ("unfit", 200, '{"razao_social":"x","capital_social":"much"}', 2, 1),
+        ("empty", 200, "{}", 1, 1), ("broken", 200, "{", 1, 1), ("none", 200, None, 1, 1), (None, 200, '{"uf":"RJ"}', 1, 1),
+    ]:
+        attempts.add("2024-04-01", BRASIL_API, key, status, body, minutes=minutes, copies=copies)
+    schema = StructType([StructField(f.name, f.dataType) for f in RESPONSE_SCHEMA])
+    latest = reviews.latest_records(spark.createDataFrame(attempts.rows, schema), BRASIL_API)
+    assert latest.columns == ["requested", *SOURCE_SCHEMAS[BRASIL_API].fieldNames()]
+    found = latest.select("requested", "razao_social", "uf")
+    assert rows(found) == sorted([("a", "new", None), ("same time", None, "SP"), ("empty", None, None), (None, None, "RJ")], key=str)
+    after_exchange = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[0]
+    assert "body" not in after_exchange and "from_json" not in after_exchange
+
+
 def test_partners_from_both_registries(spark):
     landed = answers(
         spark,
